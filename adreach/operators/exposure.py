@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adreach.functions.parse import days_between, in_range
 from adreach.settings import Campaign, DateRange
-from adreach.operators.typed import typed_activity
+from adreach.operators.typed import TYPED_INPUTS_CTE_SQL, typed_activity
 
 
 def cookie_exposure_summary(activity: DataFrame, reach_window: DateRange | None = None,
@@ -105,3 +105,27 @@ def individual_exposure_features(activity: DataFrame, cookie_ind: DataFrame, as_
         F.col("flag_sum").cast("long").alias("no_of_reaches"),
         days_between(as_of, "last_reached_date").alias("days_since_last_reached"),
     )
+
+
+# Independent SQL statements (DuckDB dialect) of the exposure queries.
+EXPOSURE_COUNT_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT individual_id,
+       CAST(coalesce(sum(CASE WHEN date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13' THEN is_reached END), 0)
+            AS BIGINT) AS no_of_reaches
+FROM resolved GROUP BY individual_id
+"""
+
+LATEST_REACH_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT individual_id, max(date) AS last_reached_date FROM resolved WHERE is_reached = 1 GROUP BY individual_id
+"""
+
+DAYS_SINCE_LAST_REACHED_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT individual_id, CAST(DATE '2021-09-21' - max(date) AS BIGINT) AS days_since_last_reached
+FROM resolved WHERE is_reached = 1 GROUP BY individual_id
+"""
+
+INDIVIDUAL_EXPOSURE_FEATURES_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT individual_id, CAST(sum(is_reached) AS BIGINT) AS no_of_reaches,
+       CAST(DATE '2021-09-21' - max(CASE WHEN is_reached = 1 THEN date END) AS BIGINT) AS days_since_last_reached
+FROM resolved GROUP BY individual_id HAVING count_if(is_reached = 1) > 0
+"""

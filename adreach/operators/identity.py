@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.operators.typed import demographic_columns, typed_activity, typed_purchases
+from adreach.operators.typed import (
+    TYPED_INPUTS_CTE_SQL,
+    demographic_columns,
+    typed_activity,
+    typed_purchases,
+)
 
 
 def keep_unmatched_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -105,3 +110,32 @@ def reached_activity(activity: DataFrame, cookie_ind: DataFrame) -> DataFrame:
         .where(F.col("is_reached") == 1)
         .select("individual_id", "date")
     )
+
+
+# Independent SQL statements (DuckDB dialect) of the identity queries.
+HOUSEHOLD_MEMBERS_SQL = """
+SELECT d.hhid, d.state, d.age_band, d.income_band, d.hh_size, d.homeowner, h.individual_id
+FROM demographics d LEFT JOIN hh_ind h ON d.hhid = h.hhid
+"""
+
+MEMBER_PURCHASES_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """,
+members AS (
+  SELECT d.hhid, d.state, d.age_band, d.income_band, d.hh_size, d.homeowner, h.individual_id
+  FROM demographics d LEFT JOIN hh_ind h ON d.hhid = h.hhid
+)
+SELECT m.*, p.date, p.transaction_amount
+FROM members m LEFT JOIN typed_purchases p ON m.individual_id = p.individual_id
+"""
+
+RESOLVED_ACTIVITY_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT individual_id, cookie_id, date, is_reached, received_at FROM resolved
+"""
+
+RESOLVED_ACTIVITY_COUNT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS resolved_rows
+FROM activity a JOIN cookie_ind c ON a.cookie_id = c.cookie_id
+"""
+
+REACHED_ACTIVITY_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT individual_id, date FROM resolved WHERE is_reached = 1
+"""

@@ -89,3 +89,25 @@ resolved AS (
   SELECT c.individual_id, a.cookie_id, a.date, a.is_reached, a.received_at
   FROM typed_activity a JOIN cookie_ind c ON a.cookie_id = c.cookie_id
 )"""
+
+# Independent SQL statements (DuckDB dialect) of the typing queries.
+TYPED_ACTIVITY_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT cookie_id, date, is_reached, received_at FROM typed_activity
+"""
+
+TYPED_PURCHASES_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
+SELECT individual_id, date, transaction_amount FROM typed_purchases
+"""
+
+DROP_UNNAMED_COLUMNS_SQL = """
+SELECT hhid, state, age_band, income_band, hh_size, homeowner FROM demographics
+"""
+
+CURRENT_DEMOGRAPHICS_SQL = """
+SELECT hhid, state, age_band, income_band, hh_size, homeowner, deliveries
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY hhid ORDER BY _c0 DESC) AS rn,
+         CAST(count(*) OVER (PARTITION BY hhid) AS BIGINT) AS deliveries
+  FROM demographics
+) WHERE rn = 1
+"""

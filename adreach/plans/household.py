@@ -54,6 +54,7 @@ def _buyer_totals(purchases: DataFrame, before, during) -> DataFrame:
         F.count("date").alias("n_tx"),
         F.sum(F.when(in_range("date", before.lower, before.upper), amount)).alias("spend_before"),
         F.sum(F.when(in_range("date", during.lower, during.upper), amount)).alias("spend_during"),
+        F.count_if(in_range("date", during.lower, during.upper)).alias("n_during"),
     )
 
 
@@ -89,6 +90,7 @@ def household_rollup(inputs: Inputs, campaign: Campaign) -> DataFrame:
             F.sum("n_tx").alias("n_tx"),
             F.sum("spend_before").alias("spend_before"),
             F.sum("spend_during").alias("spend_during"),
+            F.sum("n_during").alias("n_during"),
             F.sum("reaches").alias("reaches"),
             F.max("last_reached_date").alias("last_reached_date"),
         )
@@ -115,6 +117,28 @@ def household_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
     )
 
 
+
+def features_by_household(inputs: Inputs, campaign: Campaign) -> DataFrame:
+    """The household features once per distinct household id.
+
+    Same values as ``household_features``, without the household attributes,
+    so a household delivered more than once is counted once by read-outs.
+    ``buyers_during`` flags a household with any member purchase row dated
+    in the campaign.
+    """
+    ids = inputs.demographics.select("hhid").distinct()
+    rollup = household_rollup(inputs, campaign)
+    zero = F.lit(0)
+    return ids.join(rollup, "hhid", "left").select(
+        "hhid",
+        F.coalesce(F.col("n_tx"), zero).cast("long").alias("no_of_transactions"),
+        F.coalesce(round_money("spend_before"), F.lit(0.0)).alias("transaction_amt_before_campaign"),
+        F.coalesce(round_money("spend_during"), F.lit(0.0)).alias("transaction_amt_during_campaign"),
+        F.coalesce(F.col("reaches"), zero).cast("long").alias("no_of_reaches"),
+        days_between(campaign.as_of, "last_reached_date").alias("days_since_last_reached"),
+        (F.coalesce(F.col("n_during"), zero) > 0).alias("buyers_during"),
+    )
+
 def fill_numeric_nulls(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Missing feature values become 0; only the named columns are touched."""
     return df.fillna(0, subset=list(columns))
@@ -213,3 +237,46 @@ FROM demographics d
 LEFT JOIN hh_buy b ON d.hhid = b.hhid
 LEFT JOIN hh_exp e ON d.hhid = e.hhid
 """
+
+
+# The detail-row export written as SQL over the raw inputs (DuckDB dialect):
+# detail rows as joined, household features grouped over those rows, and
+# individual features of reached individuals, zero-filled.
+FEATURE_DETAIL_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + r""",
+p AS (
+  SELECT individual_id, transaction_amount AS raw_amount,
+         CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+              THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS pdate,
+         CASE WHEN regexp_full_match(trim(transaction_amount), '-?[0-9]+(\.[0-9]+)?')
+              THEN try_cast(trim(transaction_amount) AS DECIMAL(18, 2)) END AS amt
+  FROM purchases
+),
+detail AS (
+  SELECT d.hhid, d.state, d.age_band, d.income_band, d.hh_size, d.homeowner, h.individual_id,
+         p.raw_amount, p.pdate, p.amt
+  FROM demographics d
+  LEFT JOIN hh_ind h ON d.hhid = h.hhid
+  LEFT JOIN p ON h.individual_id = p.individual_id
+),
+hf AS (
+  SELECT hhid, count(pdate) AS n,
+         round(sum(CASE WHEN pdate <= DATE '2021-09-06' THEN amt END), 2) AS sb,
+         round(sum(CASE WHEN pdate >= DATE '2021-09-06' THEN amt END), 2) AS sd
+  FROM detail GROUP BY hhid
+),
+inf AS (
+  SELECT individual_id, sum(is_reached) AS r,
+         DATE '2021-09-21' - max(CASE WHEN is_reached = 1 THEN date END) AS ds
+  FROM resolved GROUP BY individual_id HAVING count_if(is_reached = 1) > 0
+)
+SELECT detail.hhid, detail.state, detail.age_band, detail.income_band, detail.hh_size, detail.homeowner,
+       detail.raw_amount AS transaction_amount,
+       CAST(coalesce(hf.n, 0) AS BIGINT) AS no_of_transactions,
+       CAST(coalesce(hf.sb, 0) AS DOUBLE) AS transaction_amt_before_campaign,
+       CAST(coalesce(hf.sd, 0) AS DOUBLE) AS transaction_amt_during_campaign,
+       CAST(coalesce(inf.r, 0) AS BIGINT) AS no_of_reaches,
+       CAST(coalesce(inf.ds, 0) AS BIGINT) AS days_since_last_reached
+FROM detail
+LEFT JOIN hf ON detail.hhid = hf.hhid
+LEFT JOIN inf ON detail.individual_id = inf.individual_id
+"""
