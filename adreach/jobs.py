@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adreach.operators import exposure, graph, identity, purchases, quality, sketches, typed
 from adreach.operators.sql import FLAG_TEXT_PROFILE_SQL, sql_over_dataframe as run_sql
 from adreach.plans import household, reports
+from adreach.session import work_path
 from adreach.settings import DEFAULT_CAMPAIGN, Campaign
+from adreach.streaming import activity as streams
 from adreach.sources.tables import load_inputs, read_table
 
 
@@ -271,3 +273,59 @@ def sql_over_dataframe(spark: SparkSession, base_dir: str, statement: str = FLAG
     """Run a SQL statement over the raw activity table bound as ``{df_name}``."""
     params = {"since": DEFAULT_CAMPAIGN.start} if args is None and statement is FLAG_TEXT_PROFILE_SQL else args
     return run_sql(spark, read_table(spark, base_dir, "activity"), statement, args=params)
+
+
+# --- streaming ----------------------------------------------------------------
+# Each job streams the activity file(s) of ``base_dir`` to completion into a
+# fresh output folder under the checkpoint root and returns the final table.
+# For a long-running deployment call the ``adreach.streaming`` functions with
+# ``StreamRun(output_dir, checkpoint_dir, available_now=False)``.
+
+ACTIVITY_FILES = "activity*.parquet"
+
+
+def _fresh_run(spark: SparkSession, name: str) -> streams.StreamRun:
+    root = work_path(spark, name)
+    return streams.StreamRun(f"{root}/output", f"{root}/checkpoint")
+
+
+def _activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.read_activity_stream(spark, base_dir, ACTIVITY_FILES)
+
+
+def exposure_stream(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    run = _fresh_run(spark, "exposure_stream")
+    streams.exposure_stream(_activity_stream(spark, base_dir), read_table(spark, base_dir, "cookie_ind"),
+                            campaign, run)
+    return streams.current_table(spark, run, ("individual_id",), streams.EXPOSURE_STATE_SCHEMA)
+
+
+def first_exposure_stream(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    run = _fresh_run(spark, "first_exposure_stream")
+    streams.first_exposure_stream(_activity_stream(spark, base_dir), read_table(spark, base_dir, "cookie_ind"),
+                                  campaign, run)
+    return streams.current_table(spark, run, ("individual_id",), streams.FIRST_EXPOSURE_SCHEMA)
+
+
+def frequency_cap_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _fresh_run(spark, "frequency_cap_alerts_stream")
+    streams.frequency_cap_alerts_stream(_activity_stream(spark, base_dir), run)
+    return streams.current_table(spark, run, ("cookie_id", "date"), streams.FREQUENCY_CAP_SCHEMA)
+
+
+def arrival_volume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _fresh_run(spark, "arrival_volume_stream")
+    streams.arrival_volume_stream(_activity_stream(spark, base_dir), run)
+    return streams.current_table(spark, run, ("hour",), streams.ARRIVAL_VOLUME_SCHEMA)
+
+
+def daily_reach_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _fresh_run(spark, "daily_reach_stream")
+    streams.daily_reach_stream(_activity_stream(spark, base_dir), run)
+    return streams.current_daily_reach(spark, run)
+
+
+def activity_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _fresh_run(spark, "activity_dedup_stream")
+    streams.activity_dedup_stream(_activity_stream(spark, base_dir), run)
+    return spark.read.schema(streams.INPUT_SCHEMAS["activity"]).parquet(run.output_dir)

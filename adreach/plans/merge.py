@@ -10,6 +10,8 @@ refresh changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +72,16 @@ def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, key: str = "h
     (replacement.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
+
+
+def refresh_household_features(spark: SparkSession, inputs: Inputs, campaign: Campaign, path: str,
+                               landed_since: datetime, run: int,
+                               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Recompute households touched by activity landed since ``landed_since`` and upsert them.
+
+    Returns the refreshed table read back from ``path``.
+    """
+    landed = inputs.activity.where(F.col("received_at") >= F.lit(landed_since))
+    touched = touched_households(inputs, landed)
+    merge_by_key(spark, path, feature_batch(inputs, campaign, touched, run), "hhid", buckets)
+    return read_feature_table(spark, path)

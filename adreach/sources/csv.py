@@ -27,6 +27,8 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -65,5 +67,7 @@ def csv_sink(df: DataFrame, path: str, sep: str = "|", single_file: bool = False
         .option("sep", sep)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
