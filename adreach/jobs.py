@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adreach.operators import exposure, graph, identity, purchases, quality, sketches, typed
 from adreach.operators.sql import FLAG_TEXT_PROFILE_SQL, sql_over_dataframe as run_sql
-from adreach.plans import household, reports
+from adreach.plans import household, models, reports
 from adreach.session import work_path
 from adreach.settings import DEFAULT_CAMPAIGN, Campaign
 from adreach.streaming import activity as streams
@@ -266,6 +266,28 @@ def stratified_household_sample(spark: SparkSession, base_dir: str, seed: int =
     return sketches.stratified_household_sample(read_table(spark, base_dir, "demographics"), 0.1, seed)
 
 
+# --- models -------------------------------------------------------------------
+
+def purchase_propensity_model(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return models.purchase_propensity_model(load_inputs(spark, base_dir), campaign)
+
+
+def spend_forecast_model(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return models.spend_forecast_model(load_inputs(spark, base_dir), campaign)
+
+
+def uplift_model(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return models.uplift_model(load_inputs(spark, base_dir), campaign)
+
+
+def propensity_matched_lift(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return models.propensity_matched_lift(load_inputs(spark, base_dir), campaign)
+
+
+def household_segments(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return models.household_segments(load_inputs(spark, base_dir), campaign)
+
+
 # --- SQL ----------------------------------------------------------------------
 
 def sql_over_dataframe(spark: SparkSession, base_dir: str, statement: str = FLAG_TEXT_PROFILE_SQL,
