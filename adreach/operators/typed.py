@@ -22,26 +22,24 @@ def drop_unnamed_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if not UNNAMED_COLUMN.match(c)])
 
 
+def _replace_columns(df: DataFrame, parsed: dict) -> DataFrame:
+    """Replace the named columns by parsed values, keeping every column's position."""
+    return df.select(*[parsed[c].alias(c) if c in parsed else F.col(f"`{c}`") for c in df.columns])
+
+
 def typed_activity(activity: DataFrame) -> DataFrame:
     """Activity with a DATE event date and an INT reach flag.
 
-    ``cookie_id`` and ``received_at`` pass through as delivered.
+    ``cookie_id`` and any other column (such as the arrival time
+    ``received_at``) pass through as delivered.
     """
-    return activity.select(
-        "cookie_id",
-        parse_date("date").alias("date"),
-        parse_flag("is_reached").alias("is_reached"),
-        "received_at",
-    )
+    return _replace_columns(activity, {"date": parse_date("date"), "is_reached": parse_flag("is_reached")})
 
 
 def typed_purchases(purchases: DataFrame) -> DataFrame:
     """Purchases with a DATE purchase date and an exact ``decimal(18,2)`` amount."""
-    return purchases.select(
-        "individual_id",
-        parse_date("date").alias("date"),
-        parse_amount("transaction_amount").alias("transaction_amount"),
-    )
+    return _replace_columns(purchases, {"date": parse_date("date"),
+                                        "transaction_amount": parse_amount("transaction_amount")})
 
 
 def demographic_columns(demographics: DataFrame) -> list[str]:
