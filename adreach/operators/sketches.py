@@ -99,7 +99,11 @@ def approx_heavy_cookies(activity: DataFrame, share: float = 0.01, capacity: int
     Reported when the merged estimate reaches ``share - 1/(capacity+1)``
     of N: every cookie at ``share`` or more is guaranteed to pass, and since
     estimates never exceed the truth, no cookie below that bound can appear.
+    ``capacity`` must keep ``1/(capacity+1)`` within half of ``share``, so
+    nothing under ``share / 2`` of the rows is ever reported.
     """
+    if 1.0 / (capacity + 1) > share / 2:
+        raise ValueError("capacity too small: the error bound must stay within half of the share")
     summaries = heavy_hitter_summaries(activity, "cookie_id", capacity)
     merged = summaries.groupBy("cookie_id").agg(F.sum("n").alias("approx_rows"))
     total = activity.where(F.col("cookie_id").isNotNull()).agg(F.count(F.lit(1)).alias("n"))
