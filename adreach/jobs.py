@@ -238,6 +238,14 @@ def household_adstock(spark: SparkSession, base_dir: str, campaign: Campaign = D
     return reports.household_adstock(load_inputs(spark, base_dir), campaign)
 
 
+def campaign_reach_curve(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return reports.campaign_reach_curve(load_inputs(spark, base_dir), campaign)
+
+
+def frequency_response(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return reports.frequency_response(load_inputs(spark, base_dir), campaign)
+
+
 def household_device_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.household_device_count(load_inputs(spark, base_dir))
 

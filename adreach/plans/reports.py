@@ -298,6 +298,75 @@ def individual_activity_summary(activity: DataFrame, cookie_ind: DataFrame) -> D
     )
 
 
+
+def campaign_reach_curve(inputs: Inputs, campaign: Campaign) -> DataFrame:
+    """Reach build-up over the campaign days.
+
+    For each campaign day: households and individuals first reached that day
+    (a flag-1 resolved row dated that day, none earlier in the campaign) and
+    the running totals of distinct reached households and individuals.  Only
+    households with a household record count.  The running totals are sums
+    over the eight-row calendar, never over households.
+    """
+    first_by_cookie = (
+        _campaign_exposures_per_cookie_day(inputs.activity, campaign)
+        .groupBy("cookie_id").agg(F.min("date").alias("first_day"))
+    )
+    people = (
+        first_by_cookie.join(inputs.cookie_ind.select("cookie_id", "individual_id"), "cookie_id")
+        .groupBy("individual_id").agg(F.min("first_day").alias("first_day"))
+    )
+    households = (
+        people.join(_household_links(inputs), "individual_id")
+        .groupBy("hhid").agg(F.min("first_day").alias("first_day"))
+    )
+    new_people = people.groupBy(F.col("first_day").alias("date")).agg(F.count(F.lit(1)).alias("new_individuals"))
+    new_households = households.groupBy(F.col("first_day").alias("date")).agg(
+        F.count(F.lit(1)).alias("new_households"))
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0)
+    daily = (
+        _campaign_calendar(inputs.activity.sparkSession, campaign)
+        .join(new_households, "date", "left").join(new_people, "date", "left")
+        .select("date", F.coalesce("new_households", zero).cast("long").alias("new_households"),
+                F.coalesce("new_individuals", zero).cast("long").alias("new_individuals"))
+    )
+    return daily.select(
+        "date", "new_households",
+        F.sum("new_households").over(running).cast("long").alias("reached_households"),
+        "new_individuals",
+        F.sum("new_individuals").over(running).cast("long").alias("reached_individuals"),
+    )
+
+
+# Exposure-frequency bands of the response curve: (label, lowest count, highest count).
+FREQUENCY_BANDS = (("0", 0, 0), ("1", 1, 1), ("2", 2, 2), ("3-4", 3, 4), ("5-9", 5, 9), ("10+", 10, None))
+
+
+def frequency_response(inputs: Inputs, campaign: Campaign) -> DataFrame:
+    """Campaign spend and buying rate by household exposure-frequency band.
+
+    Each household id counts once.  A band with no households still has a
+    row with a zero count and NULL averages.
+    """
+    reaches = F.col("no_of_reaches")
+    band = None
+    for label, low, high in FREQUENCY_BANDS:
+        cond = reaches >= low if high is None else reaches.between(low, high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    feats = features_by_household(inputs, campaign).withColumn("band", band)
+    groups = feats.groupBy("band").agg(
+        F.count(F.lit(1)).alias("households"),
+        F.avg("transaction_amt_during_campaign").alias("avg_spend_during"),
+        F.avg("transaction_amt_before_campaign").alias("avg_spend_before"),
+        F.avg(F.col("buyers_during").cast("double")).alias("buyer_rate"),
+    )
+    spark = inputs.demographics.sparkSession
+    bands = spark.createDataFrame([(label, low) for label, low, _ in FREQUENCY_BANDS], "band string, min_reaches int")
+    return bands.join(groups, "band", "left").select(
+        "band", "min_reaches", F.coalesce("households", F.lit(0)).cast("long").alias("households"),
+        "avg_spend_during", "avg_spend_before", "buyer_rate")
+
 # Independent SQL statements (DuckDB dialect) of the read-outs.  ``hf`` is the
 # household feature table; ``hh`` takes each household id of it once.
 _PER_HOUSEHOLD_CTE_SQL = "hf AS (" + HOUSEHOLD_FEATURES_SQL + """),
@@ -430,3 +499,44 @@ SELECT individual_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(CASE WHEN is_
        CAST(count(DISTINCT cookie_id) AS BIGINT) AS cookies
 FROM resolved GROUP BY individual_id
 """
+
+CAMPAIGN_REACH_CURVE_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """,
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2021-09-06', DATE '2021-09-14', INTERVAL 1 DAY) t(d)),
+reach AS (
+  SELECT individual_id, date FROM resolved
+  WHERE is_reached = 1 AND date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13'
+),
+ind AS (SELECT individual_id, min(date) AS first_day FROM reach GROUP BY individual_id),
+hh AS (
+  SELECT h.hhid, min(r.date) AS first_day FROM reach r JOIN hh_ind h ON r.individual_id = h.individual_id
+  WHERE h.hhid IN (SELECT hhid FROM demographics) GROUP BY h.hhid
+)
+SELECT days.date,
+       CAST((SELECT count(*) FROM hh WHERE first_day = days.date) AS BIGINT) AS new_households,
+       CAST((SELECT count(*) FROM hh WHERE first_day <= days.date) AS BIGINT) AS reached_households,
+       CAST((SELECT count(*) FROM ind WHERE first_day = days.date) AS BIGINT) AS new_individuals,
+       CAST((SELECT count(*) FROM ind WHERE first_day <= days.date) AS BIGINT) AS reached_individuals
+FROM days
+"""
+
+FREQUENCY_RESPONSE_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + ", " + _PER_HOUSEHOLD_CTE_SQL + """,
+buy AS (
+  SELECT DISTINCT h.hhid FROM hh_ind h JOIN typed_purchases p ON h.individual_id = p.individual_id
+  WHERE p.date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13'
+),
+bands(band, min_reaches, max_reaches) AS (
+  VALUES ('0', 0, 0), ('1', 1, 1), ('2', 2, 2), ('3-4', 3, 4), ('5-9', 5, 9), ('10+', 10, 1000000000)
+),
+g AS (
+  SELECT b.band, count(hh.hhid) AS households, avg(hh.transaction_amt_during_campaign) AS avg_spend_during,
+         avg(hh.transaction_amt_before_campaign) AS avg_spend_before,
+         avg(CASE WHEN hh.hhid IS NULL THEN NULL WHEN buy.hhid IS NULL THEN 0.0 ELSE 1.0 END) AS buyer_rate
+  FROM bands b
+  LEFT JOIN hh ON hh.no_of_reaches BETWEEN b.min_reaches AND b.max_reaches
+  LEFT JOIN buy ON hh.hhid = buy.hhid
+  GROUP BY b.band
+)
+SELECT b.band, CAST(b.min_reaches AS INTEGER) AS min_reaches, CAST(g.households AS BIGINT) AS households,
+       g.avg_spend_during, g.avg_spend_before, g.buyer_rate
+FROM bands b JOIN g ON b.band = g.band
+"""
