@@ -9,7 +9,10 @@
 ``feature_detail`` prints the number of resolved activity rows and writes one
 pipe-separated file with a header, replacing earlier output.
 ``missing_key_count`` writes its report and exits with status 2 when a join
-key is missing.  Campaign dates and the as-of date are options.  Any failure
+key is missing.  ``activity_quarantine`` and ``purchases_quarantine`` write
+the typed clean rows and the quarantined rows with their reason in one pass,
+as ``outcome=clean`` and ``outcome=quarantine`` under the output folder.
+``--input-format csv`` reads ``<table>.csv`` exports bound by header.  Campaign dates and the as-of date are options.  Any failure
 raises, so the process exits with a non-zero status.
 """
 
@@ -22,10 +25,11 @@ import sys
 
 from adreach import jobs
 from adreach.operators.identity import resolved_activity_count
-from adreach.operators.quality import validate_join_keys
+from adreach.operators.quality import split_activity, split_purchases, validate_join_keys
+from adreach.plans import household
 from adreach.session import build_session
 from adreach.settings import Campaign
-from adreach.sources.csv import csv_sink
+from adreach.sources.csv import csv_sink, load_csv_inputs
 from adreach.sources.tables import load_inputs
 
 
@@ -37,7 +41,8 @@ def _job_names() -> list[str]:
 def _parse(argv: list[str] | None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="adreach", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     p.add_argument("job", choices=_job_names())
-    p.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
+    p.add_argument("--input", required=True, help="folder holding <table>.parquet (or <table>.csv) inputs")
+    p.add_argument("--input-format", choices=("parquet", "csv"), default="parquet")
     p.add_argument("--output", required=True, help="output folder (replaced)")
     p.add_argument("--format", choices=("parquet", "csv"), default=None)
     p.add_argument("--single-file", action="store_true", help="write one part file")
@@ -55,18 +60,33 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(jobs, args.job)
     kwargs = {"campaign": campaign} if "campaign" in inspect.signature(job).parameters else {}
 
+    def inputs():
+        return load_csv_inputs(spark, args.input) if args.input_format == "csv" else load_inputs(spark, args.input)
+
     if args.job == "missing_key_count":
-        check = validate_join_keys(load_inputs(spark, args.input))
+        check = validate_join_keys(inputs())
         check.report.write.mode("overwrite").parquet(args.output)
         for table, key, count in check.failures:
             print(f"validation failed: {table}.{key} has {count} missing values", file=sys.stderr)
         return 0 if check.passed else 2
 
     if args.job == "feature_detail":
-        inputs = load_inputs(spark, args.input)
-        resolved = resolved_activity_count(inputs.activity, inputs.cookie_ind).first().resolved_rows
+        tables = inputs()
+        resolved = resolved_activity_count(tables.activity, tables.cookie_ind).first().resolved_rows
         print(f"The number of rows is {resolved}")
-        csv_sink(job(spark, args.input, **kwargs), args.output, sep="|", single_file=True)
+        csv_sink(household.feature_detail(tables, campaign), args.output, sep="|", single_file=True)
+        return 0
+
+    if args.job == "household_features":
+        household.household_features(inputs(), campaign).write.mode("overwrite").parquet(args.output)
+        return 0
+
+    if args.job in ("activity_quarantine", "purchases_quarantine"):
+        tables = inputs()
+        split = split_activity if args.job == "activity_quarantine" else split_purchases
+        source = tables.activity if args.job == "activity_quarantine" else tables.purchases
+        clean, quarantined = split(source, args.output)
+        print(f"quarantined rows: {quarantined.count()}", file=sys.stderr)
         return 0
 
     df = job(spark, args.input, **kwargs)

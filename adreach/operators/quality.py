@@ -283,17 +283,37 @@ def purchases_clean(purchases: DataFrame) -> DataFrame:
         "individual_id", F.col("typed_date").alias("date"), F.col("typed_amount").alias("transaction_amount"))
 
 
-def write_validated(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def write_validated(checked: DataFrame, path: str, clean_columns: list, quarantine_columns: list
+                    ) -> tuple[DataFrame, DataFrame]:
     """Write validated rows once, split into ``outcome=clean`` and ``outcome=quarantine``.
 
     One pass over the input writes both tables as partitions of one Parquet
     dataset, so every input row lands in exactly one of them.  Returns the
-    two partitions read back (lazily).
+    clean table (``clean_columns``) and the quarantine table
+    (``quarantine_columns``), read back lazily.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
     spark = checked.sparkSession
-    return (spark.read.parquet(f"{path}/outcome=clean"), spark.read.parquet(f"{path}/outcome=quarantine"))
+    table = spark.read.parquet(path)
+    return (table.where(F.col("outcome") == "clean").select(*clean_columns),
+            table.where(F.col("outcome") == "quarantine").select(*quarantine_columns))
+
+
+def split_activity(activity: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed clean activity and quarantined activity with reasons, written in one pass."""
+    return write_validated(
+        activity_quality(activity), path,
+        ["cookie_id", F.col("typed_date").alias("date"), F.col("typed_flag").alias("is_reached"), "received_at"],
+        ["cookie_id", "date", "is_reached", "received_at", "reason"])
+
+
+def split_purchases(purchases: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed clean purchases and quarantined purchases with reasons, written in one pass."""
+    return write_validated(
+        purchases_quality(purchases), path,
+        ["individual_id", F.col("typed_date").alias("date"), F.col("typed_amount").alias("transaction_amount")],
+        ["individual_id", "date", "transaction_amount", "reason"])
 
 
 # Independent SQL statements (DuckDB dialect) of the quality queries.

@@ -71,3 +71,13 @@ def csv_sink(df: DataFrame, path: str, sep: str = "|", single_file: bool = False
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def load_csv_inputs(spark: SparkSession, base_dir: str):
+    """The five input tables from ``<base_dir>/<name>.csv`` exports, bound by header, all text.
+
+    Keys stay text and join exactly as text; every operator accepts them.
+    """
+    from adreach.sources.tables import INPUT_TABLES, Inputs
+
+    return Inputs(*(csv_scan(spark, f"{base_dir.rstrip('/')}/{name}.csv") for name in INPUT_TABLES))

@@ -111,3 +111,30 @@ def test_frequency_cap_alert_raised_across_batches(spark, scratch):
     streams.frequency_cap_alerts_stream(streams.read_activity_stream(spark, str(landing)), run)
     alerts = streams.current_table(spark, run, ("cookie_id", "date"), streams.FREQUENCY_CAP_SCHEMA).collect()
     assert [(r.cookie_id, r.date, r.exposures) for r in alerts] == [("bot", dt.date(2021, 9, 7), 25)]
+
+
+def test_final_only_monitors_emit_closed_periods_once(spark, data_dir, scratch):
+    base = data_dir / "odd"
+    table = _sorted_activity(base)
+    landing = scratch / "landing"
+    hours = streams.StreamRun(str(scratch / "hours"), str(scratch / "hours_ckpt"))
+    days = streams.StreamRun(str(scratch / "days"), str(scratch / "days_ckpt"))
+    for start, stop in ((0, 3), (3, 7)):
+        _land(table, landing, start, stop, 7)
+        streams.final_arrival_volume_stream(streams.read_activity_stream(spark, str(landing)), hours)
+        streams.final_daily_reach_stream(streams.read_activity_stream(spark, str(landing)), days)
+    from compare import duckdb_rows
+
+    _, all_hours = duckdb_rows(streams.ARRIVAL_VOLUME_STREAM_SQL, base)
+    emitted = spark.read.parquet(hours.output_dir).collect()
+    assert len({r.hour for r in emitted}) == len(emitted)
+    want = {h.replace(tzinfo=None): rest for h, *rest in all_hours}
+    assert 0 < len(emitted) < len(want)
+    for r in emitted:
+        assert [r.rows, r.missing_cookie_rows, r.bad_date_rows, r.late_rows] == want[r.hour]
+    _, all_days = duckdb_rows(streams.DAILY_REACH_STREAM_SQL, base)
+    want_days = {d: rest for d, *rest in all_days}
+    emitted_days = spark.read.parquet(days.output_dir).collect()
+    assert len({r.date for r in emitted_days}) == len(emitted_days) > 0
+    for r in emitted_days:
+        assert [r.activity_rows, r.reached_rows, r.reached_cookies] == want_days[r.date]
