@@ -14,7 +14,7 @@ from adreach.operators import exposure, graph, identity, purchases, quality, ske
 from adreach.operators.sql import FLAG_TEXT_PROFILE_SQL, sql_over_dataframe as run_sql
 from adreach.plans import household, models, reports
 from adreach.session import work_path
-from adreach.settings import DEFAULT_CAMPAIGN, Campaign
+from adreach.settings import DEFAULT_CAMPAIGN, Campaign, DetailWindows
 from adreach.streaming import activity as streams
 from adreach.sources.tables import load_inputs, read_table
 
@@ -143,6 +143,34 @@ def feature_detail(spark: SparkSession, base_dir: str, campaign: Campaign = DEFA
     return household.feature_detail(load_inputs(spark, base_dir), campaign)
 
 
+def attach_household_features(spark: SparkSession, base_dir: str,
+                              campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return household.attach_household_features(load_inputs(spark, base_dir), campaign)
+
+
+def attach_individual_features(spark: SparkSession, base_dir: str,
+                               campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return household.attach_individual_features(load_inputs(spark, base_dir), campaign)
+
+
+def household_features_by_hhid(spark: SparkSession, base_dir: str,
+                               campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """The household feature table in ascending ``hhid`` order."""
+    return household.sort_by_key(household.household_features(load_inputs(spark, base_dir), campaign), "hhid")
+
+
+def detail_purchases_before(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Typed purchases in the detail export's "before" window (through the first campaign day)."""
+    windows = DetailWindows.for_campaign(campaign)
+    return purchases.purchases_in_window(read_table(spark, base_dir, "purchases"), windows.before)
+
+
+def detail_purchases_during(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Typed purchases in the detail export's "during" window (from the first campaign day on)."""
+    windows = DetailWindows.for_campaign(campaign)
+    return purchases.purchases_in_window(read_table(spark, base_dir, "purchases"), windows.during)
+
+
 # --- data quality -------------------------------------------------------------
 
 def missing_key_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -179,6 +179,40 @@ def detail_household_features(inputs: Inputs, windows: DetailWindows) -> DataFra
     )
 
 
+def attach_household_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
+    """Detail rows with their household's spend features attached, not yet zero-filled.
+
+    Columns: household attributes, ``individual_id``, ``transaction_amount``
+    as given, then the three household spend features (NULL for households
+    without purchases).
+    """
+    windows = DetailWindows.for_campaign(campaign)
+    attrs = demographic_columns(inputs.demographics)
+    households = inputs.demographics.select(*attrs).join(
+        detail_household_features(inputs, windows), "hhid", "left")
+    members = households.join(inputs.hh_ind.select("hhid", "individual_id"), "hhid", "left")
+    bought = inputs.purchases.where(F.col("individual_id").isNotNull()).select(
+        "individual_id", "transaction_amount")
+    return keep_unmatched_left_join(members, bought, "individual_id").select(
+        *attrs, "individual_id", "transaction_amount", *FEATURE_COLUMNS[:3])
+
+
+def attach_individual_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
+    """Detail rows with household and individual features attached, before zero-filling."""
+    windows = DetailWindows.for_campaign(campaign)
+    return attach_household_features(inputs, campaign).join(
+        individual_exposure_features(inputs.activity, inputs.cookie_ind, windows.as_of), "individual_id", "left")
+
+
+def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Global ascending sort on ``keys``, NULLs first; apply last, only when order matters.
+
+    A range-partitioned sort: Spark samples the keys, splits them into ranges
+    and sorts each range in its own task.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def feature_detail(inputs: Inputs, campaign: Campaign) -> DataFrame:
     """Detail rows (household x member x purchase) with attached features.
 
@@ -280,3 +314,47 @@ FROM detail
 LEFT JOIN hf ON detail.hhid = hf.hhid
 LEFT JOIN inf ON detail.individual_id = inf.individual_id
 """
+
+
+# The detail rows with household spend features attached, before zero-filling.
+ATTACH_HOUSEHOLD_FEATURES_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + r""",
+p AS (
+  SELECT individual_id, transaction_amount AS raw_amount,
+         CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+              THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS pdate,
+         CASE WHEN regexp_full_match(trim(transaction_amount), '-?[0-9]+(\.[0-9]+)?')
+              THEN try_cast(trim(transaction_amount) AS DECIMAL(18, 2)) END AS amt
+  FROM purchases
+),
+detail AS (
+  SELECT d.hhid, d.state, d.age_band, d.income_band, d.hh_size, d.homeowner, h.individual_id,
+         p.raw_amount, p.pdate, p.amt
+  FROM demographics d LEFT JOIN hh_ind h ON d.hhid = h.hhid LEFT JOIN p ON h.individual_id = p.individual_id
+),
+hf AS (
+  SELECT d.hhid, count(pdate) AS n,
+         round(sum(CASE WHEN pdate <= DATE '2021-09-06' THEN amt END), 2) AS sb,
+         round(sum(CASE WHEN pdate >= DATE '2021-09-06' THEN amt END), 2) AS sd
+  FROM detail d WHERE d.individual_id IN (SELECT individual_id FROM purchases WHERE individual_id IS NOT NULL)
+  GROUP BY d.hhid
+)
+SELECT detail.hhid, detail.state, detail.age_band, detail.income_band, detail.hh_size, detail.homeowner,
+       detail.individual_id, detail.raw_amount AS transaction_amount,
+       CAST(hf.n AS BIGINT) AS no_of_transactions,
+       CAST(hf.sb AS DOUBLE) AS transaction_amt_before_campaign,
+       CAST(hf.sd AS DOUBLE) AS transaction_amt_during_campaign
+FROM detail LEFT JOIN hf ON detail.hhid = hf.hhid
+"""
+
+ATTACH_INDIVIDUAL_FEATURES_SQL = "WITH a AS (" + ATTACH_HOUSEHOLD_FEATURES_SQL + "), " + TYPED_INPUTS_CTE_SQL + """,
+inf AS (
+  SELECT individual_id, sum(is_reached) AS r,
+         DATE '2021-09-21' - max(CASE WHEN is_reached = 1 THEN date END) AS ds
+  FROM resolved GROUP BY individual_id HAVING count_if(is_reached = 1) > 0
+)
+SELECT a.individual_id, a.hhid, a.state, a.age_band, a.income_band, a.hh_size, a.homeowner,
+       a.transaction_amount, a.no_of_transactions, a.transaction_amt_before_campaign,
+       a.transaction_amt_during_campaign, CAST(inf.r AS BIGINT) AS no_of_reaches,
+       CAST(inf.ds AS BIGINT) AS days_since_last_reached
+FROM a LEFT JOIN inf ON a.individual_id = inf.individual_id
+"""

@@ -83,3 +83,11 @@ def test_golden_counts(spark, scratch):
         ("demographics", "hhid"): 0, ("hh_ind", "hhid"): 0, ("purchases", "individual_id"): 1,
         ("cookie_ind", "cookie_id"): 0, ("activity", "cookie_id"): 2,
     }
+
+
+def test_sort_by_key_orders_globally_with_nulls_first(spark):
+    from adreach.plans.household import sort_by_key
+
+    # Made-up keys, text as CSV delivers them: text order puts "10" before "2".
+    df = spark.createDataFrame([("2",), (None,), ("10",), ("1",)], "hhid string").repartition(3)
+    assert [r.hhid for r in sort_by_key(df, "hhid").collect()] == [None, "1", "10", "2"]
