@@ -12,8 +12,8 @@ Components come from min-label propagation with pointer jumping: each round
 a person takes the smallest label among itself and its neighbours, then the
 label of its label.  Labels only shrink and converge to the smallest person
 id of the component.  Each round is a few joins and aggregates; the label
-table is checkpointed to the shared checkpoint folder every round, which
-cuts the lineage and lets a lost executor recompute from the last round.
+table is written to the shared checkpoint folder every round, which cuts
+the lineage and lets a lost executor resume from the last round's table.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.session import ensure_checkpoint_dir
+from adreach.session import materialize
 
 
 def _star_edges(links: DataFrame, group: str) -> DataFrame:
@@ -36,16 +36,15 @@ def _star_edges(links: DataFrame, group: str) -> DataFrame:
 
 def person_components(hh_ind: DataFrame, cookie_ind: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(individual_id, cluster_id)``: the smallest person id of each person's component."""
-    spark = hh_ind.sparkSession
-    ensure_checkpoint_dir(spark)
     households = hh_ind.select("hhid", "individual_id").distinct()
     cookies = cookie_ind.select("cookie_id", "individual_id").distinct()
     edges = _star_edges(households, "hhid").unionByName(_star_edges(cookies, "cookie_id")).distinct()
-    both_ways = edges.unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    both_ways = materialize(edges.unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
 
     people = households.select("individual_id").unionByName(cookies.select("individual_id")).distinct()
-    labels = people.select(F.col("individual_id").alias("node"), F.col("individual_id").alias("label")).checkpoint()
+    labels = materialize(
+        people.select(F.col("individual_id").alias("node"), F.col("individual_id").alias("label")))
 
     for _ in range(max_rounds):
         neighbour_min = (
@@ -53,16 +52,12 @@ def person_components(hh_ind: DataFrame, cookie_ind: DataFrame, max_rounds: int
             .groupBy("src").agg(F.min("label").alias("nbr"))
         )
         spread = labels.join(neighbour_min.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label"))
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
+        jumped = materialize(spread.join(parent, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -24,10 +24,11 @@ def keep_unmatched_left_join(left: DataFrame, right: DataFrame, key: str) -> Dat
 
     Adaptive execution can split a skewed partition only on a side whose rows
     it may duplicate without changing the result: either side of an inner
-    join, but not the optional side of an outer join.  Purchases concentrate
-    on a few heavy buyers, so the outer join is written as an inner join plus
-    the left rows without a match; the latter are found against the distinct
-    right keys, which a map-side partial aggregate shrinks before any shuffle.
+    join, but not the optional side of an outer join.  So the outer join is
+    written as an inner join plus the left rows without a match; the latter
+    are found against the distinct right keys, which a map-side partial
+    aggregate shrinks to one row per key before any shuffle.  ``left`` is
+    read twice, so callers pass a cheap or materialized ``left``.
     """
     right_cols = [c for c in right.columns if c != key]
     matched = left.join(right, key, "inner")
@@ -47,11 +48,8 @@ def household_members(demographics: DataFrame, hh_ind: DataFrame) -> DataFrame:
     repeated links each multiply rows.
     """
     attrs = demographic_columns(demographics)
-    return (
-        demographics.select(*attrs)
-        .join(hh_ind.select("hhid", "individual_id"), "hhid", "left")
-        .select(*attrs, "individual_id")
-    )
+    links = hh_ind.select("hhid", "individual_id")
+    return keep_unmatched_left_join(demographics.select(*attrs), links, "hhid").select(*attrs, "individual_id")
 
 
 def member_purchases(demographics: DataFrame, hh_ind: DataFrame, purchases: DataFrame) -> DataFrame:

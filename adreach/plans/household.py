@@ -34,6 +34,7 @@ from adreach.operators.typed import (
     typed_activity,
     typed_purchases,
 )
+from adreach.session import materialize
 from adreach.settings import Campaign, DetailWindows
 from adreach.sources.tables import Inputs
 
@@ -179,6 +180,33 @@ def detail_household_features(inputs: Inputs, windows: DetailWindows) -> DataFra
     )
 
 
+def _detail_members(inputs: Inputs, campaign: Campaign, with_individual: bool) -> DataFrame:
+    """Household records x member links, carrying the features to attach to detail rows.
+
+    The household side (records with spend features) and the link side
+    (links with exposure features) are household- and link-sized; each is
+    materialized once as Parquet in the shared checkpoint folder.  That keeps the fact
+    table aggregations behind them from being recomputed by the joins that
+    follow, and a lost executor re-reads them instead of rescanning facts.
+    """
+    windows = DetailWindows.for_campaign(campaign)
+    attrs = demographic_columns(inputs.demographics)
+    households = materialize(inputs.demographics.select(*attrs).join(
+        detail_household_features(inputs, windows), "hhid", "left"))
+    links = inputs.hh_ind.select("hhid", "individual_id")
+    if with_individual:
+        links = links.join(
+            individual_exposure_features(inputs.activity, inputs.cookie_ind, windows.as_of),
+            "individual_id", "left")
+    return keep_unmatched_left_join(households, materialize(links), "hhid")
+
+
+def _detail_rows(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Member rows times the member's purchase lines, amounts as delivered."""
+    bought = purchases.where(F.col("individual_id").isNotNull()).select("individual_id", "transaction_amount")
+    return keep_unmatched_left_join(members, bought, "individual_id")
+
+
 def attach_household_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
     """Detail rows with their household's spend features attached, not yet zero-filled.
 
@@ -186,22 +214,16 @@ def attach_household_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
     as given, then the three household spend features (NULL for households
     without purchases).
     """
-    windows = DetailWindows.for_campaign(campaign)
     attrs = demographic_columns(inputs.demographics)
-    households = inputs.demographics.select(*attrs).join(
-        detail_household_features(inputs, windows), "hhid", "left")
-    members = households.join(inputs.hh_ind.select("hhid", "individual_id"), "hhid", "left")
-    bought = inputs.purchases.where(F.col("individual_id").isNotNull()).select(
-        "individual_id", "transaction_amount")
-    return keep_unmatched_left_join(members, bought, "individual_id").select(
-        *attrs, "individual_id", "transaction_amount", *FEATURE_COLUMNS[:3])
+    detail = _detail_rows(_detail_members(inputs, campaign, with_individual=False), inputs.purchases)
+    return detail.select(*attrs, "individual_id", "transaction_amount", *FEATURE_COLUMNS[:3])
 
 
 def attach_individual_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
     """Detail rows with household and individual features attached, before zero-filling."""
-    windows = DetailWindows.for_campaign(campaign)
-    return attach_household_features(inputs, campaign).join(
-        individual_exposure_features(inputs.activity, inputs.cookie_ind, windows.as_of), "individual_id", "left")
+    attrs = demographic_columns(inputs.demographics)
+    detail = _detail_rows(_detail_members(inputs, campaign, with_individual=True), inputs.purchases)
+    return detail.select("individual_id", *attrs, "transaction_amount", *FEATURE_COLUMNS)
 
 
 def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
@@ -222,19 +244,8 @@ def feature_detail(inputs: Inputs, campaign: Campaign) -> DataFrame:
     are attached to the small sides before the rows multiply, so the detail
     table is produced by the last join and never shuffled again.
     """
-    windows = DetailWindows.for_campaign(campaign)
     attrs = demographic_columns(inputs.demographics)
-
-    households = inputs.demographics.select(*attrs).join(
-        detail_household_features(inputs, windows), "hhid", "left")
-    links = inputs.hh_ind.select("hhid", "individual_id").join(
-        individual_exposure_features(inputs.activity, inputs.cookie_ind, windows.as_of),
-        "individual_id", "left")
-    members = households.join(links, "hhid", "left")
-
-    bought = inputs.purchases.where(F.col("individual_id").isNotNull()).select(
-        "individual_id", "transaction_amount")
-    detail = keep_unmatched_left_join(members, bought, "individual_id")
+    detail = _detail_rows(_detail_members(inputs, campaign, with_individual=True), inputs.purchases)
     return finalize_features(detail).select(*attrs, "transaction_amount", *FEATURE_COLUMNS)
 
 

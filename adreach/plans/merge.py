@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreach.plans.household import household_features
-from adreach.session import ensure_checkpoint_dir
+from adreach.session import materialize
 from adreach.settings import Campaign
 from adreach.sources.tables import Inputs
 
@@ -59,16 +59,15 @@ def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, key: str = "h
 
     Every target row whose key appears in the batch is replaced by the
     batch's rows for that key.  Only affected buckets are read and
-    rewritten; the new bucket contents are checkpointed first so the
-    overwrite never reads the files it replaces.
+    rewritten; the new bucket contents are first written to the shared
+    checkpoint folder, so the overwrite never reads the files it replaces.
     """
-    ensure_checkpoint_dir(spark)
     target = spark.read.parquet(path)
     staged = batch.withColumn("bucket", bucket_of(key, buckets))
     affected = staged.select("bucket").distinct()
     kept = (target.join(affected, "bucket", "left_semi")
             .join(staged.select(key).distinct(), key, "left_anti"))
-    replacement = kept.unionByName(staged.select(*target.columns)).checkpoint()
+    replacement = materialize(kept.unionByName(staged.select(*target.columns)))
     (replacement.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))

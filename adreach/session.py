@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,3 +61,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/adreach/{label}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as a reliable checkpoint in the shared folder.
+
+    The plan is persisted before checkpointing, so the checkpoint write
+    reads the persisted blocks instead of computing the plan a second time;
+    the blocks are released once the checkpoint exists.  The result has no
+    lineage: a lost executor's share is re-read from the checkpoint folder.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
