@@ -138,3 +138,20 @@ def test_final_only_monitors_emit_closed_periods_once(spark, data_dir, scratch):
     assert len({r.date for r in emitted_days}) == len(emitted_days) > 0
     for r in emitted_days:
         assert [r.activity_rows, r.reached_rows, r.reached_cookies] == want_days[r.date]
+
+
+def test_update_log_compaction_keeps_the_current_table(spark, data_dir, scratch):
+    base = data_dir / "odd"
+    links = read_table(spark, str(base), "cookie_ind")
+    table = _sorted_activity(base)
+    landing = scratch / "landing"
+    run = streams.StreamRun(str(scratch / "out"), str(scratch / "ckpt"))
+    log = streams.UpdateLog(run.output_dir, ("individual_id",))
+    _land(table, landing, 0, 3, 7)
+    streams.exposure_stream(streams.read_activity_stream(spark, str(landing)), links, DEFAULT_CAMPAIGN, run)
+    assert log.compact(spark, streams.EXPOSURE_STATE_SCHEMA) is not None
+    _land(table, landing, 3, 7, 7)
+    streams.exposure_stream(streams.read_activity_stream(spark, str(landing)), links, DEFAULT_CAMPAIGN, run)
+    assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
+    log.compact(spark, streams.EXPOSURE_STATE_SCHEMA)
+    assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
