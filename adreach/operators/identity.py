@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adreach.operators.skew import hot_keys, salted_join
 from adreach.operators.typed import (
     TYPED_INPUTS_CTE_SQL,
     demographic_columns,
@@ -20,19 +21,19 @@ from adreach.operators.typed import (
 
 
 def keep_unmatched_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)``, planned so a hot key on ``right`` can be split.
-
-    Adaptive execution can split a skewed partition only on a side whose rows
-    it may duplicate without changing the result: either side of an inner
-    join, but not the optional side of an outer join.  So the outer join is
-    written as an inner join plus the left rows without a match; the latter
-    are found against the distinct right keys, which a map-side partial
-    aggregate shrinks to one row per key before any shuffle.  ``left`` is
-    read twice, so callers pass a cheap or materialized ``left``.
+    """``left LEFT JOIN right USING (key)`` that stays parallel when a key of ``right`` is hot.
+
+    Written as an inner join plus the left rows without a match.  The inner
+    join splits hot keys of ``right`` over buckets (``salted_join``); the
+    unmatched rows are found against the distinct right keys, which a
+    map-side partial aggregate shrinks to one row per key before any
+    shuffle.  ``left`` is read twice, so callers pass a cheap or
+    materialized ``left``.
     """
     right_cols = [c for c in right.columns if c != key]
-    matched = left.join(right, key, "inner")
-    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    right_keyed = right.where(F.col(key).isNotNull())
+    matched = salted_join(right_keyed, left, key, hot_keys(right_keyed, key))
+    right_keys = right_keyed.select(key).distinct()
     unmatched = left.join(right_keys, key, "left_anti").select(
         *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     )
@@ -69,12 +70,11 @@ def resolved_activity(activity: DataFrame, cookie_ind: DataFrame) -> DataFrame:
 
     Matching is exact text (case and spaces count, ``NaN`` is ordinary text);
     NULL cookies match nothing and unlinked cookies drop out.  A hot cookie
-    (a shared kiosk) sits on the inner side of an inner join, which adaptive
-    execution splits across tasks.
+    (a shared kiosk) is spread over several tasks by a salted join.
     """
     typed = typed_activity(activity).where(F.col("cookie_id").isNotNull())
     links = cookie_ind.select("cookie_id", "individual_id")
-    return typed.join(links, "cookie_id", "inner").select(
+    return salted_join(typed, links, "cookie_id", hot_keys(activity, "cookie_id")).select(
         "individual_id", "cookie_id", "date", "is_reached", "received_at"
     )
 

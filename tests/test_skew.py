@@ -61,3 +61,32 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         results.append(sorted(tuple(r) for r in df.collect()))
     spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_salted_join_spreads_a_hot_key_without_changing_rows(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from adreach.operators.skew import BUCKETS, hot_keys, salted_join
+
+    # Made-up rows: key 1 holds a third of the large side, with exact repeats.
+    large = spark.createDataFrame([(1, i % 7) for i in range(3000)] + [(k, k) for k in range(2, 6002)],
+                                  "k bigint, v bigint").repartition(5)
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (7, "d"), (None, "e")], "k bigint, w string")
+    hot = hot_keys(large, "k", share=0.05, fraction=0.5, rows_per_bucket=100)
+    marks = {r.k: r[BUCKETS] for r in hot.collect()}
+    assert set(marks) == {1} and marks[1] > 4
+    got = Counter(map(tuple, salted_join(large, small, "k", hot).select("k", "v", "w").collect()))
+    want = Counter(map(tuple, large.join(small, "k").select("k", "v", "w").collect()))
+    assert got == want
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_join(large, small.where(F.col("k") == 1), "k", hot)
+        tasks = joined.groupBy(F.spark_partition_id()).count().count()
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert tasks > 1
