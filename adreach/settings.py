@@ -36,10 +36,6 @@ class Campaign:
         """The campaign days, both ends included."""
         return DateRange(self.start, self.end)
 
-    def days(self) -> list[date]:
-        n = (self.end - self.start).days + 1
-        return [self.start + timedelta(days=i) for i in range(n)]
-
 
 # The campaign under study: 2021-09-06 to 2021-09-13, measured on 2021-09-21.
 DEFAULT_CAMPAIGN = Campaign()
