@@ -18,7 +18,7 @@ class DateRange:
 class Campaign:
     """A campaign flight and the day features are measured on.
 
-    ``start`` and ``end`` are both inclusive.  ``as_of`` is the reference day
+    ``start`` and ``end`` are both inclusive.  ``as_of`` is the day
     for recency; it is a parameter so reruns give the same answer.
     """
 

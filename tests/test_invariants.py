@@ -22,7 +22,7 @@ DATE_RE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
 AMOUNT_RE = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
 
-def _reference_date(text):
+def _python_date(text):
     if text is None:
         return None
     t = text.strip(" ")
@@ -34,7 +34,7 @@ def _reference_date(text):
         return None
 
 
-def _reference_amount(text):
+def _python_amount(text):
     if text is None:
         return None
     t = text.strip(" ")
@@ -44,7 +44,7 @@ def _reference_amount(text):
     return value if abs(value) < Decimal(10) ** 16 else None
 
 
-def _reference_flag(text):
+def _python_flag(text):
     if text is None:
         return None
     try:
@@ -79,9 +79,9 @@ def test_parsers_match_plain_python(spark, rows):
     df = spark.createDataFrame(rows, "d string, a string, f string")
     got = df.select(parse_date("d").alias("d"), parse_amount("a").alias("a"), parse_flag("f").alias("f")).collect()
     for (d, a, f), row in zip(rows, got):
-        assert row.d == _reference_date(d), d
-        assert row.a == _reference_amount(a), a
-        assert row.f == _reference_flag(f), f
+        assert row.d == _python_date(d), d
+        assert row.a == _python_amount(a), a
+        assert row.f == _python_flag(f), f
 
 
 def test_spend_windows_partition_dated_spend(spark, data_dir):
