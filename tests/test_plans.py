@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from adreach import jobs
 
-BATCH_QUERIES = [
-    "household_features", "feature_detail", "member_purchases", "resolved_activity", "exposure_count",
-    "transaction_count", "spend_during_campaign", "campaign_daily_reach", "last_touch_attribution",
-    "household_adstock", "segment_rollup", "identity_link_audit", "top_active_cookies", "weekly_household_spend",
-    "campaign_conversions", "repeated_rows_report", "household_device_count",
-]
+EAGER = {"identity_clusters", "purchase_propensity_model", "spend_forecast_model", "uplift_model",
+         "propensity_matched_lift", "household_segments", "feature_detail", "attach_household_features",
+         "attach_individual_features"}
+BATCH_QUERIES = sorted(
+    name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+    if fn.__module__ == jobs.__name__ and not name.startswith("_") and not name.endswith("_stream")
+    and name not in EAGER
+) + ["feature_detail"]
 
 
 def _plan(df) -> str:
