@@ -3,15 +3,14 @@
 Nodes are cookies, people and households; cookie links join a cookie to a
 person and membership links join a household to a person.  Because every edge
 touches a person, two people are in one component exactly when a chain of
-shared cookies and shared households connects them.  The graph is therefore
-reduced to people only: every member of a cookie or household group is tied
-to the group's smallest person id (a star, n - 1 edges per group, never all
-pairs), and components are found on that graph.
+shared cookies and shared households connects them.  Labels therefore live
+on people only, and cookies and households act as groups: never are pairs of
+group members formed.
 
 Components come from min-label propagation with pointer jumping: each round
-a person takes the smallest label among itself and its neighbours, then the
-label of its label.  Labels only shrink and converge to the smallest person
-id of the component.  Each round is a few joins and aggregates; the label
+every group takes the smallest label of its members, every person takes the
+smallest label of its groups, and then the label of its label.  Labels only
+shrink and converge to the smallest person id of the component.  Each round is a few joins and aggregates; the label
 table is written to the shared checkpoint folder every round, which cuts
 the lineage and lets a lost executor resume from the last round's table.
 """
@@ -24,44 +23,42 @@ from pyspark.sql import functions as F
 from adreach.session import materialize
 
 
-def _star_edges(links: DataFrame, group: str) -> DataFrame:
-    """Edges from every person of a group to the group's smallest person."""
-    hub = links.groupBy(group).agg(F.min("individual_id").alias("hub"))
-    return (
-        links.join(hub, group)
-        .where(F.col("individual_id") != F.col("hub"))
-        .select(F.col("individual_id").alias("src"), F.col("hub").alias("dst"))
-    )
+def _group_min(links: DataFrame, group: str, labels: DataFrame) -> DataFrame:
+    """Each member's smallest label among the groups (households or cookies) it belongs to.
+
+    One pass moves a label from any member of a group to every other
+    member: the group takes its members' minimum (a partial aggregate, so a
+    huge group never gathers in one task), and the members take the group's.
+    """
+    group_min = (links.join(labels, "individual_id")
+                 .groupBy(group).agg(F.min("label").alias("group_label")))
+    return (links.join(group_min, group)
+            .groupBy("individual_id").agg(F.min("group_label").alias("group_label")))
 
 
 def person_components(hh_ind: DataFrame, cookie_ind: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(individual_id, cluster_id)``: the smallest person id of each person's component."""
-    households = hh_ind.select("hhid", "individual_id").distinct()
-    cookies = cookie_ind.select("cookie_id", "individual_id").distinct()
-    edges = _star_edges(households, "hhid").unionByName(_star_edges(cookies, "cookie_id")).distinct()
-    both_ways = materialize(edges.unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-
+    households = materialize(hh_ind.select("hhid", "individual_id").distinct())
+    cookies = materialize(cookie_ind.select("cookie_id", "individual_id").distinct())
     people = households.select("individual_id").unionByName(cookies.select("individual_id")).distinct()
-    labels = materialize(
-        people.select(F.col("individual_id").alias("node"), F.col("individual_id").alias("label")))
+    labels = materialize(people.select("individual_id", F.col("individual_id").alias("label")))
 
     for _ in range(max_rounds):
-        neighbour_min = (
-            both_ways.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src").agg(F.min("label").alias("nbr"))
-        )
-        spread = labels.join(neighbour_min.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        reached = (_group_min(households, "hhid", labels)
+                   .unionByName(_group_min(cookies, "cookie_id", labels))
+                   .groupBy("individual_id").agg(F.min("group_label").alias("group_label")))
+        spread = labels.join(reached, "individual_id", "left").select(
+            "individual_id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("group_label", "label")).alias("label"))
+        parent = spread.select(F.col("individual_id").alias("label"), F.col("label").alias("grand"))
         jumped = materialize(spread.join(parent, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        labels = jumped.select("node", "label")
+            "individual_id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        labels = jumped.select("individual_id", "label")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("node").alias("individual_id"), F.col("label").alias("cluster_id"))
+    return labels.select("individual_id", F.col("label").alias("cluster_id"))
 
 
 def identity_clusters(hh_ind: DataFrame, cookie_ind: DataFrame) -> DataFrame:
