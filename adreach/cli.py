@@ -12,7 +12,9 @@ pipe-separated file with a header, replacing earlier output.
 key is missing.  ``activity_quarantine`` and ``purchases_quarantine`` write
 the typed clean rows and the quarantined rows with their reason in one pass,
 as ``outcome=clean`` and ``outcome=quarantine`` under the output folder.
-``--input-format csv`` reads ``<table>.csv`` exports bound by header.  Campaign dates and the as-of date are options.  Any failure
+``--input-format csv`` reads ``<table>.csv`` exports bound by header.
+``sql_over_dataframe --sql "SELECT ... FROM {df_name}" --table purchases``
+runs a statement over one input table.  Campaign dates and the as-of date are options.  Any failure
 raises, so the process exits with a non-zero status.
 """
 
@@ -49,6 +51,8 @@ def _parse(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("--start", type=dt.date.fromisoformat, default=Campaign.start)
     p.add_argument("--end", type=dt.date.fromisoformat, default=Campaign.end)
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=Campaign.as_of)
+    p.add_argument("--sql", default=None, help="statement for sql_over_dataframe; the table is {df_name}")
+    p.add_argument("--table", default="activity", help="input table bound as {df_name} (sql_over_dataframe)")
     p.add_argument("--master", default=None)
     return p.parse_args(argv)
 
@@ -89,6 +93,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"quarantined rows: {quarantined.count()}", file=sys.stderr)
         return 0
 
+    if args.job == "sql_over_dataframe" and args.sql:
+        kwargs = {"statement": args.sql, "args": {}, "table": args.table}
     df = job(spark, args.input, **kwargs)
     if (args.format or "parquet") == "csv":
         csv_sink(df, args.output, sep="|", single_file=args.single_file)

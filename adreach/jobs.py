@@ -327,10 +327,10 @@ def household_segments(spark: SparkSession, base_dir: str, campaign: Campaign =
 # --- SQL ----------------------------------------------------------------------
 
 def sql_over_dataframe(spark: SparkSession, base_dir: str, statement: str = FLAG_TEXT_PROFILE_SQL,
-                       args: dict | None = None) -> DataFrame:
-    """Run a SQL statement over the raw activity table bound as ``{df_name}``."""
+                       args: dict | None = None, table: str = "activity") -> DataFrame:
+    """Run a SQL statement over one input table (activity by default) bound as ``{df_name}``."""
     params = {"since": DEFAULT_CAMPAIGN.start} if args is None and statement is FLAG_TEXT_PROFILE_SQL else args
-    return run_sql(spark, read_table(spark, base_dir, "activity"), statement, args=params)
+    return run_sql(spark, read_table(spark, base_dir, table), statement, args=params)
 
 
 # --- streaming ----------------------------------------------------------------

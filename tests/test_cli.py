@@ -34,3 +34,11 @@ def test_household_features_written_as_parquet(spark, data_dir, scratch):
     table = spark.read.parquet(str(out))
     assert table.count() == spark.read.parquet(str(data_dir / "sf0.001" / "demographics.parquet")).count()
     assert dict(table.dtypes)["transaction_amt_during_campaign"] == "double"
+
+
+def test_sql_statement_from_the_command_line(spark, data_dir, scratch):
+    out = scratch / "sql"
+    assert cli.main(["sql_over_dataframe", "--input", str(data_dir / "sf0.001"), "--table", "purchases",
+                     "--sql", "SELECT count(*) AS n FROM {df_name}", "--output", str(out)]) == 0
+    n = spark.read.parquet(str(out)).first().n
+    assert n == spark.read.parquet(str(data_dir / "sf0.001" / "purchases.parquet")).count()
