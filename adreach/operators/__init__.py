@@ -1,0 +1 @@
+"""DataFrame operators: typing, identity joins, purchases, exposure, quality audits, graph, sketches, skew, SQL."""

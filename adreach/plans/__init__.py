@@ -1,0 +1 @@
+"""Whole-job plans: household feature tables, campaign read-outs, incremental merge and models."""

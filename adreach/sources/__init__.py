@@ -1,0 +1 @@
+"""Input tables (Parquet) and delimited-text scan and export."""
