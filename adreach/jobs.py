@@ -274,6 +274,11 @@ def frequency_response(spark: SparkSession, base_dir: str, campaign: Campaign =
     return reports.frequency_response(load_inputs(spark, base_dir), campaign)
 
 
+def household_weekly_snapshots(spark: SparkSession, base_dir: str,
+                               campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    return reports.household_weekly_snapshots(load_inputs(spark, base_dir), campaign)
+
+
 def household_device_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.household_device_count(load_inputs(spark, base_dir))
 

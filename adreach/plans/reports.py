@@ -7,6 +7,8 @@ aggregated once with map-side partial aggregation before anything is joined.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -367,6 +369,58 @@ def frequency_response(inputs: Inputs, campaign: Campaign) -> DataFrame:
         "band", "min_reaches", F.coalesce("households", F.lit(0)).cast("long").alias("households"),
         "avg_spend_during", "avg_spend_before", "buyer_rate")
 
+
+def household_weekly_snapshots(inputs: Inputs, campaign: Campaign, weeks_before: int = 4) -> DataFrame:
+    """Per household and weekly snapshot: purchases, spend and exposures of the seven days before it.
+
+    Snapshots fall every seven days from ``weeks_before`` weeks before the
+    campaign start through the as-of date; each covers the seven days before
+    its date, so consecutive snapshots tile the calendar.  Every household id
+    gets every snapshot, zeros included.  Purchases and activity are reduced
+    to one row per person and day first; each day belongs to exactly one
+    snapshot, so no row is repeated across windows.
+    """
+    first = campaign.start - dt.timedelta(days=7 * weeks_before)
+    count = (campaign.as_of - first).days // 7 + 1
+    window_start = first - dt.timedelta(days=7)
+
+    def snapshot_of(day: F.Column) -> F.Column:
+        i = F.floor(F.datediff(day, F.lit(window_start)) / 7)
+        return F.when((i >= 0) & (i < count), F.date_add(F.lit(first), (i * 7).cast("int")))
+
+    buys = (
+        typed_purchases(inputs.purchases)
+        .where(F.col("individual_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("individual_id", "date")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("transaction_amount").alias("spend"))
+    )
+    seen = (
+        typed_activity(inputs.activity)
+        .where(F.col("cookie_id").isNotNull() & F.col("date").isNotNull() & F.col("is_reached").isNotNull())
+        .groupBy("cookie_id", "date").agg(F.sum("is_reached").alias("exposures"))
+        .join(inputs.cookie_ind.select("cookie_id", "individual_id"), "cookie_id")
+        .drop("cookie_id")
+    )
+    per_day = (
+        buys.unionByName(seen, allowMissingColumns=True)
+        .join(_household_links(inputs), "individual_id")
+        .withColumn("snapshot_date", snapshot_of(F.col("date")))
+        .where(F.col("snapshot_date").isNotNull())
+        .groupBy("hhid", "snapshot_date")
+        .agg(F.sum("purchases").alias("purchases"), F.sum("spend").alias("spend"),
+             F.sum("exposures").alias("exposures"))
+    )
+    last = first + dt.timedelta(days=7 * (count - 1))
+    grid = inputs.demographics.select("hhid").distinct().select(
+        "hhid", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("snapshot_date"))
+    zero = F.lit(0)
+    return grid.join(per_day, ["hhid", "snapshot_date"], "left").select(
+        "hhid", "snapshot_date",
+        F.coalesce("purchases", zero).cast("long").alias("purchases"),
+        F.coalesce(F.round("spend", 2).cast("double"), F.lit(0.0)).alias("spend"),
+        F.coalesce("exposures", zero).cast("long").alias("exposures"),
+    )
+
 # Independent SQL statements (DuckDB dialect) of the read-outs.  ``hf`` is the
 # household feature table; ``hh`` takes each household id of it once.
 _PER_HOUSEHOLD_CTE_SQL = "hf AS (" + HOUSEHOLD_FEATURES_SQL + """),
@@ -540,3 +594,27 @@ SELECT b.band, CAST(b.min_reaches AS INTEGER) AS min_reaches, CAST(g.households
        g.avg_spend_during, g.avg_spend_before, g.buyer_rate
 FROM bands b JOIN g ON b.band = g.band
 """
+
+HOUSEHOLD_WEEKLY_SNAPSHOTS_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """,
+snaps AS (SELECT CAST(d AS DATE) AS snapshot_date
+          FROM range(DATE '2021-08-09', DATE '2021-09-22', INTERVAL 7 DAY) t(d)),
+ids AS (SELECT DISTINCT hhid FROM demographics),
+links AS (SELECT hhid, individual_id FROM hh_ind WHERE hhid IN (SELECT hhid FROM demographics)),
+b AS (
+  SELECT s.snapshot_date, l.hhid, count(*) AS purchases, sum(p.transaction_amount) AS spend
+  FROM links l JOIN typed_purchases p ON l.individual_id = p.individual_id
+  JOIN snaps s ON p.date >= s.snapshot_date - 7 AND p.date < s.snapshot_date
+  GROUP BY 1, 2
+),
+e AS (
+  SELECT s.snapshot_date, l.hhid, sum(r.is_reached) AS exposures
+  FROM links l JOIN resolved r ON l.individual_id = r.individual_id
+  JOIN snaps s ON r.date >= s.snapshot_date - 7 AND r.date < s.snapshot_date
+  GROUP BY 1, 2
+)
+SELECT ids.hhid, snaps.snapshot_date, CAST(coalesce(b.purchases, 0) AS BIGINT) AS purchases,
+       CAST(coalesce(round(b.spend, 2), 0) AS DOUBLE) AS spend, CAST(coalesce(e.exposures, 0) AS BIGINT) AS exposures
+FROM ids CROSS JOIN snaps
+LEFT JOIN b ON b.hhid = ids.hhid AND b.snapshot_date = snaps.snapshot_date
+LEFT JOIN e ON e.hhid = ids.hhid AND e.snapshot_date = snaps.snapshot_date
+"""
