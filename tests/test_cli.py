@@ -42,3 +42,13 @@ def test_sql_statement_from_the_command_line(spark, data_dir, scratch):
                      "--sql", "SELECT count(*) AS n FROM {df_name}", "--output", str(out)]) == 0
     n = spark.read.parquet(str(out)).first().n
     assert n == spark.read.parquet(str(data_dir / "sf0.001" / "purchases.parquet")).count()
+
+
+def test_quarantine_split_from_the_command_line(spark, data_dir, scratch):
+    out = scratch / "checked"
+    assert cli.main(["purchases_quarantine", "--input", str(data_dir / "odd"), "--output", str(out)]) == 0
+    table = spark.read.parquet(str(out))
+    total = spark.read.parquet(str(data_dir / "odd" / "purchases.parquet")).count()
+    by_outcome = {r.outcome: r["count"] for r in table.groupBy("outcome").count().collect()}
+    assert set(by_outcome) == {"clean", "quarantine"}
+    assert sum(by_outcome.values()) == total
