@@ -185,9 +185,10 @@ def _detail_members(inputs: Inputs, campaign: Campaign, with_individual: bool) -
 
     The household side (records with spend features) and the link side
     (links with exposure features) are household- and link-sized; each is
-    materialized once as Parquet in the shared checkpoint folder.  That keeps the fact
-    table aggregations behind them from being recomputed by the joins that
-    follow, and a lost executor re-reads them instead of rescanning facts.
+    computed once and checkpointed to the shared checkpoint folder.  That
+    keeps the fact-table aggregations behind them from being recomputed by
+    the joins that follow, and a lost executor re-reads them instead of
+    rescanning facts.
     """
     windows = DetailWindows.for_campaign(campaign)
     attrs = demographic_columns(inputs.demographics)
