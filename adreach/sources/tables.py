@@ -51,3 +51,35 @@ class Inputs:
 def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     """Lazily bind the five input tables under ``base_dir``."""
     return Inputs(*(read_table(spark, base_dir, name) for name in INPUT_TABLES))
+
+
+# Link tables and the key most joins use on them.
+LINK_BUCKET_KEYS = {"hh_ind": "individual_id", "cookie_ind": "cookie_id"}
+
+
+def publish_bucketed_links(spark: SparkSession, base_dir: str, database: str, buckets: int,
+                           location: str | None = None) -> None:
+    """Save the two link tables as catalog tables bucketed and sorted by their join keys.
+
+    Later jobs that join per-person or per-cookie aggregates to the links then
+    shuffle only the aggregate side, provided ``spark.sql.shuffle.partitions``
+    equals ``buckets``: the bucketed table already sits hash-partitioned on
+    the key.  Publish once per delivery and reuse across jobs.  ``location``
+    places a new database's tables on a chosen (shared) file system path.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    for name, key in LINK_BUCKET_KEYS.items():
+        (read_table(spark, base_dir, name).write.mode("overwrite")
+         .bucketBy(buckets, key).sortBy(key).saveAsTable(f"`{database}`.`{name}`"))
+
+
+def load_inputs_with_bucketed_links(spark: SparkSession, base_dir: str, database: str) -> Inputs:
+    """The five inputs, with the link tables read from their bucketed catalog tables."""
+    return Inputs(
+        demographics=read_table(spark, base_dir, "demographics"),
+        hh_ind=spark.table(f"`{database}`.`hh_ind`"),
+        purchases=read_table(spark, base_dir, "purchases"),
+        cookie_ind=spark.table(f"`{database}`.`cookie_ind`"),
+        activity=read_table(spark, base_dir, "activity"),
+    )
