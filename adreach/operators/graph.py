@@ -36,23 +36,36 @@ def _group_min(links: DataFrame, group: str, labels: DataFrame) -> DataFrame:
             .groupBy("individual_id").agg(F.min("group_label").alias("group_label")))
 
 
-def person_components(hh_ind: DataFrame, cookie_ind: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(individual_id, cluster_id)``: the smallest person id of each person's component."""
+def _step(labels: DataFrame, households: DataFrame, cookies: DataFrame) -> DataFrame:
+    """One propagation step through the groups, then one pointer jump; keeps ``old``."""
+    current = labels.select("individual_id", "label")
+    reached = (_group_min(households, "hhid", current)
+               .unionByName(_group_min(cookies, "cookie_id", current))
+               .groupBy("individual_id").agg(F.min("group_label").alias("group_label")))
+    spread = labels.join(reached, "individual_id", "left").select(
+        "individual_id", "old", F.least("label", F.coalesce("group_label", "label")).alias("label"))
+    parent = spread.select(F.col("individual_id").alias("label"), F.col("label").alias("grand"))
+    return spread.join(parent, "label", "left").select(
+        "individual_id", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
+
+
+def person_components(hh_ind: DataFrame, cookie_ind: DataFrame, max_rounds: int = 100,
+                      steps_per_round: int = 1) -> DataFrame:
+    """``(individual_id, cluster_id)``: the smallest person id of each person's component.
+
+    Each round runs ``steps_per_round`` propagation steps and then cuts the
+    lineage; the plan grows with the steps of one round only.
+    """
     households = materialize(hh_ind.select("hhid", "individual_id").distinct())
     cookies = materialize(cookie_ind.select("cookie_id", "individual_id").distinct())
     people = households.select("individual_id").unionByName(cookies.select("individual_id")).distinct()
     labels = materialize(people.select("individual_id", F.col("individual_id").alias("label")))
 
     for _ in range(max_rounds):
-        reached = (_group_min(households, "hhid", labels)
-                   .unionByName(_group_min(cookies, "cookie_id", labels))
-                   .groupBy("individual_id").agg(F.min("group_label").alias("group_label")))
-        spread = labels.join(reached, "individual_id", "left").select(
-            "individual_id", F.col("label").alias("old"),
-            F.least("label", F.coalesce("group_label", "label")).alias("label"))
-        parent = spread.select(F.col("individual_id").alias("label"), F.col("label").alias("grand"))
-        jumped = materialize(spread.join(parent, "label", "left").select(
-            "individual_id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        step = labels.withColumn("old", F.col("label"))
+        for _ in range(steps_per_round):
+            step = _step(step, households, cookies)
+        jumped = materialize(step)
         labels = jumped.select("individual_id", "label")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
