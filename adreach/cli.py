@@ -14,7 +14,10 @@ the typed clean rows and the quarantined rows with their reason in one pass,
 as ``outcome=clean`` and ``outcome=quarantine`` under the output folder.
 ``--input-format csv`` reads ``<table>.csv`` exports bound by header.
 ``sql_over_dataframe --sql "SELECT ... FROM {df_name}" --table purchases``
-runs a statement over one input table.  Campaign dates and the as-of date are options.  Any failure
+runs a statement over one input table.
+Stream jobs given ``--checkpoint`` read ``--input`` as a landing folder of
+activity files and keep their result current under ``--output``; rerunning
+with the same checkpoint resumes, and ``--continuous`` keeps the query up.  Campaign dates and the as-of date are options.  Any failure
 raises, so the process exits with a non-zero status.
 """
 
@@ -32,7 +35,8 @@ from adreach.plans import household
 from adreach.session import build_session
 from adreach.settings import Campaign
 from adreach.sources.csv import csv_sink, load_csv_inputs
-from adreach.sources.tables import load_inputs
+from adreach.sources.tables import load_inputs, read_table
+from adreach.streaming import activity as streams
 
 
 def _job_names() -> list[str]:
@@ -53,6 +57,10 @@ def _parse(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=Campaign.as_of)
     p.add_argument("--sql", default=None, help="statement for sql_over_dataframe; the table is {df_name}")
     p.add_argument("--table", default="activity", help="input table bound as {df_name} (sql_over_dataframe)")
+    p.add_argument("--checkpoint", default=None,
+                   help="stream jobs: checkpoint folder; reusing it resumes where the last run stopped")
+    p.add_argument("--links", default=None, help="stream jobs: folder holding cookie_ind.parquet (default: --input)")
+    p.add_argument("--continuous", action="store_true", help="stream jobs: keep running instead of stopping when idle")
     p.add_argument("--master", default=None)
     return p.parse_args(argv)
 
@@ -64,6 +72,9 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(jobs, args.job)
     kwargs = {"campaign": campaign} if "campaign" in inspect.signature(job).parameters else {}
 
+    if args.job.endswith("_stream") and args.checkpoint:
+        return _run_stream(spark, args, campaign)
+
     def inputs():
         return load_csv_inputs(spark, args.input) if args.input_format == "csv" else load_inputs(spark, args.input)
 
@@ -104,5 +115,26 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+STREAMS = {
+    "exposure_stream": lambda s, links, c, run: streams.exposure_stream(s, links, c, run),
+    "first_exposure_stream": lambda s, links, c, run: streams.first_exposure_stream(s, links, c, run),
+    "frequency_cap_alerts_stream": lambda s, links, c, run: streams.frequency_cap_alerts_stream(s, run),
+    "arrival_volume_stream": lambda s, links, c, run: streams.arrival_volume_stream(s, run),
+    "daily_reach_stream": lambda s, links, c, run: streams.daily_reach_stream(s, run),
+    "activity_dedup_stream": lambda s, links, c, run: streams.activity_dedup_stream(s, run),
+}
+
+
+def _run_stream(spark, args: argparse.Namespace, campaign: Campaign) -> int:
+    """Run one stream job over the landing folder ``--input`` with a lasting checkpoint."""
+    run = streams.StreamRun(args.output, args.checkpoint, available_now=not args.continuous)
+    links = read_table(spark, args.links or args.input, "cookie_ind")
+    stream = streams.read_activity_stream(spark, args.input)
+    query = STREAMS[args.job](stream, links, campaign, run)
+    if args.continuous:
+        query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

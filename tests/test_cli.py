@@ -52,3 +52,22 @@ def test_quarantine_split_from_the_command_line(spark, data_dir, scratch):
     by_outcome = {r.outcome: r["count"] for r in table.groupBy("outcome").count().collect()}
     assert set(by_outcome) == {"clean", "quarantine"}
     assert sum(by_outcome.values()) == total
+
+
+def test_stream_job_resumes_from_its_checkpoint(spark, data_dir, scratch):
+    import shutil
+
+    from adreach.streaming import activity as streams
+
+    from compare import assert_same_rows
+
+    base = data_dir / "odd"
+    landing = scratch / "landing"
+    landing.mkdir()
+    shutil.copy(base / "activity.parquet", landing / "activity-0000.parquet")
+    args = ["exposure_stream", "--input", str(landing), "--links", str(base),
+            "--output", str(scratch / "out"), "--checkpoint", str(scratch / "ckpt")]
+    assert cli.main(args) == 0
+    assert cli.main(args) == 0
+    log = streams.UpdateLog(str(scratch / "out"), ("individual_id",))
+    assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
