@@ -32,8 +32,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Session setting naming a catalog database that holds the link tables
+# bucketed by their join keys (see ``publish_bucketed_links``).
+LINKS_DATABASE_CONF = "spark.adreach.linksDatabase"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``<base_dir>/<name>.parquet``."""
+    """Read one input table from ``<base_dir>/<name>.parquet``.
+
+    When the session sets ``spark.adreach.linksDatabase``, the two link
+    tables come from that database's bucketed tables instead.
+    """
+    database = spark.conf.get(LINKS_DATABASE_CONF, None)
+    if database and name in LINK_BUCKET_KEYS:
+        return spark.table(f"`{database}`.`{name}`")
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -70,16 +82,16 @@ def publish_bucketed_links(spark: SparkSession, base_dir: str, database: str, bu
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, key in LINK_BUCKET_KEYS.items():
-        (read_table(spark, base_dir, name).write.mode("overwrite")
+        (spark.read.parquet(table_path(base_dir, name)).write.mode("overwrite")
          .bucketBy(buckets, key).sortBy(key).saveAsTable(f"`{database}`.`{name}`"))
 
 
 def load_inputs_with_bucketed_links(spark: SparkSession, base_dir: str, database: str) -> Inputs:
     """The five inputs, with the link tables read from their bucketed catalog tables."""
     return Inputs(
-        demographics=read_table(spark, base_dir, "demographics"),
+        demographics=spark.read.parquet(table_path(base_dir, "demographics")),
         hh_ind=spark.table(f"`{database}`.`hh_ind`"),
-        purchases=read_table(spark, base_dir, "purchases"),
+        purchases=spark.read.parquet(table_path(base_dir, "purchases")),
         cookie_ind=spark.table(f"`{database}`.`cookie_ind`"),
-        activity=read_table(spark, base_dir, "activity"),
+        activity=spark.read.parquet(table_path(base_dir, "activity")),
     )

@@ -26,3 +26,21 @@ def test_bucketed_links_give_the_same_table_with_fewer_shuffles(spark, data_dir,
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
+
+
+def test_session_setting_points_every_job_at_the_bucketed_links(spark, data_dir, scratch):
+    from adreach import jobs
+    from adreach.sources.tables import LINKS_DATABASE_CONF
+
+    base = str(data_dir / "sf0.001")
+    database = f"links_{scratch.name.replace('-', '_')}"
+    publish_bucketed_links(spark, base, database, 8, location=str(scratch / "warehouse"))
+    plain = sorted(map(tuple, jobs.exposure_count(spark, base).collect()))
+    spark.conf.set(LINKS_DATABASE_CONF, database)
+    try:
+        bucketed = jobs.exposure_count(spark, base)
+        plan = bucketed._jdf.queryExecution().executedPlan().toString()
+        assert f"{database}.cookie_ind" in plan or "Bucketed: true" in plan
+        assert sorted(map(tuple, bucketed.collect())) == plain
+    finally:
+        spark.conf.unset(LINKS_DATABASE_CONF)
