@@ -12,8 +12,9 @@ over-counts; it exists for consumers that expect that layout.
 Plan of ``household_features`` (each fact table is scanned once):
 
 1. purchases -> one row per buyer: dated count and the two windowed sums;
-2. activity  -> only rows that can matter, then one row per cookie: windowed
-   flag sum and latest reach; resolved through the cookie links;
+2. activity  -> one row per cookie: windowed flag sum and latest reach
+   (dates parsed once per row inside the aggregate); cookies with neither
+   are dropped, the rest resolved through the cookie links;
 3. the two per-person tables are stacked (no join between them), attached to
    membership links and rolled up by household;
 4. household records left-join the rollup; counts and spend are zero-filled,
@@ -71,14 +72,19 @@ def household_rollup(inputs: Inputs, campaign: Campaign) -> DataFrame:
     flag, day = F.col("is_reached"), F.col("date")
     in_campaign = in_range("date", campaign.start, campaign.end)
     reached_by_as_of = (flag == 1) & (day <= F.lit(campaign.as_of))
+    # No filter on parsed values before the aggregate: Spark evaluates a
+    # filter's expressions separately from the aggregate's, which would parse
+    # every date several times, while inside the aggregate common
+    # subexpressions are computed once per row.  Cookies with nothing to
+    # contribute are dropped after the aggregate instead.
     per_cookie = (
-        typed.where(F.col("cookie_id").isNotNull()
-                    & ((in_campaign & flag.isNotNull()) | reached_by_as_of))
+        typed.where(F.col("cookie_id").isNotNull())
         .groupBy("cookie_id")
         .agg(
             F.sum(F.when(in_campaign, flag)).alias("reaches"),
             F.max(F.when(reached_by_as_of, day)).alias("last_reached_date"),
         )
+        .where(F.col("reaches").isNotNull() | F.col("last_reached_date").isNotNull())
     )
     exposed = per_cookie.join(inputs.cookie_ind.select("cookie_id", "individual_id"), "cookie_id").drop("cookie_id")
 
