@@ -35,3 +35,10 @@ def test_flagship_prunes_columns_and_aggregates_before_joining(spark, data_dir):
     assert "received_at" not in plan
     assert plan.count("activity.parquet") == 1 and plan.count("purchases.parquet") == 1
     assert "partial_sum" in plan and "partial_max" in plan
+
+
+def test_flagship_parses_dates_only_inside_aggregates(spark, data_dir):
+    df = jobs.household_features(spark, str(data_dir / "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
