@@ -377,8 +377,9 @@ def household_weekly_snapshots(inputs: Inputs, campaign: Campaign, weeks_before:
     campaign start through the as-of date; each covers the seven days before
     its date, so consecutive snapshots tile the calendar.  Every household id
     gets every snapshot, zeros included.  Purchases and activity are reduced
-    to one row per person and day first; each day belongs to exactly one
-    snapshot, so no row is repeated across windows.
+    to one row per person and day first (rows without a parsed date form a
+    group that maps to no snapshot and drops out); each day belongs to
+    exactly one snapshot, so no row is repeated across windows.
     """
     first = campaign.start - dt.timedelta(days=7 * weeks_before)
     count = (campaign.as_of - first).days // 7 + 1
@@ -390,13 +391,13 @@ def household_weekly_snapshots(inputs: Inputs, campaign: Campaign, weeks_before:
 
     buys = (
         typed_purchases(inputs.purchases)
-        .where(F.col("individual_id").isNotNull() & F.col("date").isNotNull())
+        .where(F.col("individual_id").isNotNull())
         .groupBy("individual_id", "date")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("transaction_amount").alias("spend"))
     )
     seen = (
         typed_activity(inputs.activity)
-        .where(F.col("cookie_id").isNotNull() & F.col("date").isNotNull() & F.col("is_reached").isNotNull())
+        .where(F.col("cookie_id").isNotNull())
         .groupBy("cookie_id", "date").agg(F.sum("is_reached").alias("exposures"))
         .join(inputs.cookie_ind.select("cookie_id", "individual_id"), "cookie_id")
         .drop("cookie_id")
