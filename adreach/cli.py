@@ -6,6 +6,7 @@
     python -m adreach <job> --input DIR --output PATH [--format parquet|csv]
 
 ``household_features`` writes typed Parquet, replacing the previous run.
+Other jobs refuse an existing output folder unless ``--replace`` is given.
 ``feature_detail`` prints the number of resolved activity rows and writes one
 pipe-separated file with a header, replacing earlier output.
 ``missing_key_count`` writes its report and exits with status 2 when a join
@@ -52,6 +53,8 @@ def _parse(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("--output", required=True, help="output folder (replaced)")
     p.add_argument("--format", choices=("parquet", "csv"), default=None)
     p.add_argument("--single-file", action="store_true", help="write one part file")
+    p.add_argument("--replace", action="store_true",
+                   help="replace an existing output folder (household_features and feature_detail always do)")
     p.add_argument("--start", type=dt.date.fromisoformat, default=Campaign.start)
     p.add_argument("--end", type=dt.date.fromisoformat, default=Campaign.end)
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=Campaign.as_of)
@@ -75,12 +78,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job.endswith("_stream") and args.checkpoint:
         return _run_stream(spark, args, campaign)
 
+    mode = "overwrite" if args.replace else "errorifexists"
+
     def inputs():
         return load_csv_inputs(spark, args.input) if args.input_format == "csv" else load_inputs(spark, args.input)
 
     if args.job == "missing_key_count":
         check = validate_join_keys(inputs())
-        check.report.write.mode("overwrite").parquet(args.output)
+        check.report.write.mode(mode).parquet(args.output)
         for table, key, count in check.failures:
             print(f"validation failed: {table}.{key} has {count} missing values", file=sys.stderr)
         return 0 if check.passed else 2
@@ -111,7 +116,7 @@ def main(argv: list[str] | None = None) -> int:
         csv_sink(df, args.output, sep="|", single_file=args.single_file)
     else:
         out = df.repartition(1) if args.single_file else df
-        out.write.mode("overwrite").parquet(args.output)
+        out.write.mode(mode).parquet(args.output)
     return 0
 
 

@@ -288,12 +288,13 @@ def write_validated(checked: DataFrame, path: str, clean_columns: list, quaranti
     """Write validated rows once, split into ``outcome=clean`` and ``outcome=quarantine``.
 
     One pass over the input writes both tables as partitions of one Parquet
-    dataset, so every input row lands in exactly one of them.  Returns the
+    dataset, so every input row lands in exactly one of them.  ``path`` must
+    not exist yet; nothing already there is replaced.  Returns the
     clean table (``clean_columns``) and the quarantine table
     (``quarantine_columns``), read back lazily.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
     spark = checked.sparkSession
     table = spark.read.parquet(path)
     return (table.where(F.col("outcome") == "clean").select(*clean_columns),

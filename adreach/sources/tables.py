@@ -76,13 +76,14 @@ def publish_bucketed_links(spark: SparkSession, base_dir: str, database: str, bu
     Later jobs that join per-person or per-cookie aggregates to the links then
     shuffle only the aggregate side, provided ``spark.sql.shuffle.partitions``
     equals ``buckets``: the bucketed table already sits hash-partitioned on
-    the key.  Publish once per delivery and reuse across jobs.  ``location``
+    the key.  Publish each delivery once, into a database of its own, and
+    reuse it across jobs; existing tables are never replaced.  ``location``
     places a new database's tables on a chosen (shared) file system path.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, key in LINK_BUCKET_KEYS.items():
-        (spark.read.parquet(table_path(base_dir, name)).write.mode("overwrite")
+        (spark.read.parquet(table_path(base_dir, name)).write
          .bucketBy(buckets, key).sortBy(key).saveAsTable(f"`{database}`.`{name}`"))
 
 
