@@ -155,3 +155,11 @@ def test_update_log_compaction_keeps_the_current_table(spark, data_dir, scratch)
     assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
     log.compact(spark, streams.EXPOSURE_STATE_SCHEMA)
     assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
+
+
+def test_update_log_before_any_batch_is_empty_with_its_schema(spark, scratch):
+    log = streams.UpdateLog(str(scratch / "never_written"), ("individual_id",))
+    empty = log.current(spark, streams.EXPOSURE_STATE_SCHEMA)
+    assert empty.count() == 0
+    assert empty.columns == ["individual_id", "rows_seen", "no_of_reaches", "last_reached_date"]
+    assert log.compact(spark, streams.EXPOSURE_STATE_SCHEMA) is None
