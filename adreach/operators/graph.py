@@ -1,18 +1,15 @@
-"""Connected components of the identity link graph.
-
-Nodes are cookies, people and households; cookie links join a cookie to a
-person and membership links join a household to a person.  Because every edge
-touches a person, two people are in one component exactly when a chain of
-shared cookies and shared households connects them.  Labels therefore live
-on people only, and cookies and households act as groups: never are pairs of
-group members formed.
-
-Components come from min-label propagation with pointer jumping: each round
-every group takes the smallest label of its members, every person takes the
-smallest label of its groups, and then the label of its label.  Labels only
-shrink and converge to the smallest person id of the component.  Each round is a few joins and aggregates; the label
-table is written to the shared checkpoint folder every round, which cuts
-the lineage and lets a lost executor resume from the last round's table.
+"""Connected components, and those of the identity link graph.
+
+``star_components`` finds components by alternating two star steps.  The
+large step hangs every neighbour above a node from the node's smallest
+neighbour, the small step does the same for the neighbours below it.  Both
+keep the components and the rounds needed grow with the square of the
+logarithm of the component size, not with the length of a chain.
+
+In the identity graph, cookie links join a cookie to a person and membership
+links join a household to a person, so two people are in one component
+exactly when a chain of shared cookies and households connects them.  Each
+group is a star around its smallest person: never are pairs of members formed.
 """
 
 from __future__ import annotations
@@ -20,58 +17,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.session import materialize
+from adreach.session import save
 
 
-def _group_min(links: DataFrame, group: str, labels: DataFrame) -> DataFrame:
-    """Each member's smallest label among the groups (households or cookies) it belongs to.
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """``(node, low)`` with a table of its own, so a hub's rows can be split in the join that follows."""
+    return save(edges.groupBy("node").agg(F.least("node", F.min("near")).alias("low")), "components")
 
-    One pass moves a label from any member of a group to every other
-    member: the group takes its members' minimum (a partial aggregate, so a
-    huge group never gathers in one task), and the members take the group's.
-    """
-    group_min = (links.join(labels, "individual_id")
-                 .groupBy(group).agg(F.min("label").alias("group_label")))
-    return (links.join(group_min, group)
-            .groupBy("individual_id").agg(F.min("group_label").alias("group_label")))
-
-
-def _step(labels: DataFrame, households: DataFrame, cookies: DataFrame) -> DataFrame:
-    """One propagation step through the groups, then one pointer jump; keeps ``old``."""
-    current = labels.select("individual_id", "label")
-    reached = (_group_min(households, "hhid", current)
-               .unionByName(_group_min(cookies, "cookie_id", current))
-               .groupBy("individual_id").agg(F.min("group_label").alias("group_label")))
-    spread = labels.join(reached, "individual_id", "left").select(
-        "individual_id", "old", F.least("label", F.coalesce("group_label", "label")).alias("label"))
-    parent = spread.select(F.col("individual_id").alias("label"), F.col("label").alias("grand"))
-    return spread.join(parent, "label", "left").select(
-        "individual_id", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-
-
-def person_components(hh_ind: DataFrame, cookie_ind: DataFrame, max_rounds: int = 100,
-                      steps_per_round: int = 1) -> DataFrame:
-    """``(individual_id, cluster_id)``: the smallest person id of each person's component.
-
-    Each round runs ``steps_per_round`` propagation steps and then cuts the
-    lineage; the plan grows with the steps of one round only.
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of ``edges (a, b)``: the smallest node of each component.
+
+    Rows with a NULL end and loops link nothing and are left out; repeated
+    edges count once.  A node without a link to another has no row.
     """
-    households = materialize(hh_ind.select("hhid", "individual_id").distinct())
-    cookies = materialize(cookie_ind.select("cookie_id", "individual_id").distinct())
+    stars = save(edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
+                 .distinct(), "components")
+    mark = None
+    while True:
+        seen = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))).first()
+        if seen == mark:
+            return stars.select("node", F.col("near").alias("component")).unionByName(
+                stars.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct())
+        mark = seen
+        both = stars.unionByName(stars.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        hung = (both.join(_smallest_neighbours(both), "node").where("near > node")
+                .select(F.col("near").alias("node"), F.col("low").alias("near")).distinct())
+        hung = save(hung, "components")
+        lows = _smallest_neighbours(hung)
+        moved = hung.join(lows, "node").where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))
+        stars = save(moved.unionByName(lows.select("node", F.col("low").alias("near"))).distinct(), "components")
+
+
+def _group_stars(links: DataFrame, group: str) -> DataFrame:
+    """Links from every member of a group (household or cookie) to the group's smallest member."""
+    centres = save(links.groupBy(group).agg(F.min("individual_id").alias("b")), "components")
+    return links.join(centres, group).select(F.col("individual_id").alias("a"), "b")
+
+
+def person_components(hh_ind: DataFrame, cookie_ind: DataFrame) -> DataFrame:
+    """``(individual_id, cluster_id)``: the smallest person id of each person's component."""
+    households, cookies = hh_ind.select("hhid", "individual_id"), cookie_ind.select("cookie_id", "individual_id")
     people = households.select("individual_id").unionByName(cookies.select("individual_id")).distinct()
-    labels = materialize(people.select("individual_id", F.col("individual_id").alias("label")))
-
-    for _ in range(max_rounds):
-        step = labels.withColumn("old", F.col("label"))
-        for _ in range(steps_per_round):
-            step = _step(step, households, cookies)
-        jumped = materialize(step)
-        labels = jumped.select("individual_id", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("individual_id", F.col("label").alias("cluster_id"))
+    found = star_components(_group_stars(households, "hhid").unionByName(_group_stars(cookies, "cookie_id")))
+    return save(people.join(found, people.individual_id == found.node, "left")
+                .select("individual_id", F.coalesce("component", "individual_id").alias("cluster_id")), "components")
 
 
 def identity_clusters(hh_ind: DataFrame, cookie_ind: DataFrame) -> DataFrame:

@@ -34,21 +34,19 @@ def build_session(app_name: str = "adreach", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
     On a cluster this must be a shared file system, since executors may be
     lost and lineage is cut by writing there.  Only a local-mode session
-    without the setting gets a fresh temporary folder.
+    with neither gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="adreach-")
-        sc.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adreach-"))
+        return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
 
 
@@ -77,3 +75,14 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def save(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return the table.
+
+    Cuts lineage like ``materialize``, in compressed columns: later readers
+    scan only what they select, and a lost executor's share is read again.
+    """
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -40,9 +40,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="adreach-tests-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adreach-tests-"))
     yield session
     session.stop()
 

@@ -61,3 +61,17 @@ def test_long_chain_converges(spark):
     hh_df = spark.createDataFrame(hh, "hhid bigint, individual_id bigint")
     ck_df = spark.createDataFrame(ck, "cookie_id string, individual_id bigint")
     _check(spark, hh_df, ck_df)
+
+
+def test_chain_with_its_smallest_person_at_one_end_needs_few_rounds(spark, monkeypatch):
+    # Made-up edges: a chain of 300 people numbered 1, 300, 299, ..., 2.
+    from adreach.operators import graph
+
+    writes = []
+    save = graph.save
+    monkeypatch.setattr(graph, "save", lambda df, label: writes.append(label) or save(df, label))
+    chain = [1, *range(300, 1, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a bigint, b bigint")
+    got = {r.node: r.component for r in graph.star_components(edges).collect()}
+    assert got == dict.fromkeys(range(1, 301), 1)
+    assert (len(writes) - 1) / 4 <= 12
