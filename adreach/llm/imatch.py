@@ -67,17 +67,23 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], columns:
     that are already dealt out by one of them are not moved.
     """
     digits = lambda number, n: F.right(F.lpad(F.lower(F.hex(number)), 16, "0"), F.lit(n))
-    held = texts.select(*keys, F.explode_outer(F.array(*(
-        F.struct(F.lit(i).alias("which"), terms(F.col(c)).alias("terms")) for i, c in enumerate(columns)))).alias("x"))
     end = F.array(F.lit(None).cast("bigint"))  # one row without a term, so that every text stays
-    spread = held.select(*keys, "x.which", F.xxhash64("x.terms").alias("whole"), F.explode_outer(F.concat("x.terms", end)).alias("term"))
+    found = lambda i, c: let(terms(F.col(c)), lambda t: F.struct(
+        F.lit(i).alias("which"), F.xxhash64(t).alias("whole"), F.concat(t, end).alias("terms")))
+    held = texts.select(*keys, F.explode_outer(F.array(*(found(i, c) for i, c in enumerate(columns)))).alias("x"))
+    spread = (held.select(*keys, "x.which", "x.whole", "x.terms")  # the terms end here: no row carries the whole list
+              .select(*keys, "which", "whole", F.explode_outer("terms").alias("term")))
     marked = spread.join(F.broadcast(lexicon), F.col("term") == F.col("known"), "left").where("known is not null or term is null")
     hashed = marked.groupBy(*keys, "which", "subset").agg(F.max("whole").alias("whole"), F.sort_array(F.collect_list("known")).alias("own"))
-    part = F.when(F.col("subset").isNotNull(), F.concat(digits(F.col("subset"), 2), digits(F.xxhash64("own"), 4)))
-    listed = F.array_join(F.sort_array(F.collect_list(part)), " ")
-    joined = hashed.groupBy(*keys, "which").agg(listed.alias("listed"), F.max("whole").alias("whole"))
-    value = F.when(F.col("listed") != "", F.col("listed")).otherwise(F.concat(F.lit("="), digits(F.col("whole"), 16)))
-    return joined.groupBy(*keys).agg(*(F.max(F.when(F.col("which") == i, value)).alias(c) for i, c in enumerate(columns)))
+    part = F.when(F.col("subset").isNotNull(), F.struct("which", F.concat(digits(F.col("subset"), 2), digits(F.xxhash64("own"), 4)).alias("part")))
+    joined = hashed.groupBy(*keys).agg(F.sort_array(F.collect_list(part)).alias("parts"), *(
+        F.max(F.when(F.col("which") == i, F.col("whole"))).alias(f"whole_{i}") for i in range(len(columns))))
+
+    def listed(i: int) -> Column:
+        own = F.array_join(F.transform(F.filter("parts", lambda p: p.which == i), lambda p: p.part), " ")
+        return let(own, lambda x: F.when(x != "", x).otherwise(F.concat(F.lit("="), digits(F.col(f"whole_{i}"), 16))))
+
+    return joined.select(*keys, *(listed(i).alias(c) for i, c in enumerate(columns)))
 
 
 def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
