@@ -26,7 +26,7 @@ from adreach.session import save
 
 BLOCK_WORDS = 1024
 LEAST_BLOCKS = 1000
-BUCKET_ROWS = 4096
+BUCKET_ROWS = 1024
 SLOT_BUCKET = 1 << 14
 
 

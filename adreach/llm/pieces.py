@@ -28,7 +28,6 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -200,11 +199,15 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text = [p.replace(SPACE, " ").encode() if s == s else b"" for p, s in zip(model.pieces, model.scores)]
         text[model.first_byte:model.first_byte + 256] = [bytes([b]) for b in range(256)]
+        size = np.array([len(t) for t in text])
+        start, letters = np.cumsum(size) - size, np.frombuffer(b"".join(text), np.uint8)
+
+        def joined(ids: np.ndarray) -> bytes:
+            n = size[ids]
+            return letters[np.arange(n.sum()) + np.repeat(start[ids] - (np.cumsum(n) - n), n)].tobytes()
+
         for batch in batches:
-            flat = batch.flatten().to_pylist()
-            ends = np.cumsum([0, *pc.list_value_length(batch).fill_null(0).to_pylist()])
-            parts = [b"".join(map(text.__getitem__, flat[a:b])) for a, b in zip(ends, ends[1:])]
-            yield pa.array([None if gone else p.removeprefix(b" ").decode("utf-8", "replace")
-                            for p, gone in zip(parts, batch.is_null().to_pylist())], pa.string())
+            yield pa.array([None if ids is None else joined(ids).removeprefix(b" ").decode("utf-8", "replace")
+                            for ids in (x.values.to_numpy() if x.is_valid else None for x in batch)], pa.string())
 
     return decode.asNondeterministic()(ids)
