@@ -134,7 +134,8 @@ def _run_stream(spark, args: argparse.Namespace, campaign: Campaign) -> int:
     """Run one stream job over the landing folder ``--input`` with a lasting checkpoint."""
     run = streams.StreamRun(args.output, args.checkpoint, available_now=not args.continuous)
     links = read_table(spark, args.links or args.input, "cookie_ind")
-    stream = streams.read_activity_stream(spark, args.input)
+    activity = args.input if args.links else f"{args.input.rstrip('/')}/activity*"  # the links lie beside it
+    stream = streams.read_activity_stream(spark, activity)
     query = STREAMS[args.job](stream, links, campaign, run)
     if args.continuous:
         query.awaitTermination()

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 # Accepted date text: ISO calendar date, optionally followed by a space and a
 # wall-clock time, which is ignored.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Accepted money text: optional minus sign, digits, optional fraction.
-AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Amounts are exact decimals with cents.
 AMOUNT_TYPE = "decimal(18,2)"
@@ -45,7 +45,8 @@ def parse_flag(c: Column | str) -> Column:
     ``1``, ``1.0`` and ``1.9`` give 1, ``2`` gives 2; ``x``, ``true``, empty
     text and NULL give NULL.
     """
-    return F.trim(_col(c)).try_cast("decimal(38,6)").try_cast("int")
+    whole = F.regexp_replace(F.trim(_col(c)), r"(?<=[0-9])\.[0-9]*\z", "")
+    return whole.try_cast("decimal(38,6)").try_cast("int")
 
 
 def parse_amount(c: Column | str) -> Column:

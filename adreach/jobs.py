@@ -405,8 +405,6 @@ def sql_over_dataframe(spark: SparkSession, base_dir: str, statement: str = FLAG
 # For a long-running deployment call the ``adreach.streaming`` functions with
 # ``StreamRun(output_dir, checkpoint_dir, available_now=False)``.
 
-ACTIVITY_FILES = "activity*.parquet"
-
 
 def _fresh_run(spark: SparkSession, name: str) -> streams.StreamRun:
     root = work_path(spark, name)
@@ -414,7 +412,8 @@ def _fresh_run(spark: SparkSession, name: str) -> streams.StreamRun:
 
 
 def _activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streams.read_activity_stream(spark, base_dir, ACTIVITY_FILES)
+    """The activity table, a file or a folder of part files; only a pattern lets a stream start from a single file."""
+    return streams.read_activity_stream(spark, f"{base_dir.rstrip('/')}/activity[.]parquet")
 
 
 def exposure_stream(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:

@@ -23,7 +23,7 @@ Plan of ``household_features`` (each fact table is scanned once):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreach.functions.parse import days_between, in_range, round_money
@@ -214,23 +214,28 @@ def _detail_rows(members: DataFrame, purchases: DataFrame) -> DataFrame:
     return keep_unmatched_left_join(members, bought, "individual_id")
 
 
+def _counted() -> Column:
+    """The household's number of transactions, 0 where nobody bought anything."""
+    return F.coalesce("no_of_transactions", F.lit(0)).cast("bigint").alias("no_of_transactions")
+
+
 def attach_household_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
     """Detail rows with their household's spend features attached, not yet zero-filled.
 
     Columns: household attributes, ``individual_id``, ``transaction_amount``
-    as given, then the three household spend features (NULL for households
-    without purchases).
+    as given, then the number of transactions and the two household spend
+    features (0 and NULL for households without purchases).
     """
     attrs = demographic_columns(inputs.demographics)
     detail = _detail_rows(_detail_members(inputs, campaign, with_individual=False), inputs.purchases)
-    return detail.select(*attrs, "individual_id", "transaction_amount", *FEATURE_COLUMNS[:3])
+    return detail.select(*attrs, "individual_id", "transaction_amount", _counted(), *FEATURE_COLUMNS[1:3])
 
 
 def attach_individual_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
     """Detail rows with household and individual features attached, before zero-filling."""
     attrs = demographic_columns(inputs.demographics)
     detail = _detail_rows(_detail_members(inputs, campaign, with_individual=True), inputs.purchases)
-    return detail.select("individual_id", *attrs, "transaction_amount", *FEATURE_COLUMNS)
+    return detail.select("individual_id", *attrs, "transaction_amount", _counted(), *FEATURE_COLUMNS[1:])
 
 
 def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
@@ -358,7 +363,7 @@ hf AS (
 )
 SELECT detail.hhid, detail.state, detail.age_band, detail.income_band, detail.hh_size, detail.homeowner,
        detail.individual_id, detail.raw_amount AS transaction_amount,
-       CAST(hf.n AS BIGINT) AS no_of_transactions,
+       CAST(coalesce(hf.n, 0) AS BIGINT) AS no_of_transactions,
        CAST(hf.sb AS DOUBLE) AS transaction_amt_before_campaign,
        CAST(hf.sd AS DOUBLE) AS transaction_amt_during_campaign
 FROM detail LEFT JOIN hf ON detail.hhid = hf.hhid

@@ -26,6 +26,7 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -65,6 +66,7 @@ def csv_sink(df: DataFrame, path: str, sep: str = "|", single_file: bool = False
         out.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

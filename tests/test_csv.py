@@ -17,7 +17,7 @@ def test_scan_binds_by_header_and_keeps_text(spark, scratch):
     rows = sorted(tuple(r) for r in df.select("individual_id", "date", "transaction_amount").collect())
     assert rows[0] == ("7", "2021-09-06", " 12.50 ")
     assert rows[1] == ("8", None, None)
-    assert rows[2][0] == "9" and rows[2][2] == "1,000.00"
+    assert rows[2] == ("9", 'a"b', "1,000.00")
 
 
 def test_sink_writes_money_text_and_replaces_old_output(spark, scratch):

@@ -84,3 +84,9 @@ def test_drop_unnamed_columns_keeps_real_underscore_names(spark):
     out = drop_unnamed_columns(df)
     assert out.columns == ["_country", "hhid"]
     assert out.count() == 1
+
+
+def test_text_that_only_looks_whole_is_not_rounded_up_or_cut(spark):
+    row = spark.range(1).select(parse_flag(F.lit("1.9999999")).alias("flag"), parse_date(F.lit("2021-09-06\n")).alias("date"),
+                                parse_amount(F.lit("5.00\n")).alias("amount")).first()
+    assert tuple(row) == (1, None, None)

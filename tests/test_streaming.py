@@ -163,3 +163,11 @@ def test_update_log_before_any_batch_is_empty_with_its_schema(spark, scratch):
     assert empty.count() == 0
     assert empty.columns == ["individual_id", "rows_seen", "no_of_reaches", "last_reached_date"]
     assert log.compact(spark, streams.EXPOSURE_STATE_SCHEMA) is None
+
+
+def test_stream_jobs_read_a_folder_of_part_files(spark, data_dir, scratch):
+    from adreach import jobs
+
+    spark.read.parquet(str(data_dir / "sf0.001" / "activity.parquet")).repartition(3).write.parquet(str(scratch / "activity.parquet"))
+    whole = jobs.activity_dedup_stream(spark, str(data_dir / "sf0.001")).count()
+    assert jobs.activity_dedup_stream(spark, str(scratch)).count() == whole > 0
