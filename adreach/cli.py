@@ -6,14 +6,17 @@
     python -m adreach <job> --input DIR --output PATH [--format parquet|csv]
 
 ``household_features`` writes typed Parquet, replacing the previous run.
+``household_table`` (one row per household) and ``feature_detail`` (one file of
+detail rows) write pipe-separated text with a header, replacing the earlier
+export, and print the number of activity rows resolved to people.
 Other jobs refuse an existing output folder unless ``--replace`` is given.
-``feature_detail`` prints the number of resolved activity rows and writes one
-pipe-separated file with a header, replacing earlier output.
+``--format`` chooses Parquet or pipe-separated text for any job.
 ``missing_key_count`` writes its report and exits with status 2 when a join
 key is missing.  ``activity_quarantine`` and ``purchases_quarantine`` write
 the typed clean rows and the quarantined rows with their reason in one pass,
 as ``outcome=clean`` and ``outcome=quarantine`` under the output folder.
-``--input-format csv`` reads ``<table>.csv`` exports bound by header.
+``--input-format csv`` reads ``<table>.csv`` exports bound by header, in every
+batch job.
 ``sql_over_dataframe --sql "SELECT ... FROM {df_name}" --table purchases``
 runs a statement over one input table.
 Stream jobs given ``--checkpoint`` read ``--input`` as a landing folder of
@@ -29,14 +32,16 @@ import datetime as dt
 import inspect
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from adreach import jobs
 from adreach.operators.identity import resolved_activity_count
-from adreach.operators.quality import split_activity, split_purchases, validate_join_keys
+from adreach.operators.quality import KeyCheck, split_activity, split_purchases, validate_join_keys
 from adreach.plans import household
 from adreach.session import build_session
 from adreach.settings import Campaign
-from adreach.sources.csv import csv_sink, load_csv_inputs
-from adreach.sources.tables import load_inputs, read_table
+from adreach.sources.csv import csv_sink
+from adreach.sources.tables import INPUT_FORMAT_CONF, Inputs, load_inputs, read_table
 from adreach.streaming import activity as streams
 
 
@@ -50,16 +55,17 @@ def _parse(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("job", choices=_job_names())
     p.add_argument("--input", required=True, help="folder holding <table>.parquet (or <table>.csv) inputs")
     p.add_argument("--input-format", choices=("parquet", "csv"), default="parquet")
-    p.add_argument("--output", required=True, help="output folder (replaced)")
+    p.add_argument("--output", required=True, help="output folder")
     p.add_argument("--format", choices=("parquet", "csv"), default=None)
     p.add_argument("--single-file", action="store_true", help="write one part file")
     p.add_argument("--replace", action="store_true",
-                   help="replace an existing output folder (household_features and feature_detail always do)")
+                   help="replace an existing output folder (the three feature tables always do)")
     p.add_argument("--start", type=dt.date.fromisoformat, default=Campaign.start)
     p.add_argument("--end", type=dt.date.fromisoformat, default=Campaign.end)
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=Campaign.as_of)
     p.add_argument("--sql", default=None, help="statement for sql_over_dataframe; the table is {df_name}")
     p.add_argument("--table", default="activity", help="input table bound as {df_name} (sql_over_dataframe)")
+    p.add_argument("--columns", nargs="+", metavar="TABLE.COLUMN", help="columns that missing_value_count checks (default: all)")
     p.add_argument("--checkpoint", default=None,
                    help="stream jobs: checkpoint folder; reusing it resumes where the last run stopped")
     p.add_argument("--links", default=None, help="stream jobs: folder holding cookie_ind.parquet (default: --input)")
@@ -68,41 +74,61 @@ def _parse(argv: list[str] | None) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def _write(df: DataFrame, args: argparse.Namespace, fmt: str = "parquet", replaces: bool = False) -> None:
+    """Write a result in the asked format; only ``--replace`` and outputs defined to replace do so."""
+    mode = "overwrite" if args.replace or replaces else "errorifexists"
+    if (args.format or fmt) == "csv":
+        csv_sink(df, args.output, sep="|", single_file=args.single_file, mode=mode)
+    else:
+        (df.repartition(1) if args.single_file else df).write.mode(mode).parquet(args.output)
+
+
+def _report_keys(inputs: Inputs) -> KeyCheck:
+    check = validate_join_keys(inputs)
+    for table, key, count in check.failures:
+        print(f"validation failed: {table}.{key} has {count} missing values", file=sys.stderr)
+    return check
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parse(argv)
     spark = build_session(f"adreach-{args.job}", args.master)
+    before = spark.conf.get(INPUT_FORMAT_CONF, "parquet")
+    spark.conf.set(INPUT_FORMAT_CONF, args.input_format)
+    try:
+        return _run(spark, args)
+    finally:
+        spark.conf.set(INPUT_FORMAT_CONF, before)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     campaign = Campaign(args.start, args.end, args.as_of)
     job = getattr(jobs, args.job)
     kwargs = {"campaign": campaign} if "campaign" in inspect.signature(job).parameters else {}
 
-    if args.job.endswith("_stream") and args.checkpoint:
-        return _run_stream(spark, args, campaign)
-
-    mode = "overwrite" if args.replace else "errorifexists"
-
-    def inputs():
-        return load_csv_inputs(spark, args.input) if args.input_format == "csv" else load_inputs(spark, args.input)
+    if args.job.endswith("_stream"):
+        if args.input_format == "csv":
+            raise SystemExit("stream jobs read Parquet files")
+        if args.checkpoint:
+            return _run_stream(spark, args, campaign)
 
     if args.job == "missing_key_count":
-        check = validate_join_keys(inputs())
-        check.report.write.mode(mode).parquet(args.output)
-        for table, key, count in check.failures:
-            print(f"validation failed: {table}.{key} has {count} missing values", file=sys.stderr)
+        check = _report_keys(load_inputs(spark, args.input))
+        _write(check.report, args)
         return 0 if check.passed else 2
 
-    if args.job == "feature_detail":
-        tables = inputs()
+    if args.job in ("feature_detail", "household_table"):
+        tables = load_inputs(spark, args.input)
+        if args.job == "household_table":
+            _report_keys(tables)
         resolved = resolved_activity_count(tables.activity, tables.cookie_ind).first().resolved_rows
-        print(f"The number of rows is {resolved}")
-        csv_sink(household.feature_detail(tables, campaign), args.output, sep="|", single_file=True)
-        return 0
-
-    if args.job == "household_features":
-        household.household_features(inputs(), campaign).write.mode("overwrite").parquet(args.output)
+        print(f"activity rows resolved to people: {resolved}")
+        args.single_file = args.single_file or args.job == "feature_detail"
+        _write(getattr(household, args.job)(tables, campaign), args, "csv", replaces=True)
         return 0
 
     if args.job in ("activity_quarantine", "purchases_quarantine"):
-        tables = inputs()
+        tables = load_inputs(spark, args.input)
         split = split_activity if args.job == "activity_quarantine" else split_purchases
         source = tables.activity if args.job == "activity_quarantine" else tables.purchases
         clean, quarantined = split(source, args.output)
@@ -111,12 +137,11 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job == "sql_over_dataframe" and args.sql:
         kwargs = {"statement": args.sql, "args": {}, "table": args.table}
-    df = job(spark, args.input, **kwargs)
-    if (args.format or "parquet") == "csv":
-        csv_sink(df, args.output, sep="|", single_file=args.single_file)
-    else:
-        out = df.repartition(1) if args.single_file else df
-        out.write.mode(mode).parquet(args.output)
+    if args.job == "missing_value_count" and args.columns:
+        kwargs = {"columns": {}}
+        for table, column in (name.split(".", 1) for name in args.columns):
+            kwargs["columns"].setdefault(table, []).append(column)
+    _write(job(spark, args.input, **kwargs), args, replaces=args.job == "household_features")
     return 0
 
 

@@ -21,8 +21,9 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Accepted money text: optional minus sign, digits, optional fraction.
 AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Amounts are exact decimals with cents.
+# Amounts are exact decimals with cents; sums keep smaller fractions until the end.
 AMOUNT_TYPE = "decimal(18,2)"
+UNROUNDED_TYPE = "decimal(26,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -59,6 +60,11 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(text.rlike(AMOUNT_TEXT), text.try_cast(AMOUNT_TYPE))
 
 
+def parse_unrounded_amount(c: Column | str) -> Column:
+    """Money text as in ``parse_amount``, with fractions of a cent kept for exact sums."""
+    return F.when(parse_amount(c).isNotNull(), F.trim(_col(c)).try_cast(UNROUNDED_TYPE))
+
+
 def is_missing_key(c: Column | str) -> Column:
     """True when a key is NULL or its trimmed text is ``NaN`` in any case.
 

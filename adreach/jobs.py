@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adreach.operators import exposure, graph, identity, purchases, quality, sketches, typed
 from adreach.operators.sql import FLAG_TEXT_PROFILE_SQL, sql_over_dataframe as run_sql
-from adreach.plans import household, models, reports
+from adreach.plans import audits, household, models, reports
 from adreach.session import work_path
 from adreach.settings import DEFAULT_CAMPAIGN, Campaign, DetailWindows
 from adreach.streaming import activity as streams
-from adreach.sources.tables import load_inputs, read_table
+from adreach.sources.tables import INPUT_TABLES, load_inputs, read_table
 
 
 # --- typing and tidying -------------------------------------------------------
@@ -167,6 +167,11 @@ def feature_detail(spark: SparkSession, base_dir: str, campaign: Campaign = DEFA
     return household.feature_detail(load_inputs(spark, base_dir), campaign)
 
 
+def household_table(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """One row per household: the attributes of its latest delivery, and its features."""
+    return household.household_table(load_inputs(spark, base_dir), campaign)
+
+
 def attach_household_features(spark: SparkSession, base_dir: str,
                               campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """Detail rows with their household's spend features attached, not yet zero-filled."""
@@ -204,6 +209,12 @@ def missing_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.missing_key_count(load_inputs(spark, base_dir))
 
 
+def missing_value_count(spark: SparkSession, base_dir: str, columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """Rows without a value in the named columns of the input tables (default: every column)."""
+    names = columns or dict.fromkeys(INPUT_TABLES)
+    return quality.missing_value_count({name: read_table(spark, base_dir, name) for name in names}, columns)
+
+
 def repeated_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per input table: rows, distinct rows (NULL equals NULL) and exact repeats."""
     return quality.repeated_rows_report(load_inputs(spark, base_dir))
@@ -276,6 +287,22 @@ def campaign_daily_reach(spark: SparkSession, base_dir: str, campaign: Campaign
     return reports.campaign_daily_reach(load_inputs(spark, base_dir), campaign)
 
 
+def exposure_overlap_by_state(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Reached households per state, and how many of their members were reached."""
+    return reports.exposure_overlap_by_state(load_inputs(spark, base_dir), campaign)
+
+
+def campaign_holdout_lift(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Campaign results of targeted against randomly held-out households."""
+    holdout = read_table(spark, base_dir, "campaign_holdout")
+    return reports.campaign_holdout_lift(load_inputs(spark, base_dir), holdout, campaign)
+
+
+def campaign_spend_reconciliation(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Campaign spend from the raw purchases to the household features: what joins lose and count again."""
+    return audits.campaign_spend_reconciliation(load_inputs(spark, base_dir), campaign)
+
+
 def exposure_frequency_distribution(spark: SparkSession, base_dir: str,
                                     campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """Histogram: how many households had each campaign exposure count (0 included)."""
@@ -417,44 +444,44 @@ def _activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exposure_stream(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
-    """The current keyed table kept by an update stream."""
+    """Per individual: rows seen, campaign exposures and latest reach, kept current by a stream."""
     run = _fresh_run(spark, "exposure_stream")
     streams.exposure_stream(_activity_stream(spark, base_dir), read_table(spark, base_dir, "cookie_ind"),
                             campaign, run)
-    return streams.current_table(spark, run, ("individual_id",), streams.EXPOSURE_STATE_SCHEMA)
+    return streams.exposure_state(run.output_dir).current(spark, streams.EXPOSURE_STATE_SCHEMA)
 
 
 def first_exposure_stream(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
-    """The current keyed table kept by an update stream."""
+    """Per individual: first campaign exposure and exposure rows, kept current by a stream."""
     run = _fresh_run(spark, "first_exposure_stream")
     streams.first_exposure_stream(_activity_stream(spark, base_dir), read_table(spark, base_dir, "cookie_ind"),
                                   campaign, run)
-    return streams.current_table(spark, run, ("individual_id",), streams.FIRST_EXPOSURE_SCHEMA)
+    return streams.first_exposures(run.output_dir).current(spark, streams.FIRST_EXPOSURE_SCHEMA)
 
 
 def frequency_cap_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current keyed table kept by an update stream."""
+    """Cookies exposed too often in one day, raised by a stream."""
     run = _fresh_run(spark, "frequency_cap_alerts_stream")
     streams.frequency_cap_alerts_stream(_activity_stream(spark, base_dir), run)
-    return streams.current_table(spark, run, ("cookie_id", "date"), streams.FREQUENCY_CAP_SCHEMA)
+    return streams.UpdateLog(run.output_dir, ("cookie_id", "date")).current(spark, streams.FREQUENCY_CAP_SCHEMA)
 
 
 def arrival_volume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current keyed table kept by an update stream."""
+    """Rows landed per hour with unusable and late rows, counted by a stream."""
     run = _fresh_run(spark, "arrival_volume_stream")
     streams.arrival_volume_stream(_activity_stream(spark, base_dir), run)
-    return streams.current_table(spark, run, ("hour",), streams.ARRIVAL_VOLUME_SCHEMA)
+    return streams.arrival_volumes(run.output_dir).current(spark, streams.ARRIVAL_VOLUME_SCHEMA)
 
 
 def daily_reach_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily reach by event date over activity streamed in, counting rows that land within three days."""
     run = _fresh_run(spark, "daily_reach_stream")
     streams.daily_reach_stream(_activity_stream(spark, base_dir), run)
-    return streams.current_daily_reach(spark, run)
+    return streams.daily_reach(spark, run.output_dir)
 
 
 def activity_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct activity row once, written by a streaming deduplication."""
     run = _fresh_run(spark, "activity_dedup_stream")
     streams.activity_dedup_stream(_activity_stream(spark, base_dir), run)
-    return spark.read.schema(streams.INPUT_SCHEMAS["activity"]).parquet(run.output_dir)
+    return streams.distinct_activity(spark, run.output_dir)

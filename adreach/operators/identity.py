@@ -18,6 +18,7 @@ from adreach.operators.typed import (
     typed_activity,
     typed_purchases,
 )
+from adreach.session import save
 
 
 def keep_unmatched_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -34,7 +35,8 @@ def keep_unmatched_left_join(left: DataFrame, right: DataFrame, key: str) -> Dat
     right_keyed = right.where(F.col(key).isNotNull())
     matched = salted_join(right_keyed, left, key, hot_keys(right_keyed, key))
     right_keys = right_keyed.select(key).distinct()
-    unmatched = left.join(right_keys, key, "left_anti").select(
+    alone = left.where(F.col(key).isNull())  # kept out of the join, where NULLs would meet in one task
+    unmatched = left.where(F.col(key).isNotNull()).join(right_keys, key, "left_anti").unionByName(alone).select(
         *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     )
     cols = [key] + [c for c in left.columns if c != key] + right_cols
@@ -58,8 +60,9 @@ def member_purchases(demographics: DataFrame, hh_ind: DataFrame, purchases: Data
 
     Members without purchases (or without a member at all) keep one row with
     NULL date and amount.  Purchases of NULL or unknown buyers drop out.
+    The member rows are stored once, since the join reads them several times.
     """
-    members = household_members(demographics, hh_ind)
+    members = save(household_members(demographics, hh_ind), "members")
     bought = typed_purchases(purchases).where(F.col("individual_id").isNotNull())
     joined = keep_unmatched_left_join(members, bought, "individual_id")
     return joined.select(*members.columns, "date", "transaction_amount")

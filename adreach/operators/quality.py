@@ -26,8 +26,8 @@ from adreach.functions.parse import (
     utc_midnight_after,
 )
 from adreach.operators.identity import activity_rows_per_cookie
-from adreach.operators.typed import TYPED_INPUTS_CTE_SQL, typed_activity, typed_purchases
-from adreach.sources.tables import Inputs
+from adreach.operators.typed import TYPED_INPUTS_CTE_SQL, summable_purchases, typed_activity
+from adreach.sources.tables import INPUT_SCHEMAS, INPUT_TABLES, Inputs
 
 # The join keys the feature job relies on: (table, key column).
 JOIN_KEYS = (
@@ -61,6 +61,23 @@ def missing_key_count(inputs: Inputs) -> DataFrame:
     return _union_all(frames)
 
 
+def missing_value_count(tables: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """Rows without a value, for any columns of any tables (default: all), next to the table's row count.
+
+    A value is missing as in ``missing_key_count``.  Each table is read once; an
+    unknown column fails the run.
+    """
+    frames = []
+    for table, names in (columns or {name: df.columns for name, df in tables.items()}).items():
+        counts = tables[table].agg(F.count(F.lit(1)).alias("total"), F.array(*(
+            F.count_if(is_missing_key(F.col(f"`{c}`"))) for c in names)).alias("missing"))
+        frames.append(counts.select(F.posexplode("missing").alias("at", "missing_count"), "total").select(
+            F.lit(table.lower()).alias("table_name"),
+            F.get(F.array(*(F.lit(c.lower()) for c in names)), F.col("at")).alias("column_name"),
+            "missing_count", F.col("total").alias("total_rows")))
+    return _union_all(frames)
+
+
 @dataclass(frozen=True)
 class KeyCheck:
     """Outcome of the missing-key validation: the report and whether it passed."""
@@ -76,8 +93,9 @@ def validate_join_keys(inputs: Inputs) -> KeyCheck:
     The report is small (one row per key) and is always returned, also when
     validation fails, so callers can publish it before stopping.
     """
-    report = missing_key_count(inputs)
-    rows = report.collect()
+    counted = missing_key_count(inputs)
+    rows = counted.collect()
+    report = counted.sparkSession.createDataFrame(rows, counted.schema)
     failures = tuple((r.table_name, r.key_column, r.missing_count) for r in rows if r.missing_count > 0)
     return KeyCheck(report=report, passed=not failures, failures=failures)
 
@@ -183,7 +201,7 @@ def orphan_purchases(purchases: DataFrame, hh_ind: DataFrame) -> DataFrame:
     Purchases are first reduced to one row per buyer, then anti-joined with
     the distinct linked people, so a heavy buyer never skews the join.
     """
-    per_buyer = typed_purchases(purchases).groupBy("individual_id").agg(
+    per_buyer = summable_purchases(purchases).groupBy("individual_id").agg(
         F.count(F.lit(1)).alias("purchase_rows"), F.sum("transaction_amount").alias("spend"))
     linked = hh_ind.select("individual_id").distinct()
     return per_buyer.join(linked, "individual_id", "left_anti").select(
@@ -318,6 +336,11 @@ def split_purchases(purchases: DataFrame, path: str) -> tuple[DataFrame, DataFra
 
 
 # Independent SQL statements (DuckDB dialect) of the quality queries.
+MISSING_VALUE_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS total_rows, "
+    f"CAST(count(CASE WHEN {column} IS NULL OR lower(trim(CAST({column} AS VARCHAR))) = 'nan' THEN 1 END) AS BIGINT) AS missing_count FROM {table}"
+    for table in INPUT_TABLES for column in (c.split(" ")[0] for c in INPUT_SCHEMAS[table].split(", ")))
+
 MISSING_KEY_COUNT_SQL = """
 SELECT 'demographics' AS table_name, 'hhid' AS key_column,
        CAST(count_if(hhid IS NULL OR lower(trim(CAST(hhid AS VARCHAR))) = 'nan') AS BIGINT) AS missing_count,
@@ -418,7 +441,7 @@ FROM l LEFT JOIN p ON l.individual_id = p.individual_id
 
 ORPHAN_PURCHASES_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """
 SELECT individual_id, CAST(count(*) AS BIGINT) AS purchase_rows,
-       CAST(round(sum(transaction_amount), 2) AS DOUBLE) AS spend
+       CAST(round(sum(unrounded_amount), 2) AS DOUBLE) AS spend
 FROM typed_purchases
 WHERE individual_id IS NULL OR individual_id NOT IN (SELECT individual_id FROM hh_ind)
 GROUP BY individual_id

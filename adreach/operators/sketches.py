@@ -1,19 +1,14 @@
 """Approximate answers in bounded memory, and repeatable sampling.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's Greenwald-Khanna summary (``percentile_approx``).  Heavy hitters use
-mergeable Misra-Gries summaries: each partition keeps at most ``capacity``
-counters (a pandas batch function over Arrow batches), and the summaries are
-merged by a small shuffle.  A summary never over-counts and under-counts by at
-most (rows it saw) / (capacity + 1), so the merged estimate of any cookie is
-within N / (capacity + 1) of its exact count.
+Spark's Greenwald-Khanna summary (``percentile_approx``).  Heavy hitters
+use ``approx_top_k``.  All three are partial aggregates of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,54 +57,20 @@ def approx_reached_households_by_state(inputs: Inputs, campaign: Campaign, rsd:
     )
 
 
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Shrink a counter table to at most ``capacity`` entries, Misra-Gries style."""
-    if len(counts) <= capacity:
-        return counts
-    series = pd.Series(counts)
-    cut = series.nlargest(capacity + 1).iloc[-1]
-    kept = series[series > cut] - cut
-    return kept.to_dict()
-
-
-def heavy_hitter_summaries(keys: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per partition, a Misra-Gries summary of ``column``: at most ``capacity`` rows.
-
-    Memory per task is bounded by the batch size plus twice ``capacity``.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for key, n in batch[column].value_counts(dropna=True).items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > 2 * capacity:
-                counts = _misra_gries(counts, capacity)
-        counts = _misra_gries(counts, capacity)
-        yield pd.DataFrame({column: list(counts.keys()), "n": list(counts.values())},
-                           columns=[column, "n"]).astype({"n": "int64"})
-
-    schema = f"{column} string, n long"
-    return keys.select(column).where(F.col(column).isNotNull()).mapInPandas(summarize, schema)
-
-
-def approx_heavy_cookies(activity: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:
+def approx_heavy_cookies(activity: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Cookies carrying at least ``share`` of all activity rows, with estimated counts.
 
-    Reported when the merged estimate reaches ``share - 1/(capacity+1)``
-    of N: every cookie at ``share`` or more is guaranteed to pass, and since
-    estimates never exceed the truth, no cookie below that bound can appear.
-    ``capacity`` must keep ``1/(capacity+1)`` within half of ``share``, so
-    nothing under ``share / 2`` of the rows is ever reported.
+    ``approx_top_k`` keeps at most ``tracked`` counters, so an estimate is off
+    by a few ``1 / tracked`` of the rows at most and never too low: every cookie
+    at ``share`` is reported, and none far below it.
     """
-    if 1.0 / (capacity + 1) > share / 2:
-        raise ValueError("capacity too small: the error bound must stay within half of the share")
-    summaries = heavy_hitter_summaries(activity, "cookie_id", capacity)
-    merged = summaries.groupBy("cookie_id").agg(F.sum("n").alias("approx_rows"))
-    total = activity.where(F.col("cookie_id").isNotNull()).agg(F.count(F.lit(1)).alias("n"))
-    threshold = (share - 1.0 / (capacity + 1)) * total.scalar()
-    return merged.where(F.col("approx_rows") >= threshold).select(
-        "cookie_id", F.col("approx_rows").cast("long"))
+    most = math.ceil(2 / share)  # no more cookies can hold half of the share each
+    if tracked < 10 * most:
+        raise ValueError("too few counters: the error must stay far below the share")
+    top = activity.where(F.col("cookie_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(cookie_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.lit(share) * F.col("n"))
+            .select(F.col("t.item").alias("cookie_id"), F.col("t.count").cast("long").alias("approx_rows")))
 
 
 def stratified_household_sample(demographics: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:

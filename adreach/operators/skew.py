@@ -28,13 +28,13 @@ BUCKETS = "_buckets"
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01,
-             rows_per_bucket: int = 1_000_000, max_buckets: int = 4096, seed: int = 17) -> DataFrame:
+             rows_per_bucket: int = 1_000_000, seed: int = 17) -> DataFrame:
     """Keys of ``df`` holding at least ``share / 2`` of sampled non-NULL-key rows, with bucket counts."""
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     estimated_rows = F.col("n") / F.lit(fraction)
-    buckets = F.least(F.greatest(F.ceil(estimated_rows / F.lit(rows_per_bucket)), F.lit(1)), F.lit(max_buckets))
+    buckets = F.greatest(F.ceil(estimated_rows / F.lit(rows_per_bucket)), F.lit(1))
     return counts.where(F.col("n") >= F.lit(share / 2) * total).select(key, buckets.cast("int").alias(BUCKETS))
 
 

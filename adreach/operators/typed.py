@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.functions.parse import parse_amount, parse_date, parse_flag
+from adreach.functions.parse import parse_amount, parse_date, parse_flag, parse_unrounded_amount
 
 # Column names Spark gives to blank CSV header cells: _c followed by digits.
 UNNAMED_COLUMN = re.compile(r"^_c[0-9]+$")
@@ -42,6 +42,12 @@ def typed_purchases(purchases: DataFrame) -> DataFrame:
                                         "transaction_amount": parse_amount("transaction_amount")})
 
 
+def summable_purchases(purchases: DataFrame) -> DataFrame:
+    """Typed purchases whose amounts are not rounded yet, so that their sums are exact."""
+    return _replace_columns(purchases, {"date": parse_date("date"),
+                                        "transaction_amount": parse_unrounded_amount("transaction_amount")})
+
+
 def demographic_columns(demographics: DataFrame) -> list[str]:
     """Household attributes to carry into outputs: all but blank-header columns."""
     return [c for c in demographics.columns if not UNNAMED_COLUMN.match(c)]
@@ -72,7 +78,10 @@ typed_purchases AS (
          CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
               THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS date,
          CASE WHEN regexp_full_match(trim(transaction_amount), '-?[0-9]+(\.[0-9]+)?')
-              THEN try_cast(trim(transaction_amount) AS DECIMAL(18, 2)) END AS transaction_amount
+              THEN try_cast(trim(transaction_amount) AS DECIMAL(18, 2)) END AS transaction_amount,
+         CASE WHEN regexp_full_match(trim(transaction_amount), '-?[0-9]+(\.[0-9]+)?')
+                   AND try_cast(trim(transaction_amount) AS DECIMAL(18, 2)) IS NOT NULL
+              THEN try_cast(trim(transaction_amount) AS DECIMAL(26, 6)) END AS unrounded_amount
   FROM purchases
 ),
 typed_activity AS (

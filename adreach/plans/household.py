@@ -31,9 +31,10 @@ from adreach.operators.exposure import individual_exposure_features
 from adreach.operators.identity import keep_unmatched_left_join
 from adreach.operators.typed import (
     TYPED_INPUTS_CTE_SQL,
+    current_demographics,
     demographic_columns,
+    summable_purchases,
     typed_activity,
-    typed_purchases,
 )
 from adreach.session import materialize
 from adreach.settings import Campaign, DetailWindows
@@ -50,21 +51,23 @@ FEATURE_COLUMNS = (
 
 def _buyer_totals(purchases: DataFrame, before, during) -> DataFrame:
     """One row per known buyer: dated purchases and exact windowed spend."""
-    typed = typed_purchases(purchases).where(F.col("individual_id").isNotNull())
+    typed = summable_purchases(purchases).where(F.col("individual_id").isNotNull())
     amount = F.col("transaction_amount")
     return typed.groupBy("individual_id").agg(
         F.count("date").alias("n_tx"),
         F.sum(F.when(in_range("date", before.lower, before.upper), amount)).alias("spend_before"),
         F.sum(F.when(in_range("date", during.lower, during.upper), amount)).alias("spend_during"),
         F.count_if(in_range("date", during.lower, during.upper)).alias("n_during"),
+        F.count_if(in_range("date", before.lower, before.upper)).alias("n_before"),
     )
 
 
-def household_rollup(inputs: Inputs, campaign: Campaign) -> DataFrame:
+def household_rollup(inputs: Inputs, campaign: Campaign, with_volume: bool = False) -> DataFrame:
     """Per household id: the five features before zero-filling.
 
     Includes households referenced only by links; callers attach them to
-    household records.
+    household records.  ``with_volume`` adds ``activity_rows``, all activity of
+    the household's members, for which cookies without exposures are kept.
     """
     buyers = _buyer_totals(inputs.purchases, campaign.before, campaign.during)
 
@@ -83,8 +86,9 @@ def household_rollup(inputs: Inputs, campaign: Campaign) -> DataFrame:
         .agg(
             F.sum(F.when(in_campaign, flag)).alias("reaches"),
             F.max(F.when(reached_by_as_of, day)).alias("last_reached_date"),
+            *([F.count(F.lit(1)).alias("activity_rows")] if with_volume else []),
         )
-        .where(F.col("reaches").isNotNull() | F.col("last_reached_date").isNotNull())
+        .where(F.lit(with_volume) | F.col("reaches").isNotNull() | F.col("last_reached_date").isNotNull())
     )
     exposed = per_cookie.join(inputs.cookie_ind.select("cookie_id", "individual_id"), "cookie_id").drop("cookie_id")
 
@@ -100,6 +104,7 @@ def household_rollup(inputs: Inputs, campaign: Campaign) -> DataFrame:
             F.sum("n_during").alias("n_during"),
             F.sum("reaches").alias("reaches"),
             F.max("last_reached_date").alias("last_reached_date"),
+            *([F.sum("n_before").alias("n_before"), F.sum("activity_rows").alias("activity_rows")] if with_volume else []),
         )
     )
 
@@ -125,16 +130,17 @@ def household_features(inputs: Inputs, campaign: Campaign) -> DataFrame:
 
 
 
-def features_by_household(inputs: Inputs, campaign: Campaign) -> DataFrame:
+def features_by_household(inputs: Inputs, campaign: Campaign, with_volume: bool = False) -> DataFrame:
     """The household features once per distinct household id.
 
     Same values as ``household_features``, without the household attributes,
     so a household delivered more than once is counted once by read-outs.
     ``buyers_during`` flags a household with any member purchase row dated
-    in the campaign.
+    in the campaign.  ``with_volume`` adds the numbers of purchases before it
+    and of activity rows.
     """
     ids = inputs.demographics.select("hhid").distinct()
-    rollup = household_rollup(inputs, campaign)
+    rollup = household_rollup(inputs, campaign, with_volume)
     zero = F.lit(0)
     return ids.join(rollup, "hhid", "left").select(
         "hhid",
@@ -144,8 +150,16 @@ def features_by_household(inputs: Inputs, campaign: Campaign) -> DataFrame:
         F.coalesce(F.col("reaches"), zero).cast("long").alias("no_of_reaches"),
         days_between(campaign.as_of, "last_reached_date").alias("days_since_last_reached"),
         (F.coalesce(F.col("n_during"), zero) > 0).alias("buyers_during"),
+        *([F.col("n_before").alias("purchases_before"), "activity_rows"] if with_volume else []),
     )
 
+
+def household_table(inputs: Inputs, campaign: Campaign) -> DataFrame:
+    """One row per household: the attributes of its latest delivery, and its features."""
+    latest = current_demographics(inputs.demographics).drop("deliveries")
+    return latest.join(features_by_household(inputs, campaign), "hhid").select(*latest.columns, *FEATURE_COLUMNS)
+
+
 def fill_numeric_nulls(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Missing feature values become 0; only the named columns are touched."""
     return df.fillna(0, subset=list(columns))
@@ -266,8 +280,8 @@ def feature_detail(inputs: Inputs, campaign: Campaign) -> DataFrame:
 HOUSEHOLD_FEATURES_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + r""",
 buyers AS (
   SELECT individual_id, count(date) AS n_tx,
-         sum(CASE WHEN date < DATE '2021-09-06' THEN transaction_amount END) AS sb,
-         sum(CASE WHEN date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13' THEN transaction_amount END) AS sd
+         sum(CASE WHEN date < DATE '2021-09-06' THEN unrounded_amount END) AS sb,
+         sum(CASE WHEN date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13' THEN unrounded_amount END) AS sd
   FROM typed_purchases WHERE individual_id IS NOT NULL GROUP BY individual_id
 ),
 people AS (
@@ -305,7 +319,7 @@ p AS (
          CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
               THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS pdate,
          CASE WHEN regexp_full_match(trim(transaction_amount), '-?[0-9]+(\.[0-9]+)?')
-              THEN try_cast(trim(transaction_amount) AS DECIMAL(18, 2)) END AS amt
+              THEN try_cast(trim(transaction_amount) AS DECIMAL(26, 6)) END AS amt
   FROM purchases
 ),
 detail AS (
@@ -346,7 +360,7 @@ p AS (
          CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
               THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS pdate,
          CASE WHEN regexp_full_match(trim(transaction_amount), '-?[0-9]+(\.[0-9]+)?')
-              THEN try_cast(trim(transaction_amount) AS DECIMAL(18, 2)) END AS amt
+              THEN try_cast(trim(transaction_amount) AS DECIMAL(26, 6)) END AS amt
   FROM purchases
 ),
 detail AS (

@@ -9,17 +9,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adreach.functions.parse import in_range, normalize_state
-from adreach.operators.typed import TYPED_INPUTS_CTE_SQL, typed_activity, typed_purchases
+from adreach.operators.skew import hot_keys, salted_join
+from adreach.operators.typed import TYPED_INPUTS_CTE_SQL, summable_purchases, typed_activity, typed_purchases
 from adreach.plans.household import HOUSEHOLD_FEATURES_SQL, features_by_household
 from adreach.settings import Campaign
 from adreach.sources.tables import Inputs
 
 
+def _total(money: str) -> Column:
+    """The sum of household amounts, exact in any order."""
+    return F.sum(F.col(money).cast("decimal(28,2)")).cast("double")
+
+
 def _campaign_calendar(spark: SparkSession, campaign: Campaign, last=None) -> DataFrame:
     """One row per day from the campaign start through ``last`` (default: its end)."""
     end = last or campaign.end
@@ -45,13 +51,14 @@ def campaign_daily_reach(inputs: Inputs, campaign: Campaign) -> DataFrame:
     many people share its cookie.  Days without exposures show zeros.
     """
     per_cookie_day = _campaign_exposures_per_cookie_day(inputs.activity, campaign)
-    links = inputs.cookie_ind.select("cookie_id", "individual_id")
-    exposure_rows = (
-        per_cookie_day.join(links.select("cookie_id").distinct(), "cookie_id", "left_semi")
-        .groupBy("date").agg(F.sum("rows").alias("exposure_rows"))
-    )
-    people_days = per_cookie_day.join(links, "cookie_id").select("date", "individual_id").distinct()
-    individuals = people_days.groupBy("date").agg(F.count(F.lit(1)).alias("reached_individuals"))
+    links = inputs.cookie_ind.select("cookie_id", "individual_id").distinct()
+    first = F.row_number().over(Window.partitionBy("cookie_id").orderBy("individual_id")) == 1
+    people_days = (
+        per_cookie_day.join(links.withColumn("first", first), "cookie_id")
+        .groupBy("date", "individual_id").agg(F.sum(F.when(F.col("first"), F.col("rows"))).alias("rows"))
+    )
+    individuals = people_days.groupBy("date").agg(
+        F.sum("rows").alias("exposure_rows"), F.count(F.lit(1)).alias("reached_individuals"))
     households = (
         people_days.join(inputs.hh_ind.select("individual_id", "hhid"), "individual_id")
         .select("date", "hhid").distinct()
@@ -60,8 +67,7 @@ def campaign_daily_reach(inputs: Inputs, campaign: Campaign) -> DataFrame:
     calendar = _campaign_calendar(inputs.activity.sparkSession, campaign)
     zero = F.lit(0)
     return (
-        calendar.join(exposure_rows, "date", "left")
-        .join(individuals, "date", "left")
+        calendar.join(individuals, "date", "left")
         .join(households, "date", "left")
         .select(
             "date",
@@ -72,6 +78,50 @@ def campaign_daily_reach(inputs: Inputs, campaign: Campaign) -> DataFrame:
     )
 
 
+def exposure_overlap_by_state(inputs: Inputs, campaign: Campaign) -> DataFrame:
+    """Per normalized state: reached households, their reached members, and households with two or more of these."""
+    people = (
+        _campaign_exposures_per_cookie_day(inputs.activity, campaign).select("cookie_id").distinct()
+        .join(inputs.cookie_ind.select("cookie_id", "individual_id"), "cookie_id")
+        .select("individual_id").distinct()
+    )
+    households = (
+        inputs.hh_ind.select("hhid", "individual_id").distinct().join(people, "individual_id")
+        .groupBy("hhid").agg(F.count(F.lit(1)).alias("members"))
+    )
+    states = inputs.demographics.select("hhid", normalize_state("state").alias("state")).distinct()
+    return states.join(households, "hhid", "left").groupBy("state").agg(
+        F.count("members").alias("reached_households"),
+        F.coalesce(F.sum("members"), F.lit(0)).cast("long").alias("reached_members"),
+        F.count_if(F.col("members") >= 2).alias("overlap_households"))
+
+
+def campaign_holdout_lift(inputs: Inputs, holdout: DataFrame, campaign: Campaign) -> DataFrame:
+    """Spend, buying rate and reach of targeted against held-out households, with standard errors.
+
+    ``holdout (hhid, holdout)`` is the campaign's random draw.  A household stays
+    in its group whether or not it saw the ad, so the difference is the
+    effect of being targeted.
+    """
+    drawn = F.upper(F.trim("holdout"))
+    groups = holdout.select("hhid", drawn.alias("held")).where(F.col("held").isin("Y", "N")).distinct()
+    rows = features_by_household(inputs, campaign).join(groups, "hhid")
+    metrics = {"spend": F.col("transaction_amt_during_campaign"), "buyers": F.col("buyers_during").cast("double"),
+               "reached": (F.col("no_of_reaches") > 0).cast("double")}
+    of = lambda group, value: F.when(F.col("held") == group, value)
+    sums = rows.agg(F.count(of("N", 1)).alias("n"), F.count(of("Y", 1)).alias("y"), *(
+        f(of(group, value)).alias(f"{metric}_{name}_{group}") for metric, value in metrics.items()
+        for name, f in (("mean", F.avg), ("var", F.var_samp)) for group in "NY"))
+    stats = F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), *(
+        F.col(f"{m}_{name}_{group}").alias(f"{name}_{group}") for name in ("mean", "var") for group in "NY")) for m in metrics)))
+    lift = F.col("s.mean_N") - F.col("s.mean_Y")
+    return sums.select("n", "y", stats.alias("s")).select(
+        "s.metric", F.col("n").alias("targeted_households"), F.col("y").alias("holdout_households"),
+        F.col("s.mean_N").alias("targeted_mean"), F.col("s.mean_Y").alias("holdout_mean"), lift.alias("lift"),
+        F.try_divide(lift, F.col("s.mean_Y")).alias("relative_lift"),
+        F.sqrt(F.try_divide("s.var_N", "n") + F.try_divide("s.var_Y", "y")).alias("std_error"))
+
+
 def exposure_frequency_distribution(inputs: Inputs, campaign: Campaign) -> DataFrame:
     """Histogram: how many households had each campaign exposure count (0 included)."""
     return (
@@ -117,7 +167,7 @@ def spend_lift_by_state(inputs: Inputs, campaign: Campaign) -> DataFrame:
     return rows.groupBy("state", "exposed").agg(
         F.count(F.lit(1)).alias("households"),
         F.avg("transaction_amt_during_campaign").alias("avg_spend_during"),
-        F.sum("transaction_amt_during_campaign").alias("total_spend_during"),
+        _total("transaction_amt_during_campaign").alias("total_spend_during"),
     )
 
 
@@ -134,7 +184,7 @@ def segment_rollup(inputs: Inputs, campaign: Campaign) -> DataFrame:
         level.alias("level"),
         F.count_distinct("hhid").alias("households"),
         F.count_distinct(F.when(F.col("no_of_reaches") > 0, F.col("hhid"))).alias("reached_households"),
-        F.sum("transaction_amt_during_campaign").alias("spend_during"),
+        _total("transaction_amt_during_campaign").alias("spend_during"),
     ).select("level", "state", "age_band", "households", "reached_households", "spend_during")
 
 
@@ -186,7 +236,8 @@ def last_touch_attribution(inputs: Inputs, campaign: Campaign) -> DataFrame:
     the answer, so each household contributes at most a few exposure days
     and campaign purchase days.  A running maximum over those, ordered by
     day (exposures before purchases on the same day), gives the last touch
-    for every purchase day, which is then equi-joined back to the purchases.
+    for every purchase day, which is then equi-joined to the purchases by buyer
+    and day, with the rows of heavy buyers split.
     """
     links = _household_links(inputs)
     exposures = (
@@ -206,9 +257,12 @@ def last_touch_attribution(inputs: Inputs, campaign: Campaign) -> DataFrame:
     purchases = (
         typed_purchases(inputs.purchases)
         .where(F.col("individual_id").isNotNull() & in_range("date", campaign.start, campaign.end))
-        .join(links, "individual_id")
+        .select(F.struct("individual_id", "date").alias("buyer_day"), "transaction_amount")
+    )
+    purchase_days = (
+        purchases.select("buyer_day.*").distinct().join(links, "individual_id")
+        .select("hhid", "date").distinct().withColumn("is_purchase", F.lit(True))
     )
-    purchase_days = purchases.select("hhid", "date").distinct().withColumn("is_purchase", F.lit(True))
     w = (Window.partitionBy("hhid").orderBy("date", "is_purchase")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     touch = (
@@ -217,8 +271,10 @@ def last_touch_attribution(inputs: Inputs, campaign: Campaign) -> DataFrame:
         .where("is_purchase")
         .select("hhid", "date", "last_exposure_date")
     )
-    return purchases.join(touch, ["hhid", "date"]).select(
-        "hhid", "individual_id", "date", "transaction_amount", "last_exposure_date",
+    buyer_days = links.join(touch, "hhid").select(
+        F.struct("individual_id", "date").alias("buyer_day"), "hhid", "last_exposure_date")
+    return salted_join(purchases, buyer_days, "buyer_day", hot_keys(purchases, "buyer_day")).select(
+        "hhid", "buyer_day.*", "transaction_amount", "last_exposure_date",
         F.datediff("date", "last_exposure_date").cast("int").alias("days_since_exposure"),
     )
 
@@ -390,7 +446,7 @@ def household_weekly_snapshots(inputs: Inputs, campaign: Campaign, weeks_before:
         return F.when((i >= 0) & (i < count), F.date_add(F.lit(first), (i * 7).cast("int")))
 
     buys = (
-        typed_purchases(inputs.purchases)
+        summable_purchases(inputs.purchases)
         .where(F.col("individual_id").isNotNull())
         .groupBy("individual_id", "date")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("transaction_amount").alias("spend"))
@@ -602,7 +658,7 @@ snaps AS (SELECT CAST(d AS DATE) AS snapshot_date
 ids AS (SELECT DISTINCT hhid FROM demographics),
 links AS (SELECT hhid, individual_id FROM hh_ind WHERE hhid IN (SELECT hhid FROM demographics)),
 b AS (
-  SELECT s.snapshot_date, l.hhid, count(*) AS purchases, sum(p.transaction_amount) AS spend
+  SELECT s.snapshot_date, l.hhid, count(*) AS purchases, sum(p.unrounded_amount) AS spend
   FROM links l JOIN typed_purchases p ON l.individual_id = p.individual_id
   JOIN snaps s ON p.date >= s.snapshot_date - 7 AND p.date < s.snapshot_date
   GROUP BY 1, 2
@@ -619,3 +675,43 @@ FROM ids CROSS JOIN snaps
 LEFT JOIN b ON b.hhid = ids.hhid AND b.snapshot_date = snaps.snapshot_date
 LEFT JOIN e ON e.hhid = ids.hhid AND e.snapshot_date = snaps.snapshot_date
 """
+
+EXPOSURE_OVERLAP_BY_STATE_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """,
+members AS (
+  SELECT DISTINCT h.hhid, h.individual_id FROM hh_ind h JOIN resolved r ON h.individual_id = r.individual_id
+  WHERE r.is_reached = 1 AND r.date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13'
+),
+states AS (
+  SELECT s.hhid, s.state, count(m.individual_id) AS n
+  FROM (SELECT DISTINCT hhid, upper(trim(state)) AS state FROM demographics) s LEFT JOIN members m ON s.hhid = m.hhid
+  GROUP BY s.hhid, s.state
+)
+SELECT state, CAST(count(CASE WHEN n > 0 THEN 1 END) AS BIGINT) AS reached_households, CAST(sum(n) AS BIGINT) AS reached_members,
+       CAST(count(CASE WHEN n > 1 THEN 1 END) AS BIGINT) AS overlap_households
+FROM states GROUP BY state
+"""
+
+CAMPAIGN_HOLDOUT_LIFT_SQL = "WITH hf AS (" + HOUSEHOLD_FEATURES_SQL + "), " + TYPED_INPUTS_CTE_SQL + """,
+buyers AS (
+  SELECT DISTINCT h.hhid FROM hh_ind h JOIN typed_purchases p ON h.individual_id = p.individual_id
+  WHERE p.date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13'
+),
+households AS (
+  SELECT DISTINCT hf.hhid, upper(trim(c.holdout)) AS held, transaction_amt_during_campaign AS spend,
+         CASE WHEN hf.hhid IN (SELECT hhid FROM buyers) THEN 1 ELSE 0 END AS buyers,
+         CASE WHEN no_of_reaches > 0 THEN 1 ELSE 0 END AS reached
+  FROM hf JOIN campaign_holdout c ON hf.hhid = c.hhid WHERE upper(trim(c.holdout)) IN ('Y', 'N')
+),
+long AS (
+  SELECT 'spend' AS metric, held, CAST(spend AS DOUBLE) AS v FROM households
+  UNION ALL SELECT 'buyers', held, buyers FROM households UNION ALL SELECT 'reached', held, reached FROM households
+),
+stats AS (
+  SELECT metric, count(*) FILTER (held = 'N') AS n, count(*) FILTER (held = 'Y') AS y, avg(v) FILTER (held = 'N') AS mn,
+         avg(v) FILTER (held = 'Y') AS my, var_samp(v) FILTER (held = 'N') AS vn, var_samp(v) FILTER (held = 'Y') AS vy
+  FROM long GROUP BY metric
+)
+SELECT metric, n AS targeted_households, y AS holdout_households, mn AS targeted_mean, my AS holdout_mean, mn - my AS lift,
+       (mn - my) / nullif(my, 0) AS relative_lift, sqrt(vn / n + vy / y) AS std_error
+FROM stats
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from adreach.functions.parse import is_missing_key
+
 MONEY_TEXT_TYPE = "decimal(38,2)"
 
 
@@ -52,8 +54,8 @@ def export_text(df: DataFrame, money_columns: list[str] | tuple[str, ...] | None
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = "|", single_file: bool = False,
-             money_columns: list[str] | tuple[str, ...] | None = None) -> None:
-    """Write ``df`` as delimited text with a header, replacing earlier output.
+             money_columns: list[str] | tuple[str, ...] | None = None, mode: str = "overwrite") -> None:
+    """Write ``df`` as delimited text with a header, replacing earlier output unless ``mode`` says otherwise.
 
     ``single_file`` gathers the rows into one part file.  That final write
     then runs as one task (the computation before it stays parallel), so use
@@ -63,7 +65,7 @@ def csv_sink(df: DataFrame, path: str, sep: str = "|", single_file: bool = False
     if single_file:
         out = out.repartition(1)
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
         .option("escape", '"')
@@ -75,11 +77,12 @@ def csv_sink(df: DataFrame, path: str, sep: str = "|", single_file: bool = False
     )
 
 
-def load_csv_inputs(spark: SparkSession, base_dir: str):
-    """The five input tables from ``<base_dir>/<name>.csv`` exports, bound by header, all text.
+def with_types(delivered: DataFrame, schema: str) -> DataFrame:
+    """Text columns cast to the types that ``schema`` gives them.
 
-    Keys stay text and join exactly as text; every operator accepts them.
+    Empty and ``NaN`` values become NULL.  Any other text that doesn't fit its
+    type fails the run, so that no key is lost unnoticed.
     """
-    from adreach.sources.tables import INPUT_TABLES, Inputs
-
-    return Inputs(*(csv_scan(spark, f"{base_dir.rstrip('/')}/{name}.csv") for name in INPUT_TABLES))
+    types = dict(column.split(" ") for column in schema.split(", "))
+    cast = lambda c: F.when(~is_missing_key(c), F.trim(c).cast(types[c])).alias(c)
+    return delivered.select(*(cast(c) if types.get(c, "string") != "string" else F.col(f"`{c}`") for c in delivered.columns))

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adreach.sources.csv import csv_scan, with_types
+
 INPUT_TABLES = ("demographics", "hh_ind", "purchases", "cookie_ind", "activity")
 
 # Declared schemas of the inputs; money, dates and flags stay text as delivered.
@@ -25,6 +27,7 @@ INPUT_SCHEMAS = {
     "purchases": "individual_id bigint, date string, transaction_amount string",
     "cookie_ind": "cookie_id string, individual_id bigint",
     "activity": "cookie_id string, date string, is_reached string, received_at timestamp",
+    "campaign_holdout": "hhid bigint, holdout string",
 }
 
 
@@ -37,15 +40,24 @@ def table_path(base_dir: str, name: str) -> str:
 LINKS_DATABASE_CONF = "spark.adreach.linksDatabase"
 
 
+# Session setting that makes every job read ``<base>/<name>.csv`` exports when it is ``csv``.
+INPUT_FORMAT_CONF = "spark.adreach.inputFormat"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``<base_dir>/<name>.parquet``.
 
+    With ``spark.adreach.inputFormat`` set to ``csv`` it is read from
+    ``<base_dir>/<name>.csv``, with columns bound by the header.
+
     When the session sets ``spark.adreach.linksDatabase``, the two link
     tables come from that database's bucketed tables instead.
     """
     database = spark.conf.get(LINKS_DATABASE_CONF, None)
     if database and name in LINK_BUCKET_KEYS:
         return spark.table(f"`{database}`.`{name}`")
+    if spark.conf.get(INPUT_FORMAT_CONF, "parquet") == "csv":
+        return with_types(csv_scan(spark, f"{base_dir.rstrip('/')}/{name}.csv"), INPUT_SCHEMAS[name])
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("demographics", "hh_ind", "purchases", "cookie_ind", "activity")
+TABLES = ("demographics", "hh_ind", "purchases", "cookie_ind", "activity", "campaign_holdout")
 
 
 def duckdb_rows(sql: str, base_dir: Path) -> tuple[list[str], list[tuple]]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from adreach import cli
 
 from test_golden import FILES
@@ -15,7 +18,7 @@ def test_detail_export_and_key_validation(spark, scratch, capsys):
     (out / "old.csv").write_text("stale\n")
     assert cli.main(["feature_detail", "--input", str(scratch), "--input-format", "csv",
                      "--output", str(out)]) == 0
-    assert "The number of rows is 8" in capsys.readouterr().out
+    assert "resolved to people: 8" in capsys.readouterr().out
     parts = [p for p in out.iterdir() if p.name.startswith("part-")]
     assert len(parts) == 1 and not (out / "old.csv").exists()
     lines = parts[0].read_text().splitlines()
@@ -69,5 +72,34 @@ def test_stream_job_resumes_from_its_checkpoint(spark, data_dir, scratch):
             "--output", str(scratch / "out"), "--checkpoint", str(scratch / "ckpt")]
     assert cli.main(args) == 0
     assert cli.main(args) == 0
-    log = streams.UpdateLog(str(scratch / "out"), ("individual_id",))
+    log = streams.exposure_state(str(scratch / "out"))
     assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
+
+
+def test_any_job_reads_and_writes_csv_without_deleting_output(spark, scratch):
+    for name, text in FILES.items():
+        (scratch / f"{name}.csv").write_text(text)
+    out = scratch / "spend"
+    args = ["daily_spend", "--input", str(scratch), "--input-format", "csv", "--format", "csv", "--output", str(out)]
+    assert cli.main(args) == 0
+    lines = {x for p in out.glob("part-*") for x in p.read_text().splitlines()}
+    assert "2021-09-06|1|1|20.20" in lines
+    (out / "other.txt").write_text("someone else's")
+    with pytest.raises(AnalysisException):
+        cli.main(args)
+    assert (out / "other.txt").exists()
+
+
+def test_household_table_from_csv_keeps_the_latest_delivery(spark, scratch, capsys):
+    for name, text in FILES.items():
+        (scratch / f"{name}.csv").write_text(text)
+    # Made up for the test: a second delivery of household 1, whose row number is larger only as a number.
+    (scratch / "demographics.csv").write_text(',hhid,state\n9,1,NY\n10,1,"C|""A"""\n1,2,CA\n')
+    out = scratch / "table"
+    assert cli.main(["household_table", "--input", str(scratch), "--input-format", "csv", "--output", str(out)]) == 0
+    said = capsys.readouterr()
+    assert "resolved to people: 8" in said.out and "activity.cookie_id has 2 missing" in said.err
+    from adreach.sources.csv import csv_scan
+
+    rows = {r.hhid: tuple(r)[1:] for r in csv_scan(spark, str(out), sep="|").collect()}
+    assert rows == {"1": ('C|"A"', "4", "10.10", "50.50", "3", "8"), "2": ("CA", "1", "0.00", "0.00", "0", None)}

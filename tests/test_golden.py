@@ -91,3 +91,37 @@ def test_sort_by_key_orders_globally_with_nulls_first(spark):
     # Made-up keys, text as CSV delivers them: text order puts "10" before "2".
     df = spark.createDataFrame([("2",), (None,), ("10",), ("1",)], "hhid string").repartition(3)
     assert [r.hhid for r in sort_by_key(df, "hhid").collect()] == [None, "1", "10", "2"]
+
+
+def test_amounts_are_rounded_after_the_sum(spark):
+    from adreach.operators.purchases import daily_spend
+
+    # Made-up amounts of half a cent.
+    rows = spark.createDataFrame([(1, "2021-09-07", "0.005"), (1, "2021-09-07", "0.005")],
+                                 "individual_id bigint, date string, transaction_amount string")
+    assert daily_spend(rows).first().spend == 0.01
+
+
+def test_run_diff_names_each_changed_feature(spark):
+    from adreach.plans.audits import run_diff
+
+    schema = "hhid bigint, a int, b int"
+    old = spark.createDataFrame([(1, 1, None), (2, 5, 5), (3, 1, None)], schema)
+    new = spark.createDataFrame([(1, 1, 2), (1, 1, 2), (2, 5, 5), (4, None, 0)], schema)
+    assert sorted(map(tuple, run_diff(new, old, features=("a", "b")).collect())) == [
+        (1, "b", "changed", None, 2.0), (3, "a", "removed", 1.0, None), (4, "b", "added", None, 0.0)]
+
+
+def test_activity_loaded_again_replaces_its_day(spark, scratch):
+    import datetime as dt
+
+    from adreach.plans.daily_load import load_activity_day, read_loaded_activity
+
+    at = lambda day: dt.datetime(2021, 9, day, 12, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([("a", "2021-09-07", "1", at(7)), ("a", "2021-09-07", "1", at(7)), ("b", "2021-09-07", "0", at(8)),
+                                  ("c", "bad", "x", at(8))], "cookie_id string, date string, is_reached string, received_at timestamp")
+    for day in (7, 8, 7):
+        load_activity_day(rows, f"{scratch}/loaded", dt.date(2021, 9, day))
+    day7, day8 = dt.date(2021, 9, 7), dt.date(2021, 9, 8)
+    stored = [(r.cookie_id, r.date, r.is_reached, r.load_date) for r in read_loaded_activity(spark, f"{scratch}/loaded").collect()]
+    assert sorted(stored, key=str) == [("a", day7, 1, day7), ("a", day7, 1, day7), ("b", day7, 0, day8), ("c", None, None, day8)]

@@ -38,14 +38,14 @@ def test_heavy_cookies_with_a_cookie_holding_a_third_of_rows(spark):
     rows += [(f"c{i}", "2021-09-07", "0", t) for i in range(5802)] + [(None, "2021-09-07", "0", t)] * 50
     df = spark.createDataFrame(rows, INPUT_SCHEMAS["activity"]).repartition(7)
     n = 9000
-    got = {r.cookie_id: r.approx_rows for r in sketches.approx_heavy_cookies(df, capacity=400).collect()}
+    got = {r.cookie_id: r.approx_rows for r in sketches.approx_heavy_cookies(df).collect()}
     assert {"hot", "warm"} <= set(got)
     assert "cold" not in got
     assert set(got) <= {"hot", "warm", "mid"}
     assert abs(got["hot"] - 3000) <= 0.001 * n
-    assert abs(got["warm"] - 108) <= n / 401
+    assert abs(got["warm"] - 108) <= 0.001 * n
     with pytest.raises(ValueError):
-        sketches.approx_heavy_cookies(df, capacity=50)
+        sketches.approx_heavy_cookies(df, tracked=50)
 
 
 def test_spend_quantiles_rank_error(spark, data_dir):

@@ -54,7 +54,7 @@ def test_exposure_stream_resumes_exactly(spark, data_dir, scratch):
     links = read_table(spark, str(base), "cookie_ind")
     run = _run_in_three_steps(spark, base, scratch,
                               lambda s, r: streams.exposure_stream(s, links, DEFAULT_CAMPAIGN, r))
-    result = streams.current_table(spark, run, ("individual_id",), streams.EXPOSURE_STATE_SCHEMA)
+    result = streams.exposure_state(run.output_dir).current(spark, streams.EXPOSURE_STATE_SCHEMA)
     assert_same_rows(result, streams.EXPOSURE_STREAM_SQL, base)
 
 
@@ -63,27 +63,27 @@ def test_first_exposure_stream(spark, data_dir, scratch):
     links = read_table(spark, str(base), "cookie_ind")
     run = _run_in_three_steps(spark, base, scratch,
                               lambda s, r: streams.first_exposure_stream(s, links, DEFAULT_CAMPAIGN, r))
-    result = streams.current_table(spark, run, ("individual_id",), streams.FIRST_EXPOSURE_SCHEMA)
+    result = streams.first_exposures(run.output_dir).current(spark, streams.FIRST_EXPOSURE_SCHEMA)
     assert_same_rows(result, streams.FIRST_EXPOSURE_STREAM_SQL, base)
 
 
 def test_arrival_volume_stream(spark, data_dir, scratch):
     base = data_dir / "odd"
     run = _run_in_three_steps(spark, base, scratch, streams.arrival_volume_stream)
-    result = streams.current_table(spark, run, ("hour",), streams.ARRIVAL_VOLUME_SCHEMA)
+    result = streams.arrival_volumes(run.output_dir).current(spark, streams.ARRIVAL_VOLUME_SCHEMA)
     assert_same_rows(result, streams.ARRIVAL_VOLUME_STREAM_SQL, base)
 
 
 def test_daily_reach_stream_drops_rows_landing_too_late(spark, data_dir, scratch):
     base = data_dir / "odd"
     run = _run_in_three_steps(spark, base, scratch, streams.daily_reach_stream)
-    assert_same_rows(streams.current_daily_reach(spark, run), streams.DAILY_REACH_STREAM_SQL, base)
+    assert_same_rows(streams.daily_reach(spark, run.output_dir), streams.DAILY_REACH_STREAM_SQL, base)
 
 
 def test_dedup_stream_writes_each_row_once(spark, data_dir, scratch):
     base = data_dir / "odd"
     run = _run_in_three_steps(spark, base, scratch, streams.activity_dedup_stream)
-    out = spark.read.schema(streams.INPUT_SCHEMAS["activity"]).parquet(run.output_dir)
+    out = streams.distinct_activity(spark, run.output_dir)
     assert_same_rows(out, streams.ACTIVITY_DEDUP_STREAM_SQL, base)
 
 
@@ -104,16 +104,18 @@ def test_frequency_cap_alert_raised_across_batches(spark, scratch):
     run = streams.StreamRun(str(scratch / "out"), str(scratch / "ckpt"))
     _land(table.slice(0, 15), landing, 0, 1, 1)
     streams.frequency_cap_alerts_stream(streams.read_activity_stream(spark, str(landing)), run)
-    assert streams.current_table(spark, run, ("cookie_id", "date"), streams.FREQUENCY_CAP_SCHEMA).count() == 0
+    assert streams.UpdateLog(run.output_dir, ("cookie_id", "date")).current(spark, streams.FREQUENCY_CAP_SCHEMA).count() == 0
     path = landing / "activity-0001.parquet"
     pq.write_table(table.slice(15), path)
     os.utime(path, (1_700_000_100, 1_700_000_100))
     streams.frequency_cap_alerts_stream(streams.read_activity_stream(spark, str(landing)), run)
-    alerts = streams.current_table(spark, run, ("cookie_id", "date"), streams.FREQUENCY_CAP_SCHEMA).collect()
+    alerts = streams.UpdateLog(run.output_dir, ("cookie_id", "date")).current(spark, streams.FREQUENCY_CAP_SCHEMA).collect()
     assert [(r.cookie_id, r.date, r.exposures) for r in alerts] == [("bot", dt.date(2021, 9, 7), 25)]
 
 
-def test_final_only_monitors_emit_closed_periods_once(spark, data_dir, scratch):
+def test_monitors_publish_each_period_once_when_complete(spark, data_dir, scratch):
+    from compare import duckdb_rows
+
     base = data_dir / "odd"
     table = _sorted_activity(base)
     landing = scratch / "landing"
@@ -121,23 +123,42 @@ def test_final_only_monitors_emit_closed_periods_once(spark, data_dir, scratch):
     days = streams.StreamRun(str(scratch / "days"), str(scratch / "days_ckpt"))
     for start, stop in ((0, 3), (3, 7)):
         _land(table, landing, start, stop, 7)
-        streams.final_arrival_volume_stream(streams.read_activity_stream(spark, str(landing)), hours)
-        streams.final_daily_reach_stream(streams.read_activity_stream(spark, str(landing)), days)
-    from compare import duckdb_rows
+        streams.arrival_volume_stream(streams.read_activity_stream(spark, str(landing)), hours)
+        streams.daily_reach_stream(streams.read_activity_stream(spark, str(landing)), days)
+    for run, period, sql in ((hours, "hour", streams.ARRIVAL_VOLUME_STREAM_SQL), (days, "date", streams.DAILY_REACH_STREAM_SQL)):
+        names, rows = duckdb_rows(sql, base)
+        want = {str(r[0]).removesuffix("+00:00"): r[1:] for r in rows}
+        emitted = spark.read.parquet(streams.complete_periods(run, period).batches_path).select(*names).collect()
+        assert 0 < len(emitted) <= len(want)
+        cut = max(str(r[0]) for r in emitted)
+        assert len(emitted) <= sum(p <= cut for p in want) + 1  # only an hour cut between two files may come twice
+        latest = {str(r[0]): tuple(r[1:]) for r in streams.complete_periods(run, period).current(spark, "").select(*names).collect()}
+        assert all(latest[p] == want[p] for p in latest)
+
+
+def test_streams_count_rows_that_land_out_of_order_and_after_a_future_date(spark, scratch):
+    # Made-up rows: the newest file lands first, and its event lies ten years ahead.
+    import pyarrow as pa
 
-    _, all_hours = duckdb_rows(streams.ARRIVAL_VOLUME_STREAM_SQL, base)
-    emitted = spark.read.parquet(hours.output_dir).collect()
-    assert len({r.hour for r in emitted}) == len(emitted)
-    want = {h.replace(tzinfo=None): rest for h, *rest in all_hours}
-    assert 0 < len(emitted) < len(want)
-    for r in emitted:
-        assert [r.rows, r.missing_cookie_rows, r.bad_date_rows, r.late_rows] == want[r.hour]
-    _, all_days = duckdb_rows(streams.DAILY_REACH_STREAM_SQL, base)
-    want_days = {d: rest for d, *rest in all_days}
-    emitted_days = spark.read.parquet(days.output_dir).collect()
-    assert len({r.date for r in emitted_days}) == len(emitted_days) > 0
-    for r in emitted_days:
-        assert [r.activity_rows, r.reached_rows, r.reached_cookies] == want_days[r.date]
+    def land(name, rows):
+        (scratch / "landing").mkdir(exist_ok=True)
+        pq.write_table(pa.table({
+            "cookie_id": [r[0] for r in rows], "date": [r[1] for r in rows], "is_reached": ["1"] * len(rows),
+            "received_at": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC"))}), scratch / "landing" / name)
+
+    at = lambda day, hour: dt.datetime(2021, 9, day, hour, tzinfo=dt.timezone.utc)
+    jobs = {"volume": streams.arrival_volume_stream, "reach": streams.daily_reach_stream, "distinct": streams.activity_dedup_stream}
+    for name, rows in (("a.parquet", [("a", "2031-01-01", at(20, 5))]),
+                       ("b.parquet", [("a", "2021-09-07", at(7, 9)), ("b", "2021-09-07", at(7, 9)), ("b", "2021-09-07", at(7, 9))]),
+                       ("c.parquet", [("a", "2021-09-07", at(7, 9)), ("c", "2021-09-07", at(7, 10))])):
+        land(name, rows)
+        for job, start in jobs.items():
+            start(streams.read_activity_stream(spark, str(scratch / "landing")), streams.StreamRun(f"{scratch}/{job}", f"{scratch}/{job}_ckpt"))
+    volume = streams.arrival_volumes(f"{scratch}/volume").current(spark, streams.ARRIVAL_VOLUME_SCHEMA)
+    assert sorted(r.rows for r in volume.collect()) == [1, 1, 4]
+    reach = {str(r.date): (r.activity_rows, r.reached_cookies) for r in streams.daily_reach(spark, f"{scratch}/reach").collect()}
+    assert reach == {"2021-09-07": (5, 3), "2031-01-01": (1, 1)}
+    assert streams.distinct_activity(spark, f"{scratch}/distinct").count() == 4
 
 
 def test_update_log_compaction_keeps_the_current_table(spark, data_dir, scratch):
@@ -146,7 +167,7 @@ def test_update_log_compaction_keeps_the_current_table(spark, data_dir, scratch)
     table = _sorted_activity(base)
     landing = scratch / "landing"
     run = streams.StreamRun(str(scratch / "out"), str(scratch / "ckpt"))
-    log = streams.UpdateLog(run.output_dir, ("individual_id",))
+    log = streams.exposure_state(run.output_dir)
     _land(table, landing, 0, 3, 7)
     streams.exposure_stream(streams.read_activity_stream(spark, str(landing)), links, DEFAULT_CAMPAIGN, run)
     assert log.compact(spark, streams.EXPOSURE_STATE_SCHEMA) is not None
