@@ -17,6 +17,8 @@ def duckdb_rows(sql: str, base_dir: Path) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
+        if not (Path(base_dir) / f"{name}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
