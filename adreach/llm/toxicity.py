@@ -1,48 +1,56 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell the labels apart best.  The
-labelled examples are kept in an inverted index: per term the weights of the
-examples that hold it, in blocks, with the largest weight of each block.  For a
-text, the largest weights bound the cosine with any example of a block, so a
-block is read only if its bound can reach the nearest examples found so far.
-The result equals that of comparing with every example.
+Texts are TF-IDF vectors over all terms of the examples.  Few words make a text
+toxic and many give its topic, so a term's weight is also multiplied by how far
+it goes with one label (its correlation with the label).  The labelled examples
+are kept in an inverted index: per term the weights of the examples that hold it.  The
+lists of the commonest terms are long, so they come in blocks, with the largest
+weight of each block.  For a text, the short lists are read whole; with the
+largest weights they bound the cosine with any example of a block, so the long
+lists of a block are read only if its bound can reach the nearest examples found
+so far.  The result equals that of comparing with every example.
 
 The nearest examples vote with their cosine as weight.  A logistic curve, fitted
 on the examples with each left out of its own vote, turns votes into scores.
 
-Term counts come from every learned row.  The index holds at most ``examples``
-of them, drawn by a hash of the text, and ``terms`` terms: it has a fixed size and is
-sent to all tasks.
+Term counts come from every learned row.  The
+index holds at most ``examples`` texts, drawn by a hash of the text, and all their
+terms: its size follows from theirs, and it is sent to all tasks.
 
-Defined results: a text without any of the terms, such as an empty or NULL one,
-has no neighbours and gets the toxic share of the examples like it.  Equally
-near examples go by their order in the index.
+Defined results: a text without any term of the examples, such as an empty or NULL
+one, has no neighbours and gets the toxic share of the examples like it.  Equally
+near examples go by their order in the index.  Terms that no example holds count
+for nothing: they would lower all cosines of a text alike, and so change neither
+its neighbours nor its score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adreach.session import save
+
 TERM = re.compile(r"[^\W\d_]+")
-TERM_GAP = r"[^\p{L}]+"
 SCORES = "score double, evidence array<struct<example:bigint,toxic:int,cosine:double>>"
 SCALE = 1 << 20
+BATCH = 64  # texts compared at once; their lists are read together
 
 
 @dataclass(frozen=True)
 class NearestSettings:
-    """Sizes of the index, and how many neighbours vote and are given as evidence."""
+    """Examples in the index, how many terms have their lists in blocks of which size, and how many neighbours vote and are given as evidence."""
 
     examples: int = 4096
-    terms: int = 256
-    least_documents: int = 5
+    common: int = 256
     block: int = 64
     neighbours: int = 15
     evidence: int = 3
@@ -50,14 +58,19 @@ class NearestSettings:
 
 @dataclass
 class ToxicityIndex:
-    """Example weights by term and block, and the curve from votes to scores."""
+    """Example weights by term, and the curve from votes to scores.
+
+    ``weights`` has a column for each of the first, commonest terms; ``rare`` holds
+    the lists of the others: where each begins, then examples and weights.
+    """
 
     terms: dict[str, int]
-    idf: np.ndarray
+    worth: np.ndarray
     weights: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     settings: NearestSettings
+    rare: tuple[np.ndarray, np.ndarray, np.ndarray] = (np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32))
     curve: tuple[float, float] = (0.0, 0.0)
     alone: float = 0.0
     blocks: list = field(default_factory=list)
@@ -68,21 +81,40 @@ class ToxicityIndex:
             part = self.weights[at:at + size]
             held = np.flatnonzero(part.any(axis=0))
             self.blocks.append((at, held, np.ascontiguousarray(part[:, held].T)))
-        self.most = np.array([self.weights[at:at + size].max(axis=0) for at, _, _ in self.blocks]).reshape(len(self.blocks), len(self.idf)).T
-
-    def vectors(self, texts: list[str]) -> np.ndarray:
-        return unit_vectors(texts, self.terms, self.idf)
-
-    def nearest(self, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples of each row; position -1 where there are fewer."""
+        self.most = np.array([self.weights[at:at + size].max(axis=0) for at, _, _ in self.blocks]).reshape(len(self.blocks), self.weights.shape[1]).T
+
+    def nearest_texts(self, texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """``nearest`` for texts."""
+        row, term, weight = unit_weights([Counter(TERM.findall(t.lower())) for t in texts], self.terms, self.worth)
+        n, common = len(self.weights), self.weights.shape[1]
+        rows = np.zeros((len(texts), common), np.float32)
+        often = term < common
+        rows[row[often], term[often]] = weight[often]
+        begins, examples, weights = self.rare
+        row, term, weight = row[~often], term[~often] - common, weight[~often]
+        length = begins[term + 1] - begins[term]
+        at = np.arange(length.sum()) + np.repeat(begins[term] - np.cumsum(length) + length, length)
+        shared = np.bincount(np.repeat(row * n, length) + examples[at], np.repeat(weight, length) * weights[at], len(texts) * n)
+        return self.nearest(rows, k, shared.reshape(len(texts), n).astype(np.float32))
+
+    def nearest(self, rows: np.ndarray, k: int, shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the ``k`` nearest examples of each row; position -1 where there are fewer.
+
+        ``rows`` hold the weights of the common terms; ``shared`` is what the others add to the cosine with each example.
+        """
         n = len(self.weights)
         best = np.full((len(rows), k), -1, np.int64)  # cosine and position in one number, the larger the nearer
         bound = rows @ self.most + 1e-5
+        if shared is not None and n:
+            bound += np.maximum.reduceat(shared, [at for at, _, _ in self.blocks], axis=1)
         for b in np.argsort(-bound.sum(axis=0), kind="stable"):
             at, held, weights = self.blocks[b]
             open_ = np.flatnonzero((bound[:, b] > 2e-5) & ((bound[:, b] * SCALE).astype(np.int64) + 1 >= best[:, 0] // n))
             if len(open_):
-                cosine = np.rint(rows[np.ix_(open_, held)] @ weights * SCALE).astype(np.int64)
+                cosine = rows[np.ix_(open_, held)] @ weights
+                if shared is not None:
+                    cosine += shared[open_, at:at + weights.shape[1]]
+                cosine = np.rint(cosine * SCALE).astype(np.int64)
                 code = np.where(cosine > 0, cosine * n + (n - 1 - np.arange(at, at + weights.shape[1])), -1)
                 best[open_] = np.sort(np.partition(np.hstack([best[open_], code]), -k, axis=1)[:, -k:], axis=1)
         best = best[:, ::-1]
@@ -99,13 +131,14 @@ class ToxicityIndex:
         return np.where(np.isnan(votes), self.alone, 1 / (1 + np.exp(-(slope * np.nan_to_num(votes) + shift))))
 
 
-def unit_vectors(texts: list[str], terms: dict[str, int], idf: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of length one; zero for texts without any of the terms."""
-    out = np.zeros((len(texts), len(idf)), np.float32)
-    for row, text in zip(out, texts):
-        for term, n in Counter(filter(terms.__contains__, TERM.findall(text.lower()))).items():
-            row[terms[term]] = (1 + np.log(n)) * idf[terms[term]]
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+def unit_weights(counted: list[Counter], terms: dict[str, int], worth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, term number and weight of every term of the texts that is in ``terms`` and worth something; a text's weights have length one."""
+    row = np.repeat(np.arange(len(counted)), [len(c) for c in counted])
+    term = np.array([terms.get(t, -1) for c in counted for t in c], np.int64)
+    often = np.array([n for c in counted for n in c.values()], float)
+    weight = (1 + np.log(often)) * np.append(worth, 0)[term]
+    row, term, weight = (x[weight > 0] for x in (row, term, weight))
+    return row, term, (weight / np.sqrt(np.bincount(row, weight**2, len(counted)))[row]).astype(np.float32)
 
 
 def _logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -117,41 +150,62 @@ def _logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def telling_terms(labelled: DataFrame, settings: NearestSettings) -> list:
-    """The terms whose documents differ most in their labels (by chi-square), with their document counts."""
-    n, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < toxic < n:
-        return []
-    words = F.array_distinct(F.split(F.lower("text"), TERM_GAP))
-    counts = (labelled.select("toxic", F.explode_outer(words).alias("term")).where("term != ''")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("toxic").alias("hits")).where(F.col("df") >= settings.least_documents))
-    expected = F.col("df") * (toxic / n)
-    gap = F.pow(F.col("hits") - expected, 2) / (expected * (1 - toxic / n) * (1 - F.col("df") / (n + 1)))
-    return counts.withColumn("gap", gap).orderBy(F.desc("gap"), "term").limit(settings.terms).withColumn("n", F.lit(n)).collect()
+def term_counts(texts: DataFrame) -> DataFrame:
+    """``(term, df, hits)``: how many rows of ``texts`` hold each term, and the sum of their labels."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            df, hits = Counter(), Counter()
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                held = {*TERM.findall(text.lower())}
+                df.update(held)
+                if toxic:
+                    hits.update(dict.fromkeys(held, toxic))
+            yield pd.DataFrame({"term": list(df), "df": list(df.values()), "hits": [float(hits[t]) for t in df]})
+
+    return texts.select("text", "toxic").mapInPandas(count, "term string, df bigint, hits double").groupBy("term").agg(
+        F.sum("df").alias("df"), F.sum("hits").alias("hits"))
+
+
+def term_worth(df: np.ndarray, hits: np.ndarray, n: int, toxic: float) -> np.ndarray:
+    """Inverse document frequency times the correlation of term and label; 0 where all labels are the same."""
+    spread = df * (1 - df / (n + 1)) * toxic * (1 - toxic / max(n, 1))
+    return (1 + np.log(n / df)) * np.abs(hits - df * toxic / max(n, 1)) / np.sqrt(np.where(spread > 0, spread, np.inf))
 
 
 def learn_toxicity(labelled: DataFrame, settings: NearestSettings = NearestSettings()) -> ToxicityIndex:
     """An index of ``labelled (doc_id, text, toxic)``; rows without a label or text are left out."""
-    known = labelled.where("toxic is not null and text is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    chosen = telling_terms(known, settings)
-    terms = {r.term: i for i, r in enumerate(chosen)}
-    idf = np.array([1 + np.log(r.n / r.df) for r in chosen])
-
-    @F.pandas_udf("array<float>")
-    def vector(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(unit_vectors(texts.tolist(), terms, idf)))
-
-    drawn = known.orderBy(F.xxhash64("text"), "doc_id").limit(settings.examples)
-    rows = drawn.select("doc_id", "toxic", vector("text").alias("v")).collect()
-    rows.sort(key=lambda r: (int(np.argmax(r.v)) if r.v and any(r.v) else -1, r.doc_id is None, r.doc_id))  # like examples share blocks
-    weights = np.array([r.v for r in rows], np.float32).reshape(len(rows), len(idf))
-    labels = np.array([r.toxic for r in rows], float)
-    index = ToxicityIndex(terms, idf, weights, np.array([-1 if r.doc_id is None else r.doc_id for r in rows], np.int64), labels, settings)
-    none = ~weights.any(axis=1)
-    index.alone = float((labels[none].sum() + labels.mean()) / (none.sum() + 1)) if len(rows) else 0.0
-    if (~none).any():
-        near, cosine = index.nearest(weights, settings.neighbours + 1)
-        cosine = np.where(near == np.arange(len(rows))[:, None], 0, cosine)
+    known = labelled.where("toxic is not null and text is not null")
+    texts = save(known.select("text", "doc_id", F.col("toxic").cast("int").cast("double").alias("toxic")), "toxicity")
+    drawn = texts.orderBy(F.xxhash64("text"), "doc_id").limit(settings.examples).collect()
+    counted = [Counter(TERM.findall(r.text.lower())) for r in drawn]
+    held = Counter(t for c in counted for t in c)
+    terms = {t: i for i, t in enumerate(sorted(held, key=lambda t: (-held[t], t)))}
+    names = texts.sparkSession.createDataFrame(pa.table({"term": pa.array(terms, pa.string()), "number": pa.array(range(len(terms)), pa.int64())}))
+    found = term_counts(texts).join(names, "term").select("number", "df", "hits").toArrow().to_pandas().sort_values("number")
+    n, toxic = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
+    worth = term_worth(found["df"].to_numpy(float), found["hits"].to_numpy(float), n, toxic)
+
+    row, term, weight = unit_weights(counted, terms, worth)
+    del counted, held, found  # large on the driver
+    common = min(settings.common, len(terms))
+    often = term < common
+    weights = np.zeros((len(drawn), common), np.float32)
+    weights[row[often], term[often]] = weight[often]
+    like = weights.argmax(axis=1) if common else np.zeros(len(drawn), int)
+    order = sorted(range(len(drawn)), key=lambda i: (like[i], drawn[i].doc_id is None, drawn[i].doc_id, drawn[i].text))  # like examples share blocks
+    place = np.argsort(order)
+    by_term = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+    begins = np.searchsorted(term[by_term], np.arange(common, len(terms) + 1))
+    labels = np.array([drawn[i].toxic for i in order], float)
+    ids = np.array([-1 if drawn[i].doc_id is None else drawn[i].doc_id for i in order], np.int64)
+    index = ToxicityIndex(terms, worth, weights[order], ids, labels, settings, (begins, place[row[by_term]].astype(np.int32), weight[by_term]))
+    none = ~np.isin(order, row)
+    index.alone = float((labels[none].sum() + labels.mean()) / (none.sum() + 1)) if len(drawn) else 0.0
+    if len(row):
+        parts = [index.nearest_texts([drawn[i].text for i in order[at:at + BATCH]], settings.neighbours + 1) for at in range(0, len(order), BATCH)]
+        near, cosine = (np.concatenate(p) for p in zip(*parts))
+        cosine = np.where(near == np.arange(len(order))[:, None], 0, cosine)
         votes = index.votes(near, cosine)
         index.curve = _logistic(votes[~np.isnan(votes)], labels[~np.isnan(votes)])
     return index
@@ -163,9 +217,9 @@ def score_toxicity(text: Column, index: ToxicityIndex) -> Column:
     @F.pandas_udf(SCORES)
     def score(batch: pd.Series) -> pd.DataFrame:
         parts = []
-        for at in range(0, len(batch), 2048):
-            near, cosine = index.nearest(index.vectors(batch.iloc[at:at + 2048].fillna("").tolist()), index.settings.neighbours)
-            evidence = [[(int(index.ids[i]), int(index.labels[i]), float(c)) for i, c in zip(a[:index.settings.evidence], b) if i >= 0] for a, b in zip(near, cosine)]
+        for at in range(0, len(batch), BATCH):
+            near, cosine = index.nearest_texts(batch.iloc[at:at + BATCH].fillna("").tolist(), index.settings.neighbours)
+            evidence = [[(int(index.ids[i]), int(index.labels[i] >= 0.5), float(c)) for i, c in zip(a[:index.settings.evidence], b) if i >= 0] for a, b in zip(near, cosine)]
             parts.append(pd.DataFrame({"score": index.scores(index.votes(near, cosine)), "evidence": evidence}))
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"score": [], "evidence": []})
 

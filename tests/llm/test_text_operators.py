@@ -216,3 +216,21 @@ def test_archives_come_back_whole_and_in_order(spark):
     assert (by[1].record_type, by[1].refers_to, by[2].record_type) == ("revisit", 2, "response")
     assert by[1].payload_bytes == by[2].payload_bytes == len(tricky.encode()) and by[1].payload_digest == by[2].payload_digest
     assert by[3].payload_bytes == 0 and by[4].record_type == by[5].record_type == "response"
+
+
+def test_rare_toxic_words_count(spark, prose):
+    # Made-up labels: each of 100 invented bad words stands in three toxic texts only.
+    word = lambda k: "zz" + "abcdefghij"[k // 10] + "abcdefghij"[k % 10]
+    rows = [(i, prose(10, i) + " " + word(i // 3), 1) for i in range(300)] + [(i, prose(11, i), 0) for i in range(300, 1200)]
+    learned = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    asked = spark.createDataFrame([(k, f"{prose(10, 5000 + k)} {word(k)}") for k in range(0, 100, 7)], "k int, text string")
+    for r in asked.select("k", toxicity.score_toxicity(F.col("text"), learned).alias("s")).collect():
+        assert {e.example // 3 for e in r.s.evidence} == {r.k} and r.s.score > 0.5
+
+
+def test_blocks_and_short_lists_give_the_same_neighbours(spark, prose):
+    known = spark.createDataFrame([(i, prose(20, i), i % 3 % 2) for i in range(200)], "doc_id bigint, text string, toxic int")
+    texts = [prose(20, 900 + i) for i in range(30)]
+    found = [toxicity.learn_toxicity(known, toxicity.NearestSettings(common=common, block=16)) for common in (0, 40, 1000)]
+    near = [[{*index.ids[row].tolist()} for row in index.nearest_texts(texts, 5)[0]] for index in found]
+    assert near[0] == near[1] == near[2]
