@@ -13,7 +13,8 @@ so far.  The result equals that of comparing with every example.
 The nearest examples vote with their cosine as weight.  A logistic curve, fitted
 on the examples with each left out of its own vote, turns votes into scores.
 
-Term counts come from every learned row.  The
+Equal texts are one example, labelled with the toxic share of its copies, and
+count once in the term counts, which come from every learned text.  The
 index holds at most ``examples`` texts, drawn by a hash of the text, and all their
 terms: its size follows from theirs, and it is sent to all tasks.
 
@@ -176,8 +177,8 @@ def term_worth(df: np.ndarray, hits: np.ndarray, n: int, toxic: float) -> np.nda
 def learn_toxicity(labelled: DataFrame, settings: NearestSettings = NearestSettings()) -> ToxicityIndex:
     """An index of ``labelled (doc_id, text, toxic)``; rows without a label or text are left out."""
     known = labelled.where("toxic is not null and text is not null")
-    texts = save(known.select("text", "doc_id", F.col("toxic").cast("int").cast("double").alias("toxic")), "toxicity")
-    drawn = texts.orderBy(F.xxhash64("text"), "doc_id").limit(settings.examples).collect()
+    texts = save(known.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg(F.col("toxic").cast("int")).alias("toxic")), "toxicity")
+    drawn = texts.orderBy(F.xxhash64("text"), "text").limit(settings.examples).collect()
     counted = [Counter(TERM.findall(r.text.lower())) for r in drawn]
     held = Counter(t for c in counted for t in c)
     terms = {t: i for i, t in enumerate(sorted(held, key=lambda t: (-held[t], t)))}

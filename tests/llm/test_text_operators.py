@@ -234,3 +234,11 @@ def test_blocks_and_short_lists_give_the_same_neighbours(spark, prose):
     found = [toxicity.learn_toxicity(known, toxicity.NearestSettings(common=common, block=16)) for common in (0, 40, 1000)]
     near = [[{*index.ids[row].tolist()} for row in index.nearest_texts(texts, 5)[0]] for index in found]
     assert near[0] == near[1] == near[2]
+
+
+def test_copies_are_one_toxicity_example(spark, prose):
+    # Made-up labels: one text has 500 copies, a fifth of them labelled toxic.
+    rows = [(i + 100, prose(20, 0), int(i % 5 == 0)) for i in range(500)] + [(i, prose(20, i), i % 2) for i in range(1, 40)]
+    learned = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"), toxicity.NearestSettings(examples=40))
+    assert sorted(learned.ids.tolist()) == [*range(1, 40), 100]
+    assert learned.labels[learned.ids == 100].tolist() == [0.2]
