@@ -7,8 +7,9 @@ any one term, so random subsets of the lexicon, of several sizes, each give
 a hash of their own: an edited text keeps the hashes of the subsets that the
 edit left alone.
 
-The lexicon holds terms with a document share of at least ``LEAST_SHARE``.  A
-document adds one to each of its distinct terms, so there are at most (mean
+Shares are of distinct documents: those with the same set of terms count as one,
+so that the words of a much copied text stay in the lexicon.  The lexicon holds
+terms with a document share of at least ``LEAST_SHARE``.  A document adds one to each of its distinct terms, so there are at most (mean
 distinct terms) / ``LEAST_SHARE`` of them, whatever the number of documents.
 That bounds the broadcast.
 
@@ -41,10 +42,12 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``(known, subset)``: the terms within the band, counted over all rows, in each random subset that has them."""
-    n = texts.count()
-    found = texts.select(F.explode_outer(terms(F.col(text))).alias("known")).where("known is not null").groupBy("known").agg(F.count(F.lit(1)).alias("df"))
-    within = found.where(F.col("df").between(max(2, math.ceil(LEAST_SHARE * n)), max(2, MOST_SHARE * n)))
+    """``(known, subset)``: the terms within the band, counted once for each distinct set of terms, in each random subset that has them."""
+    distinct = texts.groupBy(F.xxhash64(terms(F.col(text))).alias("whole")).agg(F.min(text).alias("text"))
+    each = F.array(F.lit(None).cast("bigint"))  # one row without a term for every distinct document, which counts them
+    found = save(distinct.select(F.explode(F.concat(terms(F.col("text")), each)).alias("known")).groupBy("known").agg(F.count(F.lit(1)).alias("df")), "imatch")
+    n = found.where("known is null").agg(F.coalesce(F.max("df"), F.lit(0))).first()[0]
+    within = found.where("known is not null").where(F.col("df").between(max(2, math.ceil(LEAST_SHARE * n)), max(2, MOST_SHARE * n)))
     subsets = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(one_in).alias("n")) for k, one_in in enumerate(SUBSETS)))
     own = F.filter(subsets, lambda s: F.pmod(F.xxhash64("known", s.k), s.n) == 0)
     return save(within.select("known", F.explode(own).alias("s")).select("known", F.col("s.k").alias("subset")), "imatch")

@@ -242,3 +242,10 @@ def test_copies_are_one_toxicity_example(spark, prose):
     learned = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"), toxicity.NearestSettings(examples=40))
     assert sorted(learned.ids.tolist()) == [*range(1, 40), 100]
     assert learned.labels[learned.ids == 100].tolist() == [0.2]
+
+
+def test_words_of_a_much_copied_text_stay_in_the_lexicon(spark, prose):
+    rows = [(i, prose(60, 0), prose(60, 0) + " changed") for i in range(100)] + [(i, prose(60, i), "") for i in range(100, 200)]
+    docs = spark.createDataFrame(rows, "id bigint, text string, edited string")
+    found = imatch.fingerprints(docs.where("id = 0"), imatch.build_lexicon(docs), ["id"], ["text", "edited"])
+    assert found.select(imatch.likeness(F.col("text"), F.col("edited")).alias("near")).first().near > 0.5
