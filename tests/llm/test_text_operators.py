@@ -249,3 +249,11 @@ def test_words_of_a_much_copied_text_stay_in_the_lexicon(spark, prose):
     docs = spark.createDataFrame(rows, "id bigint, text string, edited string")
     found = imatch.fingerprints(docs.where("id = 0"), imatch.build_lexicon(docs), ["id"], ["text", "edited"])
     assert found.select(imatch.likeness(F.col("text"), F.col("edited")).alias("near")).first().near > 0.5
+
+
+def test_turns_without_a_conversation_stand_alone(spark):
+    # Made-up chat turns: the first begins conversation 1, the next two are equal.
+    turns = [(None, 0, "user", "hello"), (None, 0, "user", "bye"), (None, 0, "user", "bye"), (None, 1, "bot", None), (1, 0, "user", "hello"), (1, 1, "bot", "hi")]
+    found = snapshots.render_conversations(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.n_copies, r.text) for r in found) == [
+        (0, 1, 1, "<|bot|>\n\n"), (0, 1, 2, "<|user|>\nbye\n"), (1, 2, 1, "<|user|>\nhello\n<|bot|>\nhi\n")]
