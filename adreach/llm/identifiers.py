@@ -90,7 +90,7 @@ def _luhn(digits: Column) -> Column:
 def _valid(kind: str, hit: Column) -> Column:
     digits = F.regexp_replace(hit, "[^0-9]", "")
     if kind == "ip":
-        return F.forall(F.split(hit, r"\."), lambda part: F.regexp_replace(part, "^0++(?=[0-9])", "").rlike(
+        return F.forall(F.split(hit, r"\."), lambda part: F.regexp_replace(part, "^0+(?=[0-9])", "").rlike(
             "^(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     if kind == "card":
         return F.when(F.char_length(digits).between(16, 19), _luhn(digits)).otherwise(False)

@@ -257,3 +257,10 @@ def test_turns_without_a_conversation_stand_alone(spark):
     found = snapshots.render_conversations(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
     assert sorted((r.conv_id or 0, r.n_turns, r.n_copies, r.text) for r in found) == [
         (0, 1, 1, "<|bot|>\n\n"), (0, 1, 2, "<|user|>\nbye\n"), (1, 2, 1, "<|user|>\nhello\n<|bot|>\nhi\n")]
+
+
+def test_addresses_with_parts_of_zeros(spark):
+    # Made-up addresses.
+    docs = spark.createDataFrame([(1, "at 10.000.000.1 now"), (2, "0000.0.00.007"), (3, "1.2.3.0256")], "doc_id bigint, text string")
+    found = {r.doc_id: r.listed for r in identifiers.find_identifiers(docs).select("doc_id", identifiers.listed(F.col("base")).alias("listed")).collect()}
+    assert found == {1: "ip:3:15", 2: "ip:0:13", 3: ""}
