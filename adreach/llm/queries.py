@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adreach.llm import identifiers, imatch, language, mixing, pieces, repetition, simhash, snapshots, toxicity, warc
+from adreach.llm import (
+    identifiers, imatch, language, mixing, packing, pieces, repetition, simhash, snapshots, spelling, toxicity, vector_codes, warc,
+)
 from adreach.llm.columns import hash_share, words_of
 from adreach.session import save, work_path
 from adreach.sources.tables import table_path
@@ -116,3 +118,28 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = _documents(spark, base_dir).select("doc_id", "text", pieces.encode_pieces(F.col("text"), model).alias("pieces"))
     decoded = encoded.withColumn("decoded", pieces.decode_pieces(F.col("pieces"), model))
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's 16-part code with its squared error, and the errors summed over equal labels."""
+    rows = spark.read.parquet(table_path(base_dir, "embeddings"))
+    books = vector_codes.learn_codebooks(rows)
+    coded = save(vector_codes.finite_vectors(rows).select("vec_id", "label", vector_codes.encode_vectors(F.col("embedding"), books).alias("c"))
+                 .select("vec_id", "label", "c.*"), "codes")
+    by_label = save(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "codes")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sequence and place of every document's pieces, packed into sequences of 1024 tokens, with a checksum of their ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    cut = packing.document_pieces(_documents(spark, base_dir).select("doc_id", "text"), path)
+    placed = packing.pack_pieces(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return placed.withColumn("length", F.col("length").cast("bigint"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every common word's near words, and the more frequent spelling that it goes back to."""
+    found = spelling.spelling_groups(spelling.count_words(_documents(spark, base_dir)))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
