@@ -90,7 +90,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _documents(spark, base_dir)
     held_out = F.coalesce(hash_share(F.col("doc_id"), 5) == 0, F.lit(False))
     labels = spark.read.parquet(table_path(base_dir, "labels")).select("doc_id", "toxic")
-    index = toxicity.learn_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    index = toxicity.learn_toxicity(docs.where(~held_out).select("doc_id", "text"), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score_toxicity(F.col("text"), index).alias("s"))
     return scored.select("doc_id", "held_out", "s.score", (F.col("s.score") >= 0.5).cast("int").alias("predicted"), "s.evidence")
 

@@ -1,32 +1,29 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over all terms of the examples.  Few words make a text
-toxic and many give its topic, so a term's weight is also multiplied by how far
-it goes with one label (its correlation with the label).  The labelled examples
-are kept in an inverted index: per term the weights of the examples that hold it.  The
-lists of the commonest terms are long, so they come in blocks, with the largest
-weight of each block.  For a text, the short lists are read whole; with the
-largest weights they bound the cosine with any example of a block, so the long
-lists of a block are read only if its bound can reach the nearest examples found
-so far.  The result equals that of comparing with every example.
-
-The nearest examples vote with their cosine as weight.  A logistic curve, fitted
+Texts are TF-IDF vectors over the terms that tell something about the label.
+Topic words are left out like stop words: a term counts only if it goes with one label
+too clearly for chance, by a likelihood ratio test that allows for the number of terms.
+The labelled examples are kept in an inverted index: per term the weights of the
+examples that hold it, in blocks of like examples, with the largest weight of each
+block.  For a text, the largest weights bound the cosine with any example of a block,
+and a block is read only if its bound can reach the nearest examples found so far.  The
+result equals that of comparing with every example.
+
+The nearest examples vote with their squared cosine as weight.  A logistic curve, fitted
 on the examples with each left out of its own vote, turns votes into scores.
 
-Equal texts are one example, labelled with the toxic share of its copies, and
-count once in the term counts, which come from every learned text.  The
-index holds at most ``examples`` texts, drawn by a hash of the text, and all their
-terms: its size follows from theirs, and it is sent to all tasks.
+Examples are a sample of at most ``examples`` distinct texts, drawn by a hash of the
+text and labelled with the toxic share of the text's copies.  Ids and hashes are all
+that is shuffled to draw them, and only the counts of telling terms reach the driver.
 
-Defined results: a text without any term of the examples, such as an empty or NULL
-one, has no neighbours and gets the toxic share of the examples like it.  Equally
-near examples go by their order in the index.  Terms that no example holds count
-for nothing: they would lower all cosines of a text alike, and so change neither
-its neighbours nor its score.
+Defined results: a text without a telling term, such as an empty or NULL one, has
+no neighbours and gets the toxic share of the examples like it.  Without any
+label every score is 0.5.  Equally near examples go by their order in the index.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -34,7 +31,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +39,15 @@ from adreach.session import save
 TERM = re.compile(r"[^\W\d_]+")
 SCORES = "score double, evidence array<struct<example:bigint,toxic:int,cosine:double>>"
 SCALE = 1 << 20
-BATCH = 64  # texts compared at once; their lists are read together
+BATCH = 256  # texts compared at once
+HASHES = 1 << 31
 
 
 @dataclass(frozen=True)
 class NearestSettings:
-    """Examples in the index, how many terms have their lists in blocks of which size, and how many neighbours vote and are given as evidence."""
+    """Examples in the index, examples in a block, and how many neighbours vote and are given as evidence."""
 
-    examples: int = 4096
-    common: int = 256
+    examples: int = 8192
     block: int = 64
     neighbours: int = 15
     evidence: int = 3
@@ -59,21 +55,16 @@ class NearestSettings:
 
 @dataclass
 class ToxicityIndex:
-    """Example weights by term, and the curve from votes to scores.
-
-    ``weights`` has a column for each of the first, commonest terms; ``rare`` holds
-    the lists of the others: where each begins, then examples and weights.
-    """
+    """The weight of each telling term in each example, and the curve from votes to scores."""
 
     terms: dict[str, int]
-    worth: np.ndarray
+    rarity: np.ndarray
     weights: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     settings: NearestSettings
-    rare: tuple[np.ndarray, np.ndarray, np.ndarray] = (np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32))
     curve: tuple[float, float] = (0.0, 0.0)
-    alone: float = 0.0
+    alone: float = 0.5
     blocks: list = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -86,60 +77,44 @@ class ToxicityIndex:
 
     def nearest_texts(self, texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
         """``nearest`` for texts."""
-        row, term, weight = unit_weights([Counter(TERM.findall(t.lower())) for t in texts], self.terms, self.worth)
-        n, common = len(self.weights), self.weights.shape[1]
-        rows = np.zeros((len(texts), common), np.float32)
-        often = term < common
-        rows[row[often], term[often]] = weight[often]
-        begins, examples, weights = self.rare
-        row, term, weight = row[~often], term[~often] - common, weight[~often]
-        length = begins[term + 1] - begins[term]
-        at = np.arange(length.sum()) + np.repeat(begins[term] - np.cumsum(length) + length, length)
-        shared = np.bincount(np.repeat(row * n, length) + examples[at], np.repeat(weight, length) * weights[at], len(texts) * n)
-        return self.nearest(rows, k, shared.reshape(len(texts), n).astype(np.float32))
-
-    def nearest(self, rows: np.ndarray, k: int, shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples of each row; position -1 where there are fewer.
-
-        ``rows`` hold the weights of the common terms; ``shared`` is what the others add to the cosine with each example.
-        """
+        counts = np.zeros((len(texts), len(self.terms)), np.float32)
+        for i, text in enumerate(texts):
+            for term, n in Counter(filter(self.terms.__contains__, TERM.findall(text.lower()))).items():
+                counts[i, self.terms[term]] = n
+        return self.nearest(unit_weights(counts, self.rarity), k)
+
+    def nearest(self, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the ``k`` nearest examples of each row of weights; position -1 where there are fewer."""
         n = len(self.weights)
         best = np.full((len(rows), k), -1, np.int64)  # cosine and position in one number, the larger the nearer
         bound = rows @ self.most + 1e-5
-        if shared is not None and n:
-            bound += np.maximum.reduceat(shared, [at for at, _, _ in self.blocks], axis=1)
         for b in np.argsort(-bound.sum(axis=0), kind="stable"):
             at, held, weights = self.blocks[b]
             open_ = np.flatnonzero((bound[:, b] > 2e-5) & ((bound[:, b] * SCALE).astype(np.int64) + 1 >= best[:, 0] // n))
             if len(open_):
-                cosine = rows[np.ix_(open_, held)] @ weights
-                if shared is not None:
-                    cosine += shared[open_, at:at + weights.shape[1]]
-                cosine = np.rint(cosine * SCALE).astype(np.int64)
+                cosine = np.rint(rows[np.ix_(open_, held)] @ weights * SCALE).astype(np.int64)
                 code = np.where(cosine > 0, cosine * n + (n - 1 - np.arange(at, at + weights.shape[1])), -1)
                 best[open_] = np.sort(np.partition(np.hstack([best[open_], code]), -k, axis=1)[:, -k:], axis=1)
         best = best[:, ::-1]
-        return np.where(best < 0, -1, n - 1 - best % n), np.where(best < 0, 0, best // n) / SCALE
+        return np.where(best < 0, -1, n - 1 - best % max(n, 1)), np.where(best < 0, 0, best // max(n, 1)) / SCALE
 
     def votes(self, near: np.ndarray, cosine: np.ndarray) -> np.ndarray:
         """The share of toxic examples among the nearest, by squared cosine; NaN without any."""
         weight = cosine**2
         total = weight.sum(axis=1)
-        return np.where(total > 0, (weight * self.labels[near]).sum(axis=1) / np.where(total > 0, total, 1), np.nan)
+        labels = np.append(self.labels, 0)[near]
+        return np.where(total > 0, (weight * labels).sum(axis=1) / np.where(total > 0, total, 1), np.nan)
 
     def scores(self, votes: np.ndarray) -> np.ndarray:
         slope, shift = self.curve
         return np.where(np.isnan(votes), self.alone, 1 / (1 + np.exp(-(slope * np.nan_to_num(votes) + shift))))
 
 
-def unit_weights(counted: list[Counter], terms: dict[str, int], worth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, term number and weight of every term of the texts that is in ``terms`` and worth something; a text's weights have length one."""
-    row = np.repeat(np.arange(len(counted)), [len(c) for c in counted])
-    term = np.array([terms.get(t, -1) for c in counted for t in c], np.int64)
-    often = np.array([n for c in counted for n in c.values()], float)
-    weight = (1 + np.log(often)) * np.append(worth, 0)[term]
-    row, term, weight = (x[weight > 0] for x in (row, term, weight))
-    return row, term, (weight / np.sqrt(np.bincount(row, weight**2, len(counted)))[row]).astype(np.float32)
+def unit_weights(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of rows of term counts, each row of length one or zero."""
+    weight = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * rarity
+    length = np.sqrt((weight**2).sum(axis=1, keepdims=True))
+    return (weight / np.where(length > 0, length, 1)).astype(np.float32)
 
 
 def _logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -151,64 +126,79 @@ def _logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def term_counts(texts: DataFrame) -> DataFrame:
-    """``(term, df, hits)``: how many rows of ``texts`` hold each term, and the sum of their labels."""
+def draw_examples(docs: DataFrame, labels: DataFrame, examples: int) -> DataFrame:
+    """``(example, text, toxic)``: at most ``examples`` distinct texts of ``docs (doc_id, text)``, drawn by a hash.
+
+    ``example`` is the smallest id of the text's labelled copies and ``toxic`` the share that is labelled toxic.
+    """
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash"))
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = save(hashed.join(known, "doc_id").groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")), "toxicity")
+    order = F.pmod(F.xxhash64("hash"), F.lit(HASHES))
+    n = texts.count()
+    below = HASHES if n <= examples else int(HASHES * (examples + 6 * examples**0.5) / n)  # a few more than asked for, cut below
+    drawn = texts.where(order < below).orderBy(order, "hash").limit(examples)
+    return docs.join(drawn, "doc_id").where(F.xxhash64("text") == F.col("hash")).select(F.col("doc_id").alias("example"), "text", "toxic").dropDuplicates(["example"])
+
+
+def example_terms(drawn: DataFrame) -> DataFrame:
+    """``(example, toxic, term, n)``: how often each example holds each term, and a row without a term for each example."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            df, hits = Counter(), Counter()
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                held = {*TERM.findall(text.lower())}
-                df.update(held)
-                if toxic:
-                    hits.update(dict.fromkeys(held, toxic))
-            yield pd.DataFrame({"term": list(df), "df": list(df.values()), "hits": [float(hits[t]) for t in df]})
-
-    return texts.select("text", "toxic").mapInPandas(count, "term string, df bigint, hits double").groupBy("term").agg(
-        F.sum("df").alias("df"), F.sum("hits").alias("hits"))
-
-
-def term_worth(df: np.ndarray, hits: np.ndarray, n: int, toxic: float) -> np.ndarray:
-    """Inverse document frequency times the correlation of term and label; 0 where all labels are the same."""
-    spread = df * (1 - df / (n + 1)) * toxic * (1 - toxic / max(n, 1))
-    return (1 + np.log(n / df)) * np.abs(hits - df * toxic / max(n, 1)) / np.sqrt(np.where(spread > 0, spread, np.inf))
-
-
-def learn_toxicity(labelled: DataFrame, settings: NearestSettings = NearestSettings()) -> ToxicityIndex:
-    """An index of ``labelled (doc_id, text, toxic)``; rows without a label or text are left out."""
-    known = labelled.where("toxic is not null and text is not null")
-    texts = save(known.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg(F.col("toxic").cast("int")).alias("toxic")), "toxicity")
-    drawn = texts.orderBy(F.xxhash64("text"), "text").limit(settings.examples).collect()
-    counted = [Counter(TERM.findall(r.text.lower())) for r in drawn]
-    held = Counter(t for c in counted for t in c)
-    terms = {t: i for i, t in enumerate(sorted(held, key=lambda t: (-held[t], t)))}
-    names = texts.sparkSession.createDataFrame(pa.table({"term": pa.array(terms, pa.string()), "number": pa.array(range(len(terms)), pa.int64())}))
-    found = term_counts(texts).join(names, "term").select("number", "df", "hits").toArrow().to_pandas().sort_values("number")
-    n, toxic = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
-    worth = term_worth(found["df"].to_numpy(float), found["hits"].to_numpy(float), n, toxic)
-
-    row, term, weight = unit_weights(counted, terms, worth)
-    del counted, held, found  # large on the driver
-    common = min(settings.common, len(terms))
-    often = term < common
-    weights = np.zeros((len(drawn), common), np.float32)
-    weights[row[often], term[often]] = weight[often]
-    like = weights.argmax(axis=1) if common else np.zeros(len(drawn), int)
-    order = sorted(range(len(drawn)), key=lambda i: (like[i], drawn[i].doc_id is None, drawn[i].doc_id, drawn[i].text))  # like examples share blocks
-    place = np.argsort(order)
-    by_term = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
-    begins = np.searchsorted(term[by_term], np.arange(common, len(terms) + 1))
-    labels = np.array([drawn[i].toxic for i in order], float)
-    ids = np.array([-1 if drawn[i].doc_id is None else drawn[i].doc_id for i in order], np.int64)
-    index = ToxicityIndex(terms, worth, weights[order], ids, labels, settings, (begins, place[row[by_term]].astype(np.int32), weight[by_term]))
-    none = ~np.isin(order, row)
-    index.alone = float((labels[none].sum() + labels.mean()) / (none.sum() + 1)) if len(drawn) else 0.0
-    if len(row):
-        parts = [index.nearest_texts([drawn[i].text for i in order[at:at + BATCH]], settings.neighbours + 1) for at in range(0, len(order), BATCH)]
+            for example, text, toxic in batch.itertuples(index=False):
+                held = Counter(TERM.findall(text.lower()))
+                yield pd.DataFrame({"example": example, "toxic": toxic, "term": [None, *held], "n": [0, *held.values()]})
+
+    return drawn.select("example", "text", "toxic").mapInPandas(count, "example bigint, toxic double, term string, n int")
+
+
+def telling_terms(counted: DataFrame, n: int, toxic: float, by_chance: float = 0.05) -> DataFrame:
+    """``(term, df)`` of the terms that go with one label, from ``example_terms`` of ``n`` examples.
+
+    The bound on the likelihood ratio is the lowest at which no more than a share ``by_chance`` of the terms
+    above it would be expected there if no term had to do with the label.
+    """
+    terms = counted.where("term is not null").groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("toxic").alias("hits"))
+    part = lambda x: F.when(x > 1e-9, x * F.log(x)).otherwise(0.0)
+    df, hits, rest = F.col("df"), F.col("hits"), F.lit(float(n))
+    ratio = 2 * (part(hits) + part(df - hits) + part(toxic - hits) + part(rest - df - toxic + hits)
+                 - part(df) - part(rest - df) - part(F.lit(toxic)) - part(rest - toxic) + part(rest))
+    tenth = F.floor(10 * F.least(ratio, F.lit(200.0))).cast("int")
+    rated = save(terms.select("term", "df", tenth.alias("tenth")), "toxicity")
+    found = sorted(rated.groupBy("tenth").count().collect(), reverse=True)
+    total, above, least = sum(r["count"] for r in found), 0, None
+    for r in found:
+        above += r["count"]
+        if r.tenth > 0 and math.erfc(math.sqrt(r.tenth / 20)) * total <= by_chance * above:
+            least = r.tenth
+    return rated.where(F.lit(False) if least is None else F.col("tenth") >= least).select("term", "df")
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, settings: NearestSettings = NearestSettings()) -> ToxicityIndex:
+    """An index of examples from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``; rows without a label or text are left out."""
+    counted = save(example_terms(draw_examples(docs, labels, settings.examples)), "toxicity")
+    drawn = counted.where("term is null").select("example", "toxic").toPandas().sort_values("example")
+    telling = telling_terms(counted, len(drawn), float(drawn["toxic"].sum()))
+    held = counted.join(telling, "term").select("example", "term", "n", "df").toPandas()
+    frequency = held.groupby("term")["df"].first().sort_values(ascending=False, kind="stable")
+    terms = {term: i for i, term in enumerate(frequency.index)}
+    rarity = 1 + np.log(len(drawn) / frequency.to_numpy(float))
+    counts = np.zeros((len(drawn), len(terms)), np.float32)
+    counts[np.searchsorted(drawn["example"], held["example"]), held["term"].map(terms).to_numpy(np.int64)] = held["n"]
+
+    weights = unit_weights(counts, rarity)
+    order = np.argsort(weights.argmax(axis=1), kind="stable") if len(terms) else np.arange(len(drawn))  # like examples share blocks
+    weights, labels_, ids = weights[order], drawn["toxic"].to_numpy(float)[order], drawn["example"].to_numpy(np.int64)[order]
+    index = ToxicityIndex(terms, rarity, weights, ids, labels_, settings)
+    if len(drawn):
+        none = ~weights.any(axis=1)
+        index.alone = float((labels_[none].sum() + labels_.mean()) / (none.sum() + 1))
+    if len(terms):
+        parts = [index.nearest(weights[at:at + BATCH], settings.neighbours + 1) for at in range(0, len(weights), BATCH)]
         near, cosine = (np.concatenate(p) for p in zip(*parts))
-        cosine = np.where(near == np.arange(len(order))[:, None], 0, cosine)
-        votes = index.votes(near, cosine)
-        index.curve = _logistic(votes[~np.isnan(votes)], labels[~np.isnan(votes)])
+        votes = index.votes(near, np.where(near == np.arange(len(weights))[:, None], 0, cosine))
+        index.curve = _logistic(votes[~np.isnan(votes)], labels_[~np.isnan(votes)])
     return index
 
 
