@@ -13,7 +13,6 @@ If no document can be learned from, every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,17 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 PREDICTION = "lang_pred string, score double, margin double, rejected boolean"
 
 
 @dataclass(frozen=True)
 class DictionaryLimits:
-    """The learned sample: about ``docs`` documents a language, ``chars`` of each, ``bytes`` in a dictionary."""
+    """The learned sample: at most ``docs`` documents a language, and of each ``pieces`` pieces of ``chars`` characters."""
 
     docs: int = 200
-    chars: int = 2000
-    bytes: int = 100_000
+    pieces: int = 5
+    chars: int = 100
 
 
 def _bytes(text: str) -> bytes:
@@ -42,23 +40,34 @@ def _bytes(text: str) -> bytes:
     return text.lower().encode("utf-8", "surrogatepass")
 
 
+def sampled_pieces(text: Column, pieces: int, chars: int) -> Column:
+    """Pieces from hashed places throughout a text, one from each of ``pieces`` equal stretches; a short text is taken whole."""
+    size = F.char_length(text)
+
+    def piece(k: int) -> Column:
+        begin, end = F.floor(size * k / pieces), F.floor(size * (k + 1) / pieces)
+        return F.substring(text, (begin + F.pmod(F.xxhash64(text, F.lit(k)), end - begin - chars + 1) + 1).cast("int"), F.lit(chars))
+
+    return F.when(size <= pieces * (chars + 1), text).otherwise(F.concat_ws("\n", *map(piece, range(pieces))))
+
+
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
                        limits: DictionaryLimits = DictionaryLimits()) -> dict[str, bytes]:
     """A dictionary for every language of ``labelled``, from a fixed pseudo-random sample of its documents.
 
-    Languages with more documents come first; they win ties.
+    All pieces of the sample are in it.  Languages with more documents come first; they win ties.
     """
-    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(lang).alias("lang"), F.left(F.col(text), F.lit(limits.chars)).alias("text"))
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("known"))
-    one_in = F.greatest(F.lit(1), F.floor(F.col("known") / limits.docs))
+    one_in = F.greatest(F.lit(1), F.floor(F.col("known") / (4 * limits.docs)))  # about four for each slot, so that few stay empty
     order = F.xxhash64("text")
     drawn = (known.join(F.broadcast(counts), "lang").where(F.pmod(order, one_in) == 0)
-             .groupBy("known", "lang", F.pmod(F.shiftright(order, 32), F.lit(2 * limits.docs)).alias("slot")).agg(F.min("text").alias("text")))
-    pieces: dict[str, list[bytes]] = {}
+             .select("known", "lang", order.alias("order"), sampled_pieces(F.col("text"), limits.pieces, limits.chars).alias("text"))
+             .groupBy("known", "lang", F.pmod(F.shiftright("order", 32), F.lit(limits.docs)).alias("slot")).agg(F.min_by("text", "order").alias("text")))
+    parts: dict[str, list[bytes]] = {}
     for row in sorted(drawn.collect(), key=lambda r: (-r.known, r.lang, r.slot)):
-        pieces.setdefault(row.lang, []).append(_bytes(row.text))
-    return {name: b"\n".join(parts)[-limits.bytes:] for name, parts in pieces.items()}
+        parts.setdefault(row.lang, []).append(_bytes(row.text))
+    return {name: b"\n".join(own) for name, own in parts.items()}
 
 
 def predict_language(text: Column, dictionaries: dict[str, bytes], level: int = 6, piece: int = 4096,
@@ -82,7 +91,7 @@ def predict_language(text: Column, dictionaries: dict[str, bytes], level: int =
             yield pd.DataFrame([answer(t, coders) for t in batch], columns=["lang_pred", "score", "margin", "rejected"])
 
     def answer(one: str | None, coders) -> tuple:
-        if not one or not coders or not LETTER.search(one):
+        if not one or not coders or not any(map(str.isalpha, one)):
             return UNDETERMINED, 0.0, 0.0, True
         data = _bytes(one)
         parts = [data[k:k + piece] for k in range(0, len(data), piece)]
