@@ -196,12 +196,12 @@ def find_identifiers(docs: DataFrame, text: str = "text", settings: Bootstrap =
 
     Existing columns of these names, and of the name ``tokens``, are replaced.
     """
-    row = free_name(docs, "_row")
+    row, more = free_name(docs, "_row"), free_name(docs, "_more")
     scanned = save(scan_identifiers(docs, text).drop(text).withColumn(row, F.monotonically_increasing_id()), "identifiers")
     base = F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
-    return (scanned.join(discover(scanned, row, settings), row, "left").withColumn("base", base)
-            .withColumn("spans", F.concat("base", F.coalesce("more", F.array().cast("array<struct<kind:string,start:int,end:int>>"))))
-            .drop(row, "more", "tokens"))
+    return (scanned.join(discover(scanned, row, settings).withColumnRenamed("more", more), row, "left").withColumn("base", base)
+            .withColumn("spans", F.concat("base", F.coalesce(more, F.array().cast("array<struct<kind:string,start:int,end:int>>"))))
+            .drop(row, more, "tokens"))
 
 
 def mask_identifiers(docs: DataFrame, text: str = "text", settings: Bootstrap = Bootstrap()) -> DataFrame:

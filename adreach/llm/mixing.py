@@ -94,23 +94,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), m
     times = save(slot_schedule(sources.select("number", "slots", "blocks", F.lit(most).alias("most")))
                  .groupBy("number", "block").agg(F.count(F.lit(1)).alias("times")), "mixing") if plan else None
 
-    row, order, bucket, start = (free_name(docs, c) for c in ("_row", "_order", "_bucket", "_start"))
     buckets = max(1, sum(r.rows for r in sums) // BUCKET_ROWS)
     plain = docs.drop(*({"source_size", "target", "taken"} & {*docs.columns}))
-    own = (plain.join(sources, F.col(source).eqNullSafe(F.col("s"))).withColumn(order, F.xxhash64(F.lit(seed), key, size))
-           .withColumn(bucket, F.pmod(F.col(order), F.lit(buckets))).withColumn(row, F.monotonically_increasing_id()))
-    own = save(own, "mixing")
+    held = plain.select(F.struct(*plain.columns).alias("doc"), F.col(source).alias("source"), F.col(size).alias("n"),
+                        F.xxhash64(F.lit(seed), key, size).alias("order"), F.monotonically_increasing_id().alias("row"))
+    own = save(held.join(sources, F.col("source").eqNullSafe(F.col("s"))).withColumn("bucket", F.pmod("order", F.lit(buckets))), "mixing")
+    columns = [F.col(f"doc.`{c}`").alias(c) for c in plain.columns] + [F.col("source_size"), F.col("target")]
     if times is None:
-        return own.select(*plain.columns, "source_size", "target", F.col("width").alias("taken"))
-    line = Window.partitionBy("number", bucket).orderBy(order, row).rowsBetween(Window.unboundedPreceding, -1)
-    laid = (own.where(F.col(size) > 0).select(row, "number", bucket, order, "width", F.col(size).alias("n"))
-            .withColumn(start, F.coalesce(F.sum("n").over(line), F.lit(0)))
-            .join(_before(own.select("number", bucket, F.col(size).alias("n")), "number", bucket, F.col("n")), ["number", bucket])
-            .withColumn("a", F.col(start) + F.col("before")).withColumn("b", F.col("a") + F.col("n")))
+        return own.select(*columns, F.col("width").alias("taken"))
+    line = Window.partitionBy("number", "bucket").orderBy("order", "row").rowsBetween(Window.unboundedPreceding, -1)
+    laid = (own.where("n > 0").select("row", "number", "bucket", "width", "n", F.coalesce(F.sum("n").over(line), F.lit(0)).alias("start"))
+            .join(_before(own, "number", "bucket", F.col("n")), ["number", "bucket"])
+            .withColumn("a", F.col("start") + F.col("before")).withColumn("b", F.col("a") + F.col("n")))
     parts = laid.withColumn("block", F.explode(F.sequence(F.floor(F.col("a") / F.col("width")), F.floor((F.col("b") - 1) / F.col("width")))))
     inside = F.least("b", (F.col("block") + 1) * F.col("width")) - F.greatest("a", F.col("block") * F.col("width"))
-    taken = parts.join(times, ["number", "block"]).groupBy(row).agg(F.sum(inside * F.col("times")).alias("taken"))
-    return own.join(taken, row, "left").select(*plain.columns, "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+    taken = parts.join(times, ["number", "block"]).groupBy("row").agg(F.sum(inside * F.col("times")).alias("taken"))
+    return own.join(taken, "row", "left").select(*columns, F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", weights: tuple[float, ...] = (1.0, 2.0, 3.0),

@@ -61,6 +61,7 @@ def render_conversations(turns: DataFrame, opening: str = "<|{role}|>\n", closin
 
     ``opening`` and ``closing`` stand around the text of each turn; ``{role}`` is its role.
     """
+    turns = turns.select("conv_id", "turn", "role", "text")
     before, after = opening.split("{role}")
     empty = lambda c: F.coalesce(F.col(c), F.lit(""))
     said = F.concat(F.lit(before), empty("role"), F.lit(after), empty("text"), F.lit(closing))
