@@ -21,7 +21,7 @@ ODD_SCHEMA = "doc_id bigint, text string, source string"
 @pytest.fixture(scope="module")
 def odd(spark):
     return spark.createDataFrame(ODD, ODD_SCHEMA).select(
-        "*", F.lit(7).alias("repetition"), F.lit(8).alias("_row"), F.lit(9).alias("tokens"), F.lit(10).alias("spans"))
+        "*", *(F.lit(k).alias(name) for k, name in enumerate(("repetition", "_row", "tokens", "spans", "more", "number", "width", "s", "row", "doc", "n", "order"))))
 
 
 @pytest.fixture(scope="module")
@@ -169,6 +169,22 @@ def test_mixture_meets_its_targets(spark, odd):
     assert mixing.mixed_documents(odd.limit(0)).count() == 0
 
 
+def learn_toxicity(known, **settings):
+    return toxicity.learn_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"), toxicity.NearestSettings(**settings))
+
+
+def test_long_texts_teach_all_their_language(spark):
+    # Made-up texts: the invented language shows only after a long heading that both languages share.
+    heading = "0123456789 the same heading " * 120
+    say = lambda syllables, seed: " ".join("".join(random.Random(seed * 997 + k).choices(syllables, k=3)) for k in range(800))
+    one, two = ["ba", "lo", "mi", "ret"], ["zhu", "xe", "qua", "vyn"]
+    known = spark.createDataFrame([(heading + say(s, i), name) for s, name in ((one, "one"), (two, "two")) for i in range(20)], "text string, lang string")
+    learned = language.learn_dictionaries(known)
+    asked = spark.createDataFrame([(say(one, 99), "one"), (say(two, 98), "two")], "text string, want string")
+    for r in asked.select("want", language.predict_language(F.col("text"), learned).alias("p")).collect():
+        assert r.p.lang_pred == r.want and not r.p.rejected
+
+
 def test_toxic_neighbours_are_exact_and_scores_separate(spark, odd, prose):
     rng = np.random.default_rng(0)
     rows = rng.random((300, 30)) * (rng.random((300, 30)) < 0.15)
@@ -178,11 +194,11 @@ def test_toxic_neighbours_are_exact_and_scores_separate(spark, odd, prose):
     # Made-up labels: texts with two invented bad words are toxic.
     bad = lambda i: prose(30, i) + " grubble snark"
     known = spark.createDataFrame([(i, bad(i) if i % 4 == 0 else prose(30, i), int(i % 4 == 0)) for i in range(200)], "doc_id bigint, text string, toxic int")
-    learned = toxicity.learn_toxicity(known)
+    learned = learn_toxicity(known)
     asked = odd.select("text").unionByName(spark.createDataFrame([(bad(900),)], "text string"))
     scores = {r.text: r.s.score for r in asked.select("text", toxicity.score_toxicity(F.col("text"), learned).alias("s")).collect()}
     assert scores.pop(bad(900)) > 0.5 > max(scores.values())
-    assert toxicity.learn_toxicity(known.limit(0)).alone == 0.0
+    assert learn_toxicity(known.limit(0)).alone == 0.5
 
 
 def test_snapshots_collapse_to_maximal_conversations(spark):
@@ -195,6 +211,8 @@ def test_snapshots_collapse_to_maximal_conversations(spark):
     assert {*found} == {3, 5, 6} and found[3].n_copies == 2 and found[6].n_turns == 1
     assert found[3].text == "<|user|>\nhello\n<|bot|>\nhi\n<|user|>\nhow are you\n<|bot|>\nfine\n"
     assert snapshots.render_conversations(table.limit(0)).count() == 0
+    clashing = table.select("*", *(F.lit(1).alias(name) for name in ("n_turns", "n_copies", "whole", "said")))
+    assert {*snapshots.render_conversations(clashing).collect()} == {*found.values()}
 
 
 def test_loser_tree_merges_any_runs():
@@ -215,6 +233,8 @@ def test_archives_come_back_whole_and_in_order(spark):
     by = {r.page_id: r for r in found}
     assert (by[1].record_type, by[1].refers_to, by[2].record_type) == ("revisit", 2, "response")
     assert by[1].payload_bytes == by[2].payload_bytes == len(tricky.encode()) and by[1].payload_digest == by[2].payload_digest
+    payloads = {r.page_id: r.payload for r in warc.read_payloads(spark, [by[2], by[4], by[1]]).collect()}
+    assert payloads == {2: tricky.encode(), 4: b"small", 1: None}  # each read through its index row alone
     assert by[3].payload_bytes == 0 and by[4].record_type == by[5].record_type == "response"
 
 
@@ -222,24 +242,24 @@ def test_rare_toxic_words_count(spark, prose):
     # Made-up labels: each of 100 invented bad words stands in three toxic texts only.
     word = lambda k: "zz" + "abcdefghij"[k // 10] + "abcdefghij"[k % 10]
     rows = [(i, prose(10, i) + " " + word(i // 3), 1) for i in range(300)] + [(i, prose(11, i), 0) for i in range(300, 1200)]
-    learned = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    learned = learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
     asked = spark.createDataFrame([(k, f"{prose(10, 5000 + k)} {word(k)}") for k in range(0, 100, 7)], "k int, text string")
     for r in asked.select("k", toxicity.score_toxicity(F.col("text"), learned).alias("s")).collect():
         assert {e.example // 3 for e in r.s.evidence} == {r.k} and r.s.score > 0.5
 
 
-def test_blocks_and_short_lists_give_the_same_neighbours(spark, prose):
-    known = spark.createDataFrame([(i, prose(20, i), i % 3 % 2) for i in range(200)], "doc_id bigint, text string, toxic int")
-    texts = [prose(20, 900 + i) for i in range(30)]
-    found = [toxicity.learn_toxicity(known, toxicity.NearestSettings(common=common, block=16)) for common in (0, 40, 1000)]
-    near = [[{*index.ids[row].tolist()} for row in index.nearest_texts(texts, 5)[0]] for index in found]
-    assert near[0] == near[1] == near[2]
+def test_blocks_of_any_size_give_the_same_neighbours(spark, prose):
+    # Made-up labels: texts with one of two invented bad words, or both, are toxic.
+    known = spark.createDataFrame([(i, prose(20, i) + " grubble" * (i % 3 == 0) + " snark" * (i % 5 == 0), int(i % 3 == 0 or i % 5 == 0)) for i in range(200)], "doc_id bigint, text string, toxic int")
+    texts = [prose(20, 900 + i) + " grubble" * (i % 4) + " snark" * (i % 3) for i in range(30)]
+    near = [learn_toxicity(known, block=block).nearest_texts(texts, 5)[1].tolist() for block in (1, 16, 1000)]
+    assert near[0] == near[1] == near[2] and any(map(any, near[0]))
 
 
 def test_copies_are_one_toxicity_example(spark, prose):
     # Made-up labels: one text has 500 copies, a fifth of them labelled toxic.
     rows = [(i + 100, prose(20, 0), int(i % 5 == 0)) for i in range(500)] + [(i, prose(20, i), i % 2) for i in range(1, 40)]
-    learned = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"), toxicity.NearestSettings(examples=40))
+    learned = learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"), examples=40)
     assert sorted(learned.ids.tolist()) == [*range(1, 40), 100]
     assert learned.labels[learned.ids == 100].tolist() == [0.2]
 
