@@ -21,9 +21,9 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Accepted money text: optional minus sign, digits, optional fraction.
 AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Amounts are exact decimals with cents; sums keep smaller fractions until the end.
+# Amounts are exact decimals with cents; sums keep smaller fractions, to twelve decimals, until the end.
 AMOUNT_TYPE = "decimal(18,2)"
-UNROUNDED_TYPE = "decimal(26,6)"
+UNROUNDED_TYPE = "decimal(28,12)"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,8 +46,9 @@ def parse_flag(c: Column | str) -> Column:
     ``1``, ``1.0`` and ``1.9`` give 1, ``2`` gives 2; ``x``, ``true``, empty
     text and NULL give NULL.
     """
-    whole = F.regexp_replace(F.trim(_col(c)), r"(?<=[0-9])\.[0-9]*\z", "")
-    return whole.try_cast("decimal(38,6)").try_cast("int")
+    text = F.trim(_col(c))
+    whole = F.regexp_replace(text, r"(?<=[0-9])\.[0-9]*\z", "")
+    return F.when(text.rlike(r"^[-+]?\.[0-9]+\z"), 0).otherwise(whole.try_cast("decimal(38,6)").try_cast("int"))
 
 
 def parse_amount(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adreach.functions.parse import in_range, parse_date, parse_unrounded_amount
+from adreach.functions.parse import UNROUNDED_TYPE, in_range, parse_date, parse_unrounded_amount
 from adreach.operators.typed import TYPED_INPUTS_CTE_SQL
 from adreach.plans.household import FEATURE_COLUMNS
 from adreach.settings import Campaign
@@ -24,7 +24,7 @@ def campaign_spend_reconciliation(inputs: Inputs, campaign: Campaign) -> DataFra
         inputs.purchases.where(in_range(parse_date("date"), campaign.start, campaign.end))
         .groupBy("individual_id", "date", "transaction_amount").agg(F.count(F.lit(1)).alias("n"))
     )
-    amount = F.coalesce(parse_unrounded_amount("transaction_amount"), F.lit(0)).cast("decimal(26,6)")
+    amount = F.coalesce(parse_unrounded_amount("transaction_amount"), F.lit(0)).cast(UNROUNDED_TYPE)
     buyers = copies.withColumn("amount", amount).groupBy("individual_id").agg(
         F.count(F.lit(1)).alias("once"), F.sum("amount").alias("amount_once"),
         F.sum("n").alias("n"), F.sum(F.col("amount") * F.col("n").cast("decimal(10,0)")).alias("amount"))

@@ -18,6 +18,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from adreach.functions.parse import is_missing_key
 
 MONEY_TEXT_TYPE = "decimal(38,2)"
+# How delivered files are read: quotes within quoted text are doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "mode": "PERMISSIVE"}
 
 
 def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -25,16 +27,7 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
     Empty fields read as NULL; spaces inside values are kept.
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return spark.read.options(**CSV_OPTIONS).option("sep", sep).option("inferSchema", False).csv(path)
 
 
 def export_text(df: DataFrame, money_columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:

@@ -90,3 +90,16 @@ def test_text_that_only_looks_whole_is_not_rounded_up_or_cut(spark):
     row = spark.range(1).select(parse_flag(F.lit("1.9999999")).alias("flag"), parse_date(F.lit("2021-09-06\n")).alias("date"),
                                 parse_amount(F.lit("5.00\n")).alias("amount")).first()
     assert tuple(row) == (1, None, None)
+
+
+def test_fractions_without_a_leading_zero_are_cut(spark):
+    values = [".9999999", "-.9999999", "+.5", ".", "0.9999999", "1.", "-0.5"]
+    assert _one_column(spark, values, parse_flag) == [0, 0, 0, None, 0, 1, 0]
+
+
+def test_amounts_with_many_decimals_are_summed_exactly(spark):
+    from adreach.functions.parse import parse_unrounded_amount, round_money
+
+    rows = spark.createDataFrame([("0.0049999999",), ("9999999999999999.00",), ("-9999999999999999.00",)], "v string")
+    assert rows.select(round_money(F.sum(parse_unrounded_amount("v")))).first()[0] == 0.0
+    assert rows.limit(1).unionAll(rows.limit(1)).select(round_money(F.sum(parse_unrounded_amount("v")))).first()[0] == 0.01

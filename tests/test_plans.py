@@ -42,3 +42,18 @@ def test_flagship_parses_dates_only_inside_aggregates(spark, data_dir):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("RLIKE" in line for line in filters)
+
+
+def test_a_day_is_loaded_without_reading_other_days(spark, data_dir, scratch, capsys):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from adreach.plans.daily_load import landed_on
+
+    activity = spark.read.parquet(str(data_dir / "sf0.001" / "activity.parquet"))
+    rows = landed_on(activity, dt.date(2021, 9, 10))
+    rows.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(received_at" in pushed and "LessThan(received_at" in pushed
+    assert rows.count() == activity.where(F.floor(F.unix_seconds("received_at") / 86400) == 18880).count() > 0
