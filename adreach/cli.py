@@ -15,12 +15,12 @@ Other jobs refuse an existing output folder unless ``--replace`` is given.
 key is missing.  ``activity_quarantine`` and ``purchases_quarantine`` write
 the typed clean rows and the quarantined rows with their reason in one pass,
 as ``outcome=clean`` and ``outcome=quarantine`` under the output folder.
-``--input-format csv`` reads ``<table>.csv`` exports bound by header, in every
-batch job.
+``--input-format csv`` reads ``<table>.csv`` exports bound by header, in every job.
 ``sql_over_dataframe --sql "SELECT ... FROM {df_name}" --table purchases``
 runs a statement over one input table.
 Stream jobs given ``--checkpoint`` read ``--input`` as a landing folder of
-activity files and keep their result current under ``--output``; rerunning
+activity files only and keep their totals current under ``--output``, for the
+readers in ``adreach.streaming.activity``; rerunning
 with the same checkpoint resumes, and ``--continuous`` keeps the query up.  Campaign dates and the as-of date are options.  Any failure
 raises, so the process exits with a non-zero status.
 """
@@ -68,7 +68,6 @@ def _parse(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("--columns", nargs="+", metavar="TABLE.COLUMN", help="columns that missing_value_count checks (default: all)")
     p.add_argument("--checkpoint", default=None,
                    help="stream jobs: checkpoint folder; reusing it resumes where the last run stopped")
-    p.add_argument("--links", default=None, help="stream jobs: folder holding cookie_ind.parquet (default: --input)")
     p.add_argument("--continuous", action="store_true", help="stream jobs: keep running instead of stopping when idle")
     p.add_argument("--master", default=None)
     return p.parse_args(argv)
@@ -106,11 +105,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     job = getattr(jobs, args.job)
     kwargs = {"campaign": campaign} if "campaign" in inspect.signature(job).parameters else {}
 
-    if args.job.endswith("_stream"):
-        if args.input_format == "csv":
-            raise SystemExit("stream jobs read Parquet files")
-        if args.checkpoint:
-            return _run_stream(spark, args, campaign)
+    if args.job.endswith("_stream") and args.checkpoint:
+        return _run_stream(spark, args, campaign)
 
     if args.job == "missing_key_count":
         check = _report_keys(load_inputs(spark, args.input))
@@ -145,23 +141,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-STREAMS = {
-    "exposure_stream": lambda s, links, c, run: streams.exposure_stream(s, links, c, run),
-    "first_exposure_stream": lambda s, links, c, run: streams.first_exposure_stream(s, links, c, run),
-    "frequency_cap_alerts_stream": lambda s, links, c, run: streams.frequency_cap_alerts_stream(s, run),
-    "arrival_volume_stream": lambda s, links, c, run: streams.arrival_volume_stream(s, run),
-    "daily_reach_stream": lambda s, links, c, run: streams.daily_reach_stream(s, run),
-    "activity_dedup_stream": lambda s, links, c, run: streams.activity_dedup_stream(s, run),
-}
-
-
-def _run_stream(spark, args: argparse.Namespace, campaign: Campaign) -> int:
+def _run_stream(spark: SparkSession, args: argparse.Namespace, campaign: Campaign) -> int:
     """Run one stream job over the landing folder ``--input`` with a lasting checkpoint."""
     run = streams.StreamRun(args.output, args.checkpoint, available_now=not args.continuous)
-    links = read_table(spark, args.links or args.input, "cookie_ind")
-    activity = args.input if args.links else f"{args.input.rstrip('/')}/activity*"  # the links lie beside it
-    stream = streams.read_activity_stream(spark, activity)
-    query = STREAMS[args.job](stream, links, campaign, run)
+    start = getattr(streams, args.job)
+    kwargs = {"campaign": campaign} if "campaign" in inspect.signature(start).parameters else {}
+    query = start(streams.read_activity_stream(spark, args.input, file_format=args.input_format), run=run, **kwargs)
     if args.continuous:
         query.awaitTermination()
     return 0

@@ -16,7 +16,7 @@ from adreach.plans import audits, household, models, reports
 from adreach.session import work_path
 from adreach.settings import DEFAULT_CAMPAIGN, Campaign, DetailWindows
 from adreach.streaming import activity as streams
-from adreach.sources.tables import INPUT_TABLES, load_inputs, read_table
+from adreach.sources.tables import INPUT_FORMAT_CONF, INPUT_TABLES, load_inputs, read_table
 
 
 # --- typing and tidying -------------------------------------------------------
@@ -440,37 +440,36 @@ def _fresh_run(spark: SparkSession, name: str) -> streams.StreamRun:
 
 def _activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The activity table, a file or a folder of part files; only a pattern lets a stream start from a single file."""
-    return streams.read_activity_stream(spark, f"{base_dir.rstrip('/')}/activity[.]parquet")
+    file_format = spark.conf.get(INPUT_FORMAT_CONF, "parquet")
+    return streams.read_activity_stream(spark, f"{base_dir.rstrip('/')}/activity[.]{file_format}", file_format=file_format)
 
 
 def exposure_stream(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """Per individual: rows seen, campaign exposures and latest reach, kept current by a stream."""
     run = _fresh_run(spark, "exposure_stream")
-    streams.exposure_stream(_activity_stream(spark, base_dir), read_table(spark, base_dir, "cookie_ind"),
-                            campaign, run)
-    return streams.exposure_state(run.output_dir).current(spark, streams.EXPOSURE_STATE_SCHEMA)
+    streams.exposure_stream(_activity_stream(spark, base_dir), campaign, run)
+    return streams.individual_exposures(spark, run.output_dir, read_table(spark, base_dir, "cookie_ind"))
 
 
 def first_exposure_stream(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """Per individual: first campaign exposure and exposure rows, kept current by a stream."""
     run = _fresh_run(spark, "first_exposure_stream")
-    streams.first_exposure_stream(_activity_stream(spark, base_dir), read_table(spark, base_dir, "cookie_ind"),
-                                  campaign, run)
-    return streams.first_exposures(run.output_dir).current(spark, streams.FIRST_EXPOSURE_SCHEMA)
+    streams.first_exposure_stream(_activity_stream(spark, base_dir), campaign, run)
+    return streams.first_exposures(spark, run.output_dir, read_table(spark, base_dir, "cookie_ind"))
 
 
 def frequency_cap_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cookies exposed too often in one day, raised by a stream."""
     run = _fresh_run(spark, "frequency_cap_alerts_stream")
     streams.frequency_cap_alerts_stream(_activity_stream(spark, base_dir), run)
-    return streams.UpdateLog(run.output_dir, ("cookie_id", "date")).current(spark, streams.FREQUENCY_CAP_SCHEMA)
+    return streams.frequency_cap_alerts(spark, run.output_dir)
 
 
 def arrival_volume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows landed per hour with unusable and late rows, counted by a stream."""
     run = _fresh_run(spark, "arrival_volume_stream")
     streams.arrival_volume_stream(_activity_stream(spark, base_dir), run)
-    return streams.arrival_volumes(run.output_dir).current(spark, streams.ARRIVAL_VOLUME_SCHEMA)
+    return streams.arrival_volumes(spark, run.output_dir)
 
 
 def daily_reach_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -485,3 +484,10 @@ def activity_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _fresh_run(spark, "activity_dedup_stream")
     streams.activity_dedup_stream(_activity_stream(spark, base_dir), run)
     return streams.distinct_activity(spark, run.output_dir)
+
+
+def cookie_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cookie's visits, written by a stream as they end, and those still open."""
+    run = _fresh_run(spark, "cookie_sessions_stream")
+    streams.cookie_sessions_stream(_activity_stream(spark, base_dir), run)
+    return streams.cookie_sessions(spark, run)

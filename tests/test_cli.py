@@ -68,12 +68,11 @@ def test_stream_job_resumes_from_its_checkpoint(spark, data_dir, scratch):
     landing = scratch / "landing"
     landing.mkdir()
     shutil.copy(base / "activity.parquet", landing / "activity-0000.parquet")
-    args = ["exposure_stream", "--input", str(landing), "--links", str(base),
-            "--output", str(scratch / "out"), "--checkpoint", str(scratch / "ckpt")]
+    args = ["exposure_stream", "--input", str(landing), "--output", str(scratch / "out"), "--checkpoint", str(scratch / "ckpt")]
     assert cli.main(args) == 0
     assert cli.main(args) == 0
-    log = streams.exposure_state(str(scratch / "out"))
-    assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
+    links = spark.read.parquet(str(base / "cookie_ind.parquet"))
+    assert_same_rows(streams.individual_exposures(spark, str(scratch / "out"), links), streams.EXPOSURE_STREAM_SQL, base)
 
 
 def test_any_job_reads_and_writes_csv_without_deleting_output(spark, scratch):

@@ -52,25 +52,23 @@ def _run_in_three_steps(spark, base, scratch, start_query):
 def test_exposure_stream_resumes_exactly(spark, data_dir, scratch):
     base = data_dir / "odd"
     links = read_table(spark, str(base), "cookie_ind")
-    run = _run_in_three_steps(spark, base, scratch,
-                              lambda s, r: streams.exposure_stream(s, links, DEFAULT_CAMPAIGN, r))
-    result = streams.exposure_state(run.output_dir).current(spark, streams.EXPOSURE_STATE_SCHEMA)
+    run = _run_in_three_steps(spark, base, scratch, lambda s, r: streams.exposure_stream(s, DEFAULT_CAMPAIGN, r))
+    result = streams.individual_exposures(spark, run.output_dir, links)
     assert_same_rows(result, streams.EXPOSURE_STREAM_SQL, base)
 
 
 def test_first_exposure_stream(spark, data_dir, scratch):
     base = data_dir / "odd"
     links = read_table(spark, str(base), "cookie_ind")
-    run = _run_in_three_steps(spark, base, scratch,
-                              lambda s, r: streams.first_exposure_stream(s, links, DEFAULT_CAMPAIGN, r))
-    result = streams.first_exposures(run.output_dir).current(spark, streams.FIRST_EXPOSURE_SCHEMA)
+    run = _run_in_three_steps(spark, base, scratch, lambda s, r: streams.first_exposure_stream(s, DEFAULT_CAMPAIGN, r))
+    result = streams.first_exposures(spark, run.output_dir, links)
     assert_same_rows(result, streams.FIRST_EXPOSURE_STREAM_SQL, base)
 
 
 def test_arrival_volume_stream(spark, data_dir, scratch):
     base = data_dir / "odd"
     run = _run_in_three_steps(spark, base, scratch, streams.arrival_volume_stream)
-    result = streams.arrival_volumes(run.output_dir).current(spark, streams.ARRIVAL_VOLUME_SCHEMA)
+    result = streams.arrival_volumes(spark, run.output_dir)
     assert_same_rows(result, streams.ARRIVAL_VOLUME_STREAM_SQL, base)
 
 
@@ -104,16 +102,16 @@ def test_frequency_cap_alert_raised_across_batches(spark, scratch):
     run = streams.StreamRun(str(scratch / "out"), str(scratch / "ckpt"))
     _land(table.slice(0, 15), landing, 0, 1, 1)
     streams.frequency_cap_alerts_stream(streams.read_activity_stream(spark, str(landing)), run)
-    assert streams.UpdateLog(run.output_dir, ("cookie_id", "date")).current(spark, streams.FREQUENCY_CAP_SCHEMA).count() == 0
+    assert streams.frequency_cap_alerts(spark, run.output_dir).count() == 0
     path = landing / "activity-0001.parquet"
     pq.write_table(table.slice(15), path)
     os.utime(path, (1_700_000_100, 1_700_000_100))
     streams.frequency_cap_alerts_stream(streams.read_activity_stream(spark, str(landing)), run)
-    alerts = streams.UpdateLog(run.output_dir, ("cookie_id", "date")).current(spark, streams.FREQUENCY_CAP_SCHEMA).collect()
+    alerts = streams.frequency_cap_alerts(spark, run.output_dir).collect()
     assert [(r.cookie_id, r.date, r.exposures) for r in alerts] == [("bot", dt.date(2021, 9, 7), 25)]
 
 
-def test_monitors_publish_each_period_once_when_complete(spark, data_dir, scratch):
+def test_monitors_show_periods_as_complete_only_with_their_final_values(spark, data_dir, scratch):
     from compare import duckdb_rows
 
     base = data_dir / "odd"
@@ -121,19 +119,17 @@ def test_monitors_publish_each_period_once_when_complete(spark, data_dir, scratc
     landing = scratch / "landing"
     hours = streams.StreamRun(str(scratch / "hours"), str(scratch / "hours_ckpt"))
     days = streams.StreamRun(str(scratch / "days"), str(scratch / "days_ckpt"))
+    want = {}
+    for reader, sql in ((streams.arrival_volumes, streams.ARRIVAL_VOLUME_STREAM_SQL), (streams.daily_reach, streams.DAILY_REACH_STREAM_SQL)):
+        want[reader] = {str(r[0]).removesuffix("+00:00"): r[1:] for r in duckdb_rows(sql, base)[1]}
     for start, stop in ((0, 3), (3, 7)):
         _land(table, landing, start, stop, 7)
         streams.arrival_volume_stream(streams.read_activity_stream(spark, str(landing)), hours)
         streams.daily_reach_stream(streams.read_activity_stream(spark, str(landing)), days)
-    for run, period, sql in ((hours, "hour", streams.ARRIVAL_VOLUME_STREAM_SQL), (days, "date", streams.DAILY_REACH_STREAM_SQL)):
-        names, rows = duckdb_rows(sql, base)
-        want = {str(r[0]).removesuffix("+00:00"): r[1:] for r in rows}
-        emitted = spark.read.parquet(streams.complete_periods(run, period).batches_path).select(*names).collect()
-        assert 0 < len(emitted) <= len(want)
-        cut = max(str(r[0]) for r in emitted)
-        assert len(emitted) <= sum(p <= cut for p in want) + 1  # only an hour cut between two files may come twice
-        latest = {str(r[0]): tuple(r[1:]) for r in streams.complete_periods(run, period).current(spark, "").select(*names).collect()}
-        assert all(latest[p] == want[p] for p in latest)
+        for reader, run in ((streams.arrival_volumes, hours), (streams.daily_reach, days)):
+            complete = {str(r[0]): tuple(r[1:]) for r in reader(spark, run.output_dir, complete=True).collect()}
+            assert 0 < len(complete) <= len(want[reader]) - (stop < 7)
+            assert all(want[reader][period] == values for period, values in complete.items())
 
 
 def test_streams_count_rows_that_land_out_of_order_and_after_a_future_date(spark, scratch):
@@ -154,36 +150,53 @@ def test_streams_count_rows_that_land_out_of_order_and_after_a_future_date(spark
         land(name, rows)
         for job, start in jobs.items():
             start(streams.read_activity_stream(spark, str(scratch / "landing")), streams.StreamRun(f"{scratch}/{job}", f"{scratch}/{job}_ckpt"))
-    volume = streams.arrival_volumes(f"{scratch}/volume").current(spark, streams.ARRIVAL_VOLUME_SCHEMA)
+    volume = streams.arrival_volumes(spark, f"{scratch}/volume")
     assert sorted(r.rows for r in volume.collect()) == [1, 1, 4]
     reach = {str(r.date): (r.activity_rows, r.reached_cookies) for r in streams.daily_reach(spark, f"{scratch}/reach").collect()}
     assert reach == {"2021-09-07": (5, 3), "2031-01-01": (1, 1)}
     assert streams.distinct_activity(spark, f"{scratch}/distinct").count() == 4
 
 
-def test_update_log_compaction_keeps_the_current_table(spark, data_dir, scratch):
+def test_a_batch_rewrites_only_the_parts_it_changes_and_may_run_again(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from adreach.streaming.sinks import read_keyed, upsert
+
+    path, schema = str(scratch / "table"), "day date, key string, n bigint"
+    assert read_keyed(spark, path, schema).count() == 0
+    day = lambda d: dt.date(2021, 9, d)
+    put = lambda *rows: upsert(spark.createDataFrame(rows, schema), path, ("day", "key"), F.col("day"))
+    put((day(1), "a", 1), (day(1), None, 2), (day(2), "a", 3))
+    untouched = {f: os.stat(f).st_mtime_ns for f in Path(path).glob("part=2021-09-01/*.parquet")}
+    for _ in range(2):
+        put((day(2), "a", 5), (day(2), "b", 1), (day(3), None, 1))
+    assert untouched == {f: os.stat(f).st_mtime_ns for f in Path(path).glob("part=2021-09-01/*.parquet")}
+    put((day(1), None, 7))
+    found = sorted((r.day.day, r.key or "", r.n) for r in read_keyed(spark, path, schema).collect())
+    assert found == [(1, "", 7), (1, "a", 1), (2, "a", 5), (2, "b", 1), (3, "", 1)]
+
+
+def test_sessions_equal_one_pass_over_the_table(spark, data_dir, scratch):
     base = data_dir / "odd"
-    links = read_table(spark, str(base), "cookie_ind")
-    table = _sorted_activity(base)
+    run = _run_in_three_steps(spark, base, scratch, streams.cookie_sessions_stream)
+    assert_same_rows(streams.cookie_sessions(spark, run), streams.COOKIE_SESSIONS_STREAM_SQL, base)
+
+
+def test_sessions_end_after_a_break_of_more_than_thirty_minutes(spark, scratch):
+    # Made-up CSV rows in two files; the columns are not in the usual order.
     landing = scratch / "landing"
+    landing.mkdir()
     run = streams.StreamRun(str(scratch / "out"), str(scratch / "ckpt"))
-    log = streams.exposure_state(run.output_dir)
-    _land(table, landing, 0, 3, 7)
-    streams.exposure_stream(streams.read_activity_stream(spark, str(landing)), links, DEFAULT_CAMPAIGN, run)
-    assert log.compact(spark, streams.EXPOSURE_STATE_SCHEMA) is not None
-    _land(table, landing, 3, 7, 7)
-    streams.exposure_stream(streams.read_activity_stream(spark, str(landing)), links, DEFAULT_CAMPAIGN, run)
-    assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
-    log.compact(spark, streams.EXPOSURE_STATE_SCHEMA)
-    assert_same_rows(log.current(spark, streams.EXPOSURE_STATE_SCHEMA), streams.EXPOSURE_STREAM_SQL, base)
-
-
-def test_update_log_before_any_batch_is_empty_with_its_schema(spark, scratch):
-    log = streams.UpdateLog(str(scratch / "never_written"), ("individual_id",))
-    empty = log.current(spark, streams.EXPOSURE_STATE_SCHEMA)
-    assert empty.count() == 0
-    assert empty.columns == ["individual_id", "rows_seen", "no_of_reaches", "last_reached_date"]
-    assert log.compact(spark, streams.EXPOSURE_STATE_SCHEMA) is None
+    header = "received_at,cookie_id,date,is_reached\n"
+    for name, lines in (("a.csv", ["2021-09-07 08:00:00,x,2021-09-07,1", "2021-09-07 08:30:00,x,bad,1.0", "2021-09-07 08:10:00,,2021-09-07,1"]),
+                        ("b.csv", ["2021-09-07 09:00:00,x,2021-09-07,0", "2021-09-07 09:30:01,x,2021-09-07,1", "2021-09-07 09:00:00,X,2021-09-07,"])):
+        (landing / name).write_text(header + "\n".join(lines) + "\n")
+        streams.cookie_sessions_stream(streams.read_activity_stream(spark, str(landing), file_format="csv"), run)
+    found = sorted((r.cookie_id, f"{r.session_start:%H:%M:%S}", f"{r.session_end:%H:%M:%S}", r.activity_rows, r.exposures)
+                   for r in streams.cookie_sessions(spark, run).collect())
+    shown = lambda text: f"{dt.datetime.fromisoformat('2021-09-07T' + text + '+00:00').astimezone().replace(tzinfo=None):%H:%M:%S}"
+    assert found == [("X", shown("09:00:00"), shown("09:00:00"), 1, 0), ("x", shown("08:00:00"), shown("09:00:00"), 3, 2),
+                     ("x", shown("09:30:01"), shown("09:30:01"), 1, 1)]
 
 
 def test_stream_jobs_read_a_folder_of_part_files(spark, data_dir, scratch):
