@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adreach.operators import exposure, graph, identity, purchases, quality, sketches, typed
 from adreach.operators.sql import FLAG_TEXT_PROFILE_SQL, sql_over_dataframe as run_sql
-from adreach.plans import audits, household, models, reports
-from adreach.session import work_path
+from adreach.plans import audits, household, measurement, models, people, reports
+from adreach.session import save, work_path
 from adreach.settings import DEFAULT_CAMPAIGN, Campaign, DetailWindows
 from adreach.streaming import activity as streams
 from adreach.sources.tables import INPUT_FORMAT_CONF, INPUT_TABLES, load_inputs, read_table
@@ -426,6 +426,46 @@ def sql_over_dataframe(spark: SparkSession, base_dir: str, statement: str = FLAG
     return run_sql(spark, read_table(spark, base_dir, table), statement, args=params)
 
 
+# --- measurement ----------------------------------------------------------------
+
+def reach_overlap_sketches(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Approximate reach per state over any span of campaign days and on any two days, from stored daily sketches."""
+    summaries = save(measurement.reach_summaries(load_inputs(spark, base_dir), campaign), "reach")
+    return measurement.reach_over_spans(summaries, campaign)
+
+
+def time_to_purchase_curve(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """The share of reached households without a purchase yet, by days since their first exposure."""
+    return measurement.time_to_purchase_curve(load_inputs(spark, base_dir), campaign)
+
+
+def exposure_purchase_patterns(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Orders of visits, exposures and purchases that many households share."""
+    return measurement.exposure_purchase_patterns(load_inputs(spark, base_dir), campaign)
+
+
+def holdout_lift_intervals(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """95% intervals of the relative lift and of the extra spend per household reached."""
+    return measurement.holdout_lift_intervals(load_inputs(spark, base_dir), read_table(spark, base_dir, "campaign_holdout"), campaign)
+
+
+def activity_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a state's activity moves to a lasting new level."""
+    return measurement.activity_change_points(load_inputs(spark, base_dir))
+
+
+def link_trust_scores(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """How far each owner of a cookie stands behind it, with exposures credited once in total."""
+    i = load_inputs(spark, base_dir)
+    return people.link_trust_scores(i.activity, i.cookie_ind, campaign)
+
+
+def next_campaign_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A random holdout group for the next campaign that keeps linked households together."""
+    i = load_inputs(spark, base_dir)
+    return people.next_campaign_holdout(i.demographics, i.hh_ind, i.cookie_ind)
+
+
 # --- streaming ----------------------------------------------------------------
 # Each job streams the activity file(s) of ``base_dir`` to completion into a
 # fresh output folder under the checkpoint root and returns the final table.

@@ -96,6 +96,15 @@ def exposure_overlap_by_state(inputs: Inputs, campaign: Campaign) -> DataFrame:
         F.count_if(F.col("members") >= 2).alias("overlap_households"))
 
 
+def holdout_outcomes(inputs: Inputs, holdout: DataFrame, campaign: Campaign) -> DataFrame:
+    """``(hhid, held, spend, buyers, reached)`` of the households drawn to be targeted (``N``) or held out (``Y``)."""
+    drawn = F.upper(F.trim("holdout"))
+    groups = holdout.select("hhid", drawn.alias("held")).where(F.col("held").isin("Y", "N")).distinct()
+    return features_by_household(inputs, campaign).join(groups, "hhid").select(
+        "hhid", "held", F.col("transaction_amt_during_campaign").alias("spend"),
+        F.col("buyers_during").cast("double").alias("buyers"), (F.col("no_of_reaches") > 0).cast("double").alias("reached"))
+
+
 def campaign_holdout_lift(inputs: Inputs, holdout: DataFrame, campaign: Campaign) -> DataFrame:
     """Spend, buying rate and reach of targeted against held-out households, with standard errors.
 
@@ -103,11 +112,8 @@ def campaign_holdout_lift(inputs: Inputs, holdout: DataFrame, campaign: Campaign
     in its group whether or not it saw the ad, so the difference is the
     effect of being targeted.
     """
-    drawn = F.upper(F.trim("holdout"))
-    groups = holdout.select("hhid", drawn.alias("held")).where(F.col("held").isin("Y", "N")).distinct()
-    rows = features_by_household(inputs, campaign).join(groups, "hhid")
-    metrics = {"spend": F.col("transaction_amt_during_campaign"), "buyers": F.col("buyers_during").cast("double"),
-               "reached": (F.col("no_of_reaches") > 0).cast("double")}
+    rows = holdout_outcomes(inputs, holdout, campaign)
+    metrics = {m: F.col(m) for m in ("spend", "buyers", "reached")}
     of = lambda group, value: F.when(F.col("held") == group, value)
     sums = rows.agg(F.count(of("N", 1)).alias("n"), F.count(of("Y", 1)).alias("y"), *(
         f(of(group, value)).alias(f"{metric}_{name}_{group}") for metric, value in metrics.items()
