@@ -33,6 +33,7 @@ MOST_SHARE = 0.2
 # One subset for each entry: a term is in it with this chance, one in so many.
 SUBSETS = (8, 16, 32, 64, 128, 256) * 8
 BUCKET_ROWS = 2000
+MOST_BUCKETS = 1024  # their bounds pass through the driver; larger buckets are sorted on disk where they must
 
 
 def terms(text: Column) -> Column:
@@ -43,9 +44,12 @@ def terms(text: Column) -> Column:
 
 def build_lexicon(texts: DataFrame, text: str = "text") -> DataFrame:
     """``(known, subset)``: the terms within the band, counted once for each distinct set of terms, in each random subset that has them."""
-    distinct = texts.groupBy(F.xxhash64(terms(F.col(text))).alias("whole")).agg(F.min(text).alias("text"))
-    each = F.array(F.lit(None).cast("bigint"))  # one row without a term for every distinct document, which counts them
-    found = save(distinct.select(F.explode(F.concat(terms(F.col("text")), each)).alias("known")).groupBy("known").agg(F.count(F.lit(1)).alias("df")), "imatch")
+    own = texts.select(terms(F.col(text)).alias("terms")).withColumn("whole", F.xxhash64("terms"))
+    copies = save(own.groupBy("whole").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "imatch")  # hashes move, texts don't
+    share = 1.0 / F.coalesce("copies", F.lit(1))
+    each = F.array(F.lit(None).cast("bigint"))  # one row without a term for every document, which counts them
+    found = save(own.join(copies, "whole", "left").select(share.alias("share"), F.explode(F.concat("terms", each)).alias("known"))
+                 .groupBy("known").agg(F.round(F.sum("share")).cast("bigint").alias("df")), "imatch")
     n = found.where("known is null").agg(F.coalesce(F.max("df"), F.lit(0))).first()[0]
     within = found.where("known is not null").where(F.col("df").between(max(2, math.ceil(LEAST_SHARE * n)), max(2, MOST_SHARE * n)))
     subsets = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(one_in).alias("n")) for k, one_in in enumerate(SUBSETS)))
@@ -96,7 +100,7 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     range also stands, marked ``last``, behind the end of the range before it.
     """
     n = docs.count()
-    parts = max(1, n // BUCKET_ROWS)
+    parts = min(MOST_BUCKETS, max(1, n // BUCKET_ROWS))
     cuts = sorted({*(docs.agg(F.percentile_approx(key, [k / parts for k in range(1, parts)], 10_000)).first()[0] or [])}) if parts > 1 else []
     coarse = max(1, math.isqrt(len(cuts)))
     groups = [cuts[k:k + coarse] for k in range(0, len(cuts), coarse)]
