@@ -460,6 +460,17 @@ def link_trust_scores(spark: SparkSession, base_dir: str, campaign: Campaign = D
     return people.link_trust_scores(i.activity, i.cookie_ind, campaign)
 
 
+def exposure_spell_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days that a household's spells of exposure and spells of buying have in common."""
+    return measurement.exposure_spell_overlap(load_inputs(spark, base_dir))
+
+
+def unlinked_cookie_matches(spark: SparkSession, base_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Owners of unlinked cookies that are a linked cookie in another writing."""
+    i = load_inputs(spark, base_dir)
+    return people.unlinked_cookie_matches(i.activity, i.cookie_ind, campaign)
+
+
 def next_campaign_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """A random holdout group for the next campaign that keeps linked households together."""
     i = load_inputs(spark, base_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adreach.functions.parse import in_range
 from adreach.operators.graph import person_components
-from adreach.operators.typed import typed_activity
+from adreach.operators.typed import TYPED_INPUTS_CTE_SQL, typed_activity
 from adreach.session import save
 from adreach.settings import Campaign
 
@@ -74,6 +74,21 @@ def device_key(cookie: Column) -> Column:
     return F.translate(F.trim(cookie), ascii_uppercase, ascii_lowercase)
 
 
+def unlinked_cookie_matches(activity: DataFrame, cookie_ind: DataFrame, campaign: Campaign) -> DataFrame:
+    """Owners of cookies that have no link themselves but name a linked device in another writing.
+
+    Such cookies differ from a linked one in outer spaces or in the case of A to Z, which exact resolution
+    loses.  One row for each owner, with the activity and campaign exposures that accepting the match would credit.
+    """
+    exposed = (F.col("is_reached") == 1) & in_range("date", campaign.start, campaign.end)
+    unlinked = (typed_activity(activity).where("cookie_id is not null").groupBy("cookie_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(exposed).alias("exposures")).join(cookie_ind.select("cookie_id"), "cookie_id", "left_anti"))
+    owners = cookie_ind.where("individual_id is not null").select(
+        device_key(F.col("cookie_id")).alias("device"), F.col("cookie_id").alias("linked_cookie_id"), "individual_id").distinct()
+    return unlinked.withColumn("device", device_key(F.col("cookie_id"))).join(owners, "device").select(
+        "cookie_id", "linked_cookie_id", "individual_id", "rows", "exposures")
+
+
 def erase_people(tables: PersonalTables, listed: DataFrame, path: str) -> DataFrame:
     """Write all tables without the people of ``listed (individual_id)`` as ``<path>/<table>.parquet``, and count what went.
 
@@ -106,3 +121,16 @@ def erase_people(tables: PersonalTables, listed: DataFrame, path: str) -> DataFr
         total = getattr(tables, name).count()
         report.append((name, total, total - spark.read.schema(rows.schema).parquet(f"{path}/{name}.parquet").count()))
     return spark.createDataFrame(report, "table_name string, total_rows bigint, erased_rows bigint")
+
+
+# The same matches row by row (DuckDB dialect).
+UNLINKED_COOKIE_MATCHES_SQL = "WITH " + TYPED_INPUTS_CTE_SQL + """,
+owners AS (SELECT DISTINCT cookie_id, individual_id FROM cookie_ind WHERE individual_id IS NOT NULL)
+SELECT a.cookie_id, o.cookie_id AS linked_cookie_id, o.individual_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (a.is_reached = 1 AND a.date BETWEEN DATE '2021-09-06' AND DATE '2021-09-13') AS BIGINT) AS exposures
+FROM typed_activity a JOIN owners o
+  ON translate(trim(a.cookie_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+   = translate(trim(o.cookie_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+WHERE NOT EXISTS (SELECT 1 FROM cookie_ind c WHERE c.cookie_id = a.cookie_id)
+GROUP BY a.cookie_id, o.cookie_id, o.individual_id
+"""

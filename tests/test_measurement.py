@@ -13,31 +13,14 @@ from adreach import jobs
 from adreach.plans import measurement, people
 from adreach.session import save
 from adreach.settings import DEFAULT_CAMPAIGN, DateRange
-from adreach.sources.tables import INPUT_SCHEMAS, INPUT_TABLES, Inputs
+from adreach.sources.tables import INPUT_SCHEMAS
 
 from compare import assert_same_rows
-
-day = lambda d, month=9: f"2021-{month:02d}-{d:02d}"
-
-
-def _inputs(spark, **rows) -> Inputs:
-    """Made-up tables; those not named are empty."""
-    demographics = [(i, h, state, None, None, None, None) for i, (h, state) in enumerate(rows.get("demographics", []))]
-    activity = [(*r, dt.datetime(2021, 9, 7)) for r in rows.get("activity", [])]
-    tables = {**rows, "demographics": demographics, "activity": activity}
-    return Inputs(*(spark.createDataFrame(tables.get(name, []), INPUT_SCHEMAS[name]) for name in INPUT_TABLES))
-
-
-# Households 1 to 4 with one member each (11 to 14) and a cookie each (a to d); 5 has two members and the shared cookie s; 6 is delivered under two states.
-PEOPLE = {
-    "demographics": [(1, "NY"), (2, " ny"), (3, "CA"), (4, None), (5, "CA"), (5, "CA"), (6, "TX"), (6, "CA")],
-    "hh_ind": [(1, 11), (2, 12), (3, 13), (4, 14), (5, 15), (5, 16), (6, 17), (9, 19), (1, 11)],
-    "cookie_ind": [("a", 11), ("b", 12), ("c", 13), ("d", 14), ("s", 15), ("s", 16), ("e", 17), ("a", 11)],
-}
+from made_up import PEOPLE, day, made_up_inputs
 
 
 def test_reach_from_stored_sketches(spark):
-    inputs = _inputs(spark, **PEOPLE, activity=[
+    inputs = made_up_inputs(spark, **PEOPLE, activity=[
         ("a", day(6), "1"), ("a", day(6), "1"), ("b", day(8), "1.0"), ("a", day(8), "1"), ("c", day(7), "0"), ("s", day(13), "1"), ("e", day(7), "1"), ("e", day(14), "1")])
     summaries = save(measurement.reach_summaries(inputs, DEFAULT_CAMPAIGN), "reach")
     assert summaries.count() == 4 * 8
@@ -49,7 +32,7 @@ def test_reach_from_stored_sketches(spark):
 
 
 def test_time_to_purchase_by_hand(spark):
-    inputs = _inputs(spark, **PEOPLE, activity=[("a", day(6), "1"), ("a", day(9), "1"), ("b", day(7), "1"), ("c", day(8), "1"), ("s", day(10), "1"), ("d", day(20), "1")],
+    inputs = made_up_inputs(spark, **PEOPLE, activity=[("a", day(6), "1"), ("a", day(9), "1"), ("b", day(7), "1"), ("c", day(8), "1"), ("s", day(10), "1"), ("d", day(20), "1")],
                      purchases=[(11, day(1), "5"), (11, day(8), "x"), (11, day(9), "5"), (12, day(9), "-5"), (16, day(14), "1"), (13, None, "1"), (None, day(18), "1")])
     rows = [tuple(r) for r in measurement.time_to_purchase_curve(inputs, DEFAULT_CAMPAIGN).orderBy("days").collect()]
     # Household 1 and 2 buy after 2 days, 5 after 4; 3 hasn't bought when the purchases end, 10 days after its first exposure.
@@ -64,13 +47,13 @@ def test_time_to_purchase_matches_sql(spark, data_dir, scale):
 
 
 def test_patterns_by_hand_and_by_brute_force(spark):
-    inputs = _inputs(spark, **PEOPLE, activity=[("a", day(6), "0"), ("a", day(6), "1"), ("b", day(7), "1"), ("b", day(7), "0"), ("s", day(8), "0"), ("d", day(30), "1"), ("e", day(6), "2")],
+    inputs = made_up_inputs(spark, **PEOPLE, activity=[("a", day(6), "0"), ("a", day(6), "1"), ("b", day(7), "1"), ("b", day(7), "0"), ("s", day(8), "0"), ("d", day(30), "1"), ("e", day(6), "2")],
                      purchases=[(11, day(7), "1"), (12, day(12), "x"), (12, day(12), "2"), (15, day(8), "1"), (13, day(1), "1")])
     found = {r.pattern: (r.households, round(r.share, 6)) for r in measurement.exposure_purchase_patterns(inputs, DEFAULT_CAMPAIGN, 0.5).collect()}
     third = round(2 / 3, 6)
     assert found == {"visit": (3, 1.0), "purchase": (3, 1.0), "exposure": (2, third), "exposure+visit": (2, third),
                      "visit>purchase": (2, third), "exposure>purchase": (2, third), "exposure+visit>purchase": (2, third)}
-    assert measurement.exposure_purchase_patterns(_inputs(spark), DEFAULT_CAMPAIGN).count() == 0
+    assert measurement.exposure_purchase_patterns(made_up_inputs(spark), DEFAULT_CAMPAIGN).count() == 0
 
 
 def test_lift_intervals_equal_a_plain_bootstrap(spark, data_dir):
@@ -94,7 +77,7 @@ def test_lift_intervals_equal_a_plain_bootstrap(spark, data_dir):
 
 def test_lift_intervals_of_small_groups_are_unknown(spark):
     holdout = spark.createDataFrame([(1, "Y"), (2, "n "), (3, "N")], "hhid bigint, holdout string")
-    inputs = _inputs(spark, **PEOPLE, purchases=[(11, day(7), "4"), (12, day(7), "6")])
+    inputs = made_up_inputs(spark, **PEOPLE, purchases=[(11, day(7), "4"), (12, day(7), "6")])
     found = {r.measure: tuple(r)[1:] for r in measurement.holdout_lift_intervals(inputs, holdout, DEFAULT_CAMPAIGN).collect()}
     # Household 1 is linked to its member twice, so its 4 dollars count twice, as in the household features.
     assert found == {"relative_spend": (-0.625, None, None), "relative_buyers": (-0.5, None, None), "spend_per_reached": (None, None, None)}
@@ -116,7 +99,7 @@ def test_level_changes_equal_brute_force():
 def test_change_points_by_state(spark):
     days = DateRange(dt.date(2021, 9, 1), dt.date(2021, 9, 20))
     rows = [("a", day(d), "0") for d in range(1, 21) for _ in range(2 if d < 11 else 12)] + [("s", day(d), "0") for d in range(1, 21)]
-    found = [tuple(r) for r in measurement.activity_change_points(_inputs(spark, **PEOPLE, activity=rows), days).collect()]
+    found = [tuple(r) for r in measurement.activity_change_points(made_up_inputs(spark, **PEOPLE, activity=rows), days).collect()]
     assert found == [("NY", dt.date(2021, 9, 11), 2.0, 12.0)]
 
 
@@ -150,7 +133,7 @@ def test_next_holdout_keeps_linked_households_together(spark):
 
 
 def test_erasure_leaves_no_trace_and_can_be_repeated(spark, scratch):
-    inputs = _inputs(spark, **PEOPLE, activity=[(" A ", day(7), "1"), ("a", day(7), "1"), ("s", day(7), "1"), (None, day(7), "1"), ("b", day(7), "0")],
+    inputs = made_up_inputs(spark, **PEOPLE, activity=[(" A ", day(7), "1"), ("a", day(7), "1"), ("s", day(7), "1"), (None, day(7), "1"), ("b", day(7), "0")],
                      purchases=[(11, day(7), "1"), (None, day(7), "1"), (15, day(7), "1"), (12, day(7), "1")])
     holdout = spark.createDataFrame([(1, "Y"), (5, "N"), (77, "N")], INPUT_SCHEMAS["campaign_holdout"])
     asked = spark.createDataFrame([(11,), (15,), (15,), (None,)], "individual_id bigint")
