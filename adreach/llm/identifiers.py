@@ -44,7 +44,6 @@ LOOSE_FORMS = {
     "card": r"^(?:[0-9]-?){12,19}$",
     "phone": r"^(?:[0-9][().\/-]*+){6,11}$",
 }
-CONTEXT_CHARS = 40
 TOKEN_FIELDS = "struct<kind:string,start:int,end:int,hit:string,left:string,right:string>"
 
 
@@ -72,8 +71,7 @@ def _hits(text: Column, form: str) -> Column:
         word = lambda side, form: F.lower(F.regexp_extract(side, form, 1))
         return end, F.array(F.struct(
             start.alias("start"), end.alias("end"), row.hit.alias("hit"),
-            word(F.right(row.gap, F.lit(CONTEXT_CHARS)), r"(\S+)\s*$").alias("left"),
-            word(F.left(row.after, F.lit(CONTEXT_CHARS)), r"^\s*(\S+)").alias("right")))
+            word(row.gap, r"(?<!\S)(\S++)\s*+$").alias("left"), word(row.after, r"^\s*+(\S++)").alias("right")))
 
     return running(F.filter(rows, lambda r: r.hit.isNotNull()), F.lit(0), "struct<start:int,end:int,hit:string,left:string,right:string>", add).out
 

@@ -121,6 +121,16 @@ def test_unigram_model_takes_the_best_sum():
     assert np.frombuffer(pieces.Encoder(model).encode("abab"), np.int32).tolist() == [4, 5, 1]
 
 
+def test_words_of_context_are_whole_however_far(spark):
+    # Made-up texts: the word before a phone number stands 100 spaces away, or differs only in its first letters.
+    gap, long = " " * 100, "x" * 60
+    texts = [f"reach{gap}+49 30 12345{i:03d}" for i in range(20)] + [f"reach{gap}555-01{i:02d}-9" for i in range(2)]
+    texts += [f"call{long} +49 40 12345{i:03d}" for i in range(20)] + [f"item{long} 777-02{i:02d}-9" for i in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: len(r.spans) for r in identifiers.find_identifiers(docs).select("doc_id", "spans").collect()}
+    assert found == {i: int(i < 42) for i in range(44)}
+
+
 def test_identifiers_and_those_found_by_context(spark, odd):
     # Made-up phone numbers, addresses and card numbers.
     rows = [(i, f"call phone: +1 (555) 01{i:02d}-7713 now") for i in range(9)]
