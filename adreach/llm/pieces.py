@@ -184,7 +184,7 @@ def encode_pieces(text: Column, model: PieceModel) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
         for batch in batches:
-            ids = [None if t is None else encoder.encode(t) for t in batch.to_pylist()]
+            ids = [encoder.encode(t.as_py()) if t.is_valid else None for t in batch]  # one text at a time in memory
             ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(filter(None, ids)), np.int32)),
                                            mask=pa.array([i is None for i in ids]))
