@@ -177,6 +177,30 @@ class _Seen(dict):
         return ids
 
 
+class Decoder:
+    """The bytes of every piece, laid out to be gathered by id; control pieces stand for nothing."""
+
+    def __init__(self, model: PieceModel):
+        text = [p.replace(SPACE, " ").encode() if s == s else b"" for p, s in zip(model.pieces, model.scores)]
+        text[model.first_byte:model.first_byte + 256] = [bytes([b]) for b in range(256)]
+        self.size = np.array([len(t) for t in text])
+        self.start, self.letters = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(text), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        n = self.size[ids]
+        places = np.arange(n.sum()) + np.repeat(self.start[ids] - (np.cumsum(n) - n), n)
+        return self.letters[places].tobytes().removeprefix(b" ").decode("utf-8", "replace")
+
+
+def _encoded(batch: pa.Array, encoder: Encoder) -> pa.Array:
+    """The ids of a batch of texts, gathered in one buffer with one text at a time beside it."""
+    ids, ends = bytearray(), [0]
+    for text in batch:
+        ids += encoder.encode(text.as_py()) if text.is_valid else b""
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)), mask=batch.is_null())
+
+
 def encode_pieces(text: Column, model: PieceModel) -> Column:
     """The piece ids of each text."""
 
@@ -184,10 +208,7 @@ def encode_pieces(text: Column, model: PieceModel) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
         for batch in batches:
-            ids = [encoder.encode(t.as_py()) if t.is_valid else None for t in batch]  # one text at a time in memory
-            ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(filter(None, ids)), np.int32)),
-                                           mask=pa.array([i is None for i in ids]))
+            yield _encoded(batch, encoder)
 
     return encode.asNondeterministic()(text)
 
@@ -197,17 +218,25 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        text = [p.replace(SPACE, " ").encode() if s == s else b"" for p, s in zip(model.pieces, model.scores)]
-        text[model.first_byte:model.first_byte + 256] = [bytes([b]) for b in range(256)]
-        size = np.array([len(t) for t in text])
-        start, letters = np.cumsum(size) - size, np.frombuffer(b"".join(text), np.uint8)
+        decoder = Decoder(model)
+        for batch in batches:
+            yield pa.array([decoder.decode(x.values.to_numpy()) if x.is_valid else None for x in batch], pa.string())
+
+    return decode.asNondeterministic()(ids)
+
 
-        def joined(ids: np.ndarray) -> bytes:
-            n = size[ids]
-            return letters[np.arange(n.sum()) + np.repeat(start[ids] - (np.cumsum(n) - n), n)].tobytes()
+def round_trip(text: Column, model: PieceModel) -> Column:
+    """The ``pieces`` of each text, and whether they decode to it (``exact``; true for NULL).
 
+    Both ways run in one worker, so neither texts nor ids travel to a second one.
+    """
+
+    @F.arrow_udf("struct<pieces: array<int>, exact: boolean>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(model), Decoder(model)
         for batch in batches:
-            yield pa.array([None if ids is None else joined(ids).removeprefix(b" ").decode("utf-8", "replace")
-                            for ids in (x.values.to_numpy() if x.is_valid else None for x in batch)], pa.string())
+            ids = _encoded(batch, encoder)
+            exact = [not t.is_valid or decoder.decode(own.values.to_numpy()) == t.as_py() for own, t in zip(ids, batch)]
+            yield pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["pieces", "exact"])
 
-    return decode.asNondeterministic()(ids)
+    return both.asNondeterministic()(text)

@@ -114,10 +114,9 @@ def default_model() -> str:
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to its text."""
-    model = pieces.load_model(default_model())
-    encoded = _documents(spark, base_dir).select("doc_id", "text", pieces.encode_pieces(F.col("text"), model).alias("pieces"))
-    decoded = encoded.withColumn("decoded", pieces.decode_pieces(F.col("pieces"), model))
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    coded = pieces.round_trip(F.col("text"), pieces.load_model(default_model()))
+    return (_documents(spark, base_dir).select("doc_id", coded.alias("c"))
+            .select("doc_id", "c.pieces", F.size("c.pieces").alias("n_pieces"), "c.exact"))
 
 
 def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:

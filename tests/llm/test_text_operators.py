@@ -110,9 +110,11 @@ def test_pieces_equal_the_model_library_and_decode(spark, odd):
     texts = ["".join(rng.choices("abthe ion.,\né𝔘(1)", k=rng.randrange(40))) for _ in range(500)] + ["<s> x", "  two  ", "a" * 5000, ""]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").unionByName(odd.select("text"))
     coded = docs.select("text", pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    for r in coded.withColumn("again", pieces.decode_pieces(F.col("ids"), model)).collect():
-        assert r.ids == (None if r.text is None else own.encode(r.text))
-        assert r.again == r.text
+    for r in coded.withColumns({"again": pieces.decode_pieces(F.col("ids"), model), "both": pieces.round_trip(F.col("text"), model)}).collect():
+        assert r.ids == r.both.pieces == (None if r.text is None else own.encode(r.text))
+        assert r.again == r.text and r.both.exact
+    changed = spark.createDataFrame([("a\u2581b",)], "text string").select(pieces.round_trip(F.col("text"), model).alias("both")).first().both
+    assert changed.exact is False and changed.pieces == own.encode("a b")
 
 
 def test_unigram_model_takes_the_best_sum():
