@@ -44,10 +44,9 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
-    model = pieces.load_model(default_model())
-    encoded = docs.select("doc_id", "source", "text", pieces.encode_pieces(F.col("text"), model).alias("pieces"))
-    exact = pieces.decode_pieces(F.col("pieces"), model).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "source", "pieces", F.size("pieces").alias("n_pieces"), exact.alias("exact"))
+    coded = pieces.round_trip(F.col("text"), pieces.load_model(default_model()))
+    return (docs.select("doc_id", "source", coded.alias("c"))
+            .select("doc_id", "source", "c.pieces", F.size("c.pieces").alias("n_pieces"), "c.exact"))
 
 
 STAGES = [
