Document fingerprints: one key range of texts per task

Symptom: the document_fingerprints query spills more than three times its input to disk while it gathers the terms of each text.
Evidence: over 0.51 GB of documents 2227 MB are spilled, all in the aggregation behind the exchange by key range; the ranges were hashed and merged into fewer partitions, so that a task sorted the terms of several ranges at once.
Fix: each key range goes to a partition of its own, so the number of tasks follows the number of ranges; the later join of a range's rows needs no exchange any more.
Effect: at 0.6 GB of input CPU 1178 -> 1218 s, shuffle 1.04 -> 0.78 GB, spill 3.14 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 61 -> 13 s, peak JVM execution memory of a task 139 -> 138 MB; at 6 GB of input CPU 8151 -> 8892 s, shuffle 10.10 -> 7.52 GB, spill 33.33 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 173 -> 271 MB; with hot keys, at 0.6 GB of input CPU 634 -> 706 s, shuffle 0.43 -> 0.24 GB, spill 0.97 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 70 -> 136 MB.

@@ -96,8 +96,10 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], columns:
 def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(bucket, place, last, key, text, next_text)`` of every row and the one after it, by descending key; the first follows the last.
 
-    Rows are dealt into key ranges of about equal size.  The first row of each
-    range also stands, marked ``last``, behind the end of the range before it.
+    Rows are dealt into key ranges of about equal size, each a partition of its
+    own, so that what callers make of the texts adds up for one range at a time.
+    The first row of each range also stands, marked ``last``, behind the end of
+    the range before it.
     """
     n = docs.count()
     parts = min(MOST_BUCKETS, max(1, n // BUCKET_ROWS))
@@ -121,5 +123,7 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     copy = F.struct(F.col("earlier").alias("bucket"), F.lit(True).alias("last"))
     rows = marks.select("key", "text", F.explode_outer(F.when(F.col("earlier").isNull(), F.array(own)).otherwise(F.array(own, copy))).alias("at"))
     line = Window.partitionBy("bucket").orderBy("last", F.desc_nulls_last("key"), "text")
-    return (rows.select("at.bucket", "at.last", "key", "text").withColumn("place", F.row_number().over(line))
+    tasks = len(groups) * coarse + 2  # the last is for rows without a key, whose bucket is -1
+    return (rows.select("at.bucket", "at.last", "key", "text").repartitionById(tasks, "bucket")
+            .withColumn("place", F.row_number().over(line))
             .withColumn("next_text", F.lead("text").over(line)))

@@ -156,6 +156,15 @@ def test_next_rows_over_many_buckets(spark, monkeypatch):
     assert got == {str(i): str((i - 1) % 100) for i in range(100)}
 
 
+def test_a_task_holds_one_bucket_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(imatch, "BUCKET_ROWS", 7)
+    # Made-up rows: ids come twice or are missing, and so are texts.
+    docs = spark.createDataFrame([(i // 2 * 2 if i > 5 else None, (str(i), None, "")[i % 3]) for i in range(100)], "doc_id bigint, text string")
+    rows = imatch.with_next(docs).withColumn("task", F.spark_partition_id())
+    tasks = rows.groupBy("task").agg(F.count_distinct("bucket").alias("buckets"), F.count_if(~F.col("last")).alias("rows")).collect()
+    assert len(tasks) > 10 and {t.buckets for t in tasks} == {1} and sum(t.rows for t in tasks) == 100
+
+
 def test_fingerprints_follow_the_text(spark, odd, prose):
     rows = [(i, prose(120, i), prose(120, i)[:600] + " changed end") for i in range(60)]
     docs = spark.createDataFrame(rows + [(60, rows[0][1], ""), (61, "", "")], "id bigint, text string, edited string")
